@@ -1,0 +1,35 @@
+"""Every job by name, each a function of ``(spark, folder)`` returning a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidewater.plans import lines
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOBS: dict[str, Job] = {
+    "split_words": lines.split_words,
+    "tumbling_batches": lines.tumbling_batches,
+    "socket_word_count": lines.socket_word_count,
+    "transform_word_count": lines.transform_word_count,
+    "batch_preview": lines.batch_preview,
+    "distinct_words_per_batch": lines.distinct_words_per_batch,
+    "new_words_per_batch": lines.new_words_per_batch,
+    "running_word_count": lines.running_word_count,
+    "running_word_count_by_source": lines.running_word_count_by_source,
+    "running_state_by_key": lines.running_state_by_key,
+    "decayed_word_count": lines.decayed_word_count,
+    "window_rows": lines.window_rows,
+    "window_word_count": lines.window_word_count,
+    "window_rows_word_count": lines.window_rows_word_count,
+    "word_count_by_source_window": lines.word_count_by_source_window,
+    "window_incremental": lines.window_incremental,
+    "window_incremental_additive": lines.window_incremental_additive,
+    "window_word_count_filtered": lines.window_word_count_filtered,
+    "window_update_deltas": lines.window_update_deltas,
+    "top_words_per_window": lines.top_words_per_window,
+    "trending_words": lines.trending_words,
+}
