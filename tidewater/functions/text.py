@@ -14,7 +14,7 @@ KEY_LABEL_PREFIX = "KEY====>"
 # What a missing key reads as after the prefix.
 NULL_KEY_TEXT = "null"
 # Code point that replaces each maximal invalid UTF-8 byte subsequence.
-REPLACEMENT_CHAR = "�"
+REPLACEMENT_CHAR = "\ufffd"
 
 
 def _col(c: str | Column) -> Column:

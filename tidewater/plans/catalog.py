@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import lines
+from tidewater.plans import lines, quality
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,4 +32,12 @@ JOBS: dict[str, Job] = {
     "window_update_deltas": lines.window_update_deltas,
     "top_words_per_window": lines.top_words_per_window,
     "trending_words": lines.trending_words,
+    "batch_line_stats": quality.batch_line_stats,
+    "empty_batches": quality.empty_batches,
+    "late_line_report": quality.late_line_report,
+    "line_validation_report": quality.line_validation_report,
+    "conn_sequence_check": quality.conn_sequence_check,
+    "batch_volume_anomalies": quality.batch_volume_anomalies,
+    "normalized_word_count": quality.normalized_word_count,
+    "event_time_window_word_count": quality.event_time_window_word_count,
 }
