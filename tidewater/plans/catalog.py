@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import lines, quality
+from tidewater.plans import lines, quality, queue
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,4 +40,10 @@ JOBS: dict[str, Job] = {
     "batch_volume_anomalies": quality.batch_volume_anomalies,
     "normalized_word_count": quality.normalized_word_count,
     "event_time_window_word_count": quality.event_time_window_word_count,
+    "queue_batch_sum": queue.queue_batch_sum,
+    "queue_batch_sum_int_wrapped": queue.queue_batch_sum_int_wrapped,
+    "queue_running_total": queue.queue_running_total,
+    "queue_window_sum": queue.queue_window_sum,
+    "queue_one_at_a_time_sum": queue.queue_one_at_a_time_sum,
+    "queue_value_quantiles_per_batch": queue.queue_value_quantiles_per_batch,
 }
