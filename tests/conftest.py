@@ -45,8 +45,25 @@ def spark():
     session.stop()
 
 
+def _utf8_replace(b: bytes | None) -> str | None:
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def _utf8_valid(b: bytes | None) -> bool | None:
+    if b is None:
+        return None
+    try:
+        bytes(b).decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the input tables as views, plus UTF-8 helpers the reference SQL uses."""
     con = duckdb.connect()
+    con.create_function("utf8_replace", _utf8_replace, ["BLOB"], "VARCHAR", null_handling="special")
+    con.create_function("utf8_valid", _utf8_valid, ["BLOB"], "BOOLEAN", null_handling="special")
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")

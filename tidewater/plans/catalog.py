@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import lines, quality, queue
+from tidewater.plans import lines, messages, quality, queue
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +46,20 @@ JOBS: dict[str, Job] = {
     "queue_window_sum": queue.queue_window_sum,
     "queue_one_at_a_time_sum": queue.queue_one_at_a_time_sum,
     "queue_value_quantiles_per_batch": queue.queue_value_quantiles_per_batch,
+    "kafka_key_labels": messages.kafka_key_labels,
+    "kafka_labels_and_word_count": messages.kafka_labels_and_word_count,
+    "kafka_word_count_by_topic": messages.kafka_word_count_by_topic,
+    "kafka_window_word_count": messages.kafka_window_word_count,
+    "kafka_key_counts_per_window": messages.kafka_key_counts_per_window,
+    "kafka_offset_ranges_per_batch": messages.kafka_offset_ranges_per_batch,
+    "kafka_offset_gaps": messages.kafka_offset_gaps,
+    "kafka_redelivery_report": messages.kafka_redelivery_report,
+    "kafka_bad_records_per_batch": messages.kafka_bad_records_per_batch,
+    "kafka_late_records": messages.kafka_late_records,
+    "kafka_metrics_parse": messages.kafka_metrics_parse,
+    "kafka_metrics_window_avg": messages.kafka_metrics_window_avg,
+    "kafka_running_key_counts": messages.kafka_running_key_counts,
+    "kafka_resume_from_offsets": messages.kafka_resume_from_offsets,
+    "kafka_event_time_key_counts": messages.kafka_event_time_key_counts,
+    "metrics_reading_anomalies": messages.metrics_reading_anomalies,
 }
