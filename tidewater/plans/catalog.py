@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import lines, messages, quality, queue
+from tidewater.plans import approx, control, lines, messages, quality, queue, receiver
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,4 +62,13 @@ JOBS: dict[str, Job] = {
     "kafka_resume_from_offsets": messages.kafka_resume_from_offsets,
     "kafka_event_time_key_counts": messages.kafka_event_time_key_counts,
     "metrics_reading_anomalies": messages.metrics_reading_anomalies,
+    "approx_distinct_keys_per_batch": approx.approx_distinct_keys_per_batch,
+    "approx_distinct_words_per_window": approx.approx_distinct_words_per_window,
+    "heavy_hitters_per_window": approx.heavy_hitters_per_window,
+    "approx_lag_quantiles": approx.approx_lag_quantiles,
+    "approx_word_totals": approx.approx_word_totals,
+    "receiver_lines": receiver.receiver_lines,
+    "receiver_word_count": receiver.receiver_word_count,
+    "receiver_connection_summary": receiver.receiver_connection_summary,
+    "stop_marker_state": control.stop_marker_state,
 }
