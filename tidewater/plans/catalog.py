@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import approx, control, lines, messages, quality, queue, receiver
+from tidewater.plans import approx, control, forecast, lines, messages, quality, queue, receiver, sensor
+from tidewater.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +19,7 @@ JOBS: dict[str, Job] = {
     "batch_preview": lines.batch_preview,
     "distinct_words_per_batch": lines.distinct_words_per_batch,
     "new_words_per_batch": lines.new_words_per_batch,
-    "running_word_count": lines.running_word_count,
+    "running_word_count": stream_jobs.running_word_count,
     "running_word_count_by_source": lines.running_word_count_by_source,
     "running_state_by_key": lines.running_state_by_key,
     "decayed_word_count": lines.decayed_word_count,
@@ -58,7 +59,7 @@ JOBS: dict[str, Job] = {
     "kafka_late_records": messages.kafka_late_records,
     "kafka_metrics_parse": messages.kafka_metrics_parse,
     "kafka_metrics_window_avg": messages.kafka_metrics_window_avg,
-    "kafka_running_key_counts": messages.kafka_running_key_counts,
+    "kafka_running_key_counts": stream_jobs.kafka_running_key_counts,
     "kafka_resume_from_offsets": messages.kafka_resume_from_offsets,
     "kafka_event_time_key_counts": messages.kafka_event_time_key_counts,
     "metrics_reading_anomalies": messages.metrics_reading_anomalies,
@@ -71,4 +72,12 @@ JOBS: dict[str, Job] = {
     "receiver_word_count": receiver.receiver_word_count,
     "receiver_connection_summary": receiver.receiver_connection_summary,
     "stop_marker_state": control.stop_marker_state,
+    "sensor_row_counts": sensor.sensor_row_counts,
+    "word_count_forecast": forecast.word_count_forecast,
+    "land_line_feed": stream_jobs.land_line_feed,
+    "land_topic_records": stream_jobs.land_topic_records,
+    "running_word_count_restart": stream_jobs.running_word_count_restart,
+    "word_state_upsert": stream_jobs.word_state_upsert,
+    "sensor_export": stream_jobs.sensor_export,
+    "sensor_idempotent_append": stream_jobs.sensor_idempotent_append,
 }
