@@ -24,7 +24,7 @@ def _col(c: str | Column) -> Column:
 def floor_div(value: str | Column, divisor: int) -> Column:
     """Exact integer floor division of a BIGINT column by a positive constant."""
     value = _col(value)
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def batch_id(ts: str | Column, interval_seconds: float = 3) -> Column:

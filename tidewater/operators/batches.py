@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import batch_id, batch_start, floor_div
+from tidewater.operators.ordered import next_order
 
 # Batches per block when a running sum runs over a long series of batches.
 SERIES_BLOCK = 4096
@@ -61,9 +62,9 @@ def fill_series(
     ``last`` for the key's final row. Rows past ``last`` are dropped, and so
     are segments whose value fails ``keep``.
     """
-    w = Window.partitionBy(*keys).orderBy(step)
-    end = F.coalesce(F.lead(step).over(w) - F.lit(1), last)
-    segments = sparse.where(F.col(step) <= last).select(*keys, value, F.col(step).alias("_from"), end.alias("_to"))
+    kept = next_order(sparse.where(F.col(step) <= last), keys, step, "_next", SERIES_BLOCK)
+    end = F.coalesce(F.col("_next") - F.lit(1), last)
+    segments = kept.select(*keys, value, F.col(step).alias("_from"), end.alias("_to"))
     if keep is not None:
         segments = segments.where(keep)
     return segments.select(*keys, F.explode(F.sequence("_from", "_to")).alias(step), value)

@@ -36,9 +36,11 @@ def gaps(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, range_size: int = RANGE_SIZE
+) -> DataFrame:
     """Add the largest ``value`` among rows with a smaller ``order`` per key (NULL for the first)."""
-    ranged = df.withColumn("_range", floor_div(F.col(order), RANGE_SIZE))
+    ranged = df.withColumn("_range", floor_div(F.col(order), range_size))
     inside = Window.partitionBy(*keys, "_range").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(inside))
     summary = ranged.groupBy(*keys, "_range").agg(F.max(value).alias("_rmax"))
@@ -49,3 +51,53 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
         .withColumn(name, F.greatest("_local", "_carry"))
         .drop("_range", "_local", "_carry")
     )
+
+
+def last_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, range_size: int = RANGE_SIZE
+) -> DataFrame:
+    """Add the ``value`` of the nearest earlier row (by ``order``, per key) where it is not NULL.
+
+    Within each range a window finds it; the first rows of a range take it
+    from the newest earlier range that has one, carried as one row per range.
+    """
+    ranged = df.withColumn("_range", floor_div(F.col(order), range_size))
+    inside = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(inside))
+    summary = ranged.where(F.col(value).isNotNull()).groupBy(*keys, "_range").agg(
+        F.max_by(value, order).alias("_rlast")
+    )
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Every range takes the newest value of the ranges before it, also a range with none of its own.
+    ranges = ranged.select(*keys, "_range").distinct()
+    carried = (
+        ranges.join(summary, [*keys, "_range"], "left")
+        .select(
+            *keys, "_range",
+            F.last("_rlast", ignorenulls=True).over(before).alias("_carry"),
+        )
+    )
+    return (
+        local.join(carried, [*keys, "_range"], "left")
+        .withColumn(name, F.coalesce("_local", "_carry"))
+        .drop("_range", "_local", "_carry")
+    )
+
+
+def next_order(df: DataFrame, keys: Sequence[str], order: str, name: str, range_size: int = RANGE_SIZE) -> DataFrame:
+    """Add the next larger ``order`` value of the same key (NULL for the last), like ``lead``.
+
+    The last row of a range takes the first value of the next range that has
+    rows, carried as one row per range.
+    """
+    ranged = df.withColumn("_range", floor_div(F.col(order), range_size))
+    local = ranged.withColumn("_local", F.lead(order).over(Window.partitionBy(*keys, "_range").orderBy(order)))
+    firsts = ranged.groupBy(*keys, "_range").agg(F.min(order).alias("_first"))
+    carried = firsts.select(
+        *keys, "_range", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_range")).alias("_carry")
+    )
+    return (
+        local.join(carried, [*keys, "_range"])
+        .withColumn(name, F.coalesce("_local", "_carry"))
+        .drop("_range", "_local", "_carry")
+    )

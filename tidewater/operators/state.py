@@ -9,16 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.batches import fill_series
+from tidewater.operators.batches import fill_series, running_sum
 
 
 def running_totals(per_batch: DataFrame, keys: Sequence[str], value: str = "cnt", batch: str = "batch_id") -> DataFrame:
-    """Each key's total after each batch in which it changed: batch, keys, value."""
-    along = Window.partitionBy(*keys).orderBy(batch).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select(batch, *keys, F.sum(value).over(along).cast("bigint").alias(value))
+    """Each key's total after each batch in which it changed: batch, keys, value.
+
+    The running sum runs in blocks of batches, so a key present in every
+    batch of a long stream is spread over many tasks.
+    """
+    return running_sum(per_batch.select(batch, *keys, value), batch, value, value, list(keys)).select(batch, *keys, value)
 
 
 def running_state(

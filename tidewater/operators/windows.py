@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow
-from tidewater.operators.batches import fill_series
+from tidewater.operators.batches import fill_series, running_sum
 
 
 def horizon(df: DataFrame, window: SlidingWindow = DEFAULT_WINDOW, batch: str = "batch_id") -> Column:
@@ -90,8 +90,7 @@ def window_deltas(
         .groupBy("slide_id", *keys)
         .agg(F.sum("delta").cast("bigint").alias("delta"))
     )
-    along = Window.partitionBy(*keys).orderBy("slide_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return deltas.withColumn(value, F.sum("delta").over(along).cast("bigint"))
+    return running_sum(deltas, "slide_id", "delta", value, list(keys))
 
 
 def window_incremental(

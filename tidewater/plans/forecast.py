@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow
 from tidewater.operators import windows
 from tidewater.operators.words import word_count
-from tidewater.plans.lines import batched_lines
+from tidewater.plans.lines import TEXT_COLUMNS, batched_lines
 
 # Slides of history each forecast looks at.
 HISTORY_SLIDES = 20
@@ -84,7 +84,7 @@ def word_count_forecast(
     window: SlidingWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Each frequent word's forecast count in the window after the last complete one."""
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
     per_batch = word_count(lines, keys=("batch_id",))
     last = windows.horizon(lines, window)
     counts = windows.window_sum(per_batch, ["word"], window=window, last=last)

@@ -24,15 +24,31 @@ from tidewater.sources.tables import distinct_lines, read_lines
 LINE_BATCH_SECONDS = 3
 
 
-def batched_lines(spark: SparkSession, folder: str, interval_seconds: float = LINE_BATCH_SECONDS) -> DataFrame:
-    """Distinct lines with their micro-batch: line_id, source, batch_id, sent_at, arrived_at, line."""
-    lines = distinct_lines(read_lines(spark, folder).select("line_id", "source", "sent_at", "arrived_at", "line"))
+# Columns of a line that word counts need; copies are dropped on these alone.
+TEXT_COLUMNS = ("line_id", "arrived_at", "line")
+# Columns of a line that the jobs use.
+LINE_COLUMNS = ("line_id", "source", "sent_at", "arrived_at", "line")
+
+
+def batched_lines(
+    spark: SparkSession,
+    folder: str,
+    interval_seconds: float = LINE_BATCH_SECONDS,
+    columns: tuple[str, ...] = LINE_COLUMNS,
+) -> DataFrame:
+    """Distinct lines with their micro-batch: ``columns`` (which must hold line_id and arrived_at) and batch_id.
+
+    Copies of a line are identical rows, so they are dropped as repeated rows
+    of just the columns a job reads; the scan and the shuffle carry nothing more.
+    """
+    lines = distinct_lines(read_lines(spark, folder).select(*columns))
     return lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds))
 
 
 def batch_tokens(spark: SparkSession, folder: str, keys: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """One row per token occurrence of the distinct lines: ``keys``, word."""
-    return tokenize(batched_lines(spark, folder), keep=list(keys), pos=None)
+    columns = TEXT_COLUMNS + tuple(k for k in keys if k not in TEXT_COLUMNS and k != "batch_id")
+    return tokenize(batched_lines(spark, folder, columns=columns), keep=list(keys), pos=None)
 
 
 def split_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +63,7 @@ def tumbling_batches(spark: SparkSession, folder: str, interval_seconds: float =
 
 def socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word count per 3 s micro-batch, nothing carried over: batch_id, word, cnt."""
-    return word_count(batched_lines(spark, folder), keys=("batch_id",))
+    return word_count(batched_lines(spark, folder, columns=TEXT_COLUMNS), keys=("batch_id",))
 
 
 def count_tokens_of_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,7 +84,7 @@ def transform_batches(
 
 def transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per-batch word count written as a dataset-to-dataset function: batch_id, word, cnt."""
-    return transform_batches(batched_lines(spark, folder), count_tokens_of_lines)
+    return transform_batches(batched_lines(spark, folder, columns=TEXT_COLUMNS), count_tokens_of_lines)
 
 
 def batch_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -106,21 +122,21 @@ def last_batch(lines: DataFrame) -> Column:
 
 def running_state_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every known token's running total after every batch up to the last: batch_id, word, cnt."""
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
     per_batch = word_count(lines, keys=("batch_id",))
     return state.running_state(per_batch, ["word"], last_batch(lines))
 
 
 def decayed_word_count(spark: SparkSession, folder: str, half_life_batches: float = 200) -> DataFrame:
     """Per-token score halving every ``half_life_batches`` batches, as of the last batch: word, score, cnt."""
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
     per_batch = word_count(lines, keys=("batch_id",))
     return state.decayed_totals(per_batch, ["word"], last_batch(lines), half_life_batches)
 
 
 def window_rows(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw lines of each slide's window: slide_id, line_id, line."""
-    return windows.window_rows(batched_lines(spark, folder), window, keep=("line_id", "line"))
+    return windows.window_rows(batched_lines(spark, folder, columns=TEXT_COLUMNS), window, keep=("line_id", "line"))
 
 
 def window_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -129,14 +145,14 @@ def window_word_count(spark: SparkSession, folder: str, window: SlidingWindow =
     Counts are reduced per batch first, then each batch's counts are added
     into the slides that hold it.
     """
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
     per_batch = word_count(lines, keys=("batch_id",))
     return windows.window_sum(per_batch, ["word"], window=window, last=windows.horizon(lines, window))
 
 
 def window_rows_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Window the raw lines first, then count tokens per slide: slide_id, word, cnt."""
-    rows = windows.window_rows(batched_lines(spark, folder), window, keep=("line",))
+    rows = windows.window_rows(batched_lines(spark, folder, columns=TEXT_COLUMNS), window, keep=("line",))
     return word_count(rows, keys=("slide_id",))
 
 
@@ -144,13 +160,13 @@ def word_count_by_source_window(
     spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Sliding-window token counts per source: slide_id, source, word, cnt."""
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=(*TEXT_COLUMNS, "source"))
     per_batch = word_count(lines, keys=("batch_id", "source"))
     return windows.window_sum(per_batch, ["source", "word"], window=window, last=windows.horizon(lines, window))
 
 
 def _window_deltas(spark: SparkSession, folder: str, window: SlidingWindow, leaving_sign: int) -> tuple[DataFrame, Column]:
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
     per_batch = word_count(lines, keys=("batch_id",))
     last = windows.horizon(lines, window)
     return windows.window_deltas(per_batch, ["word"], last, window=window, leaving_sign=leaving_sign), last

@@ -31,11 +31,21 @@ METRICS_TOPIC = "metrics-raw"
 METRICS_PATTERN = r"^([^ ]+) (-?[0-9]+) (-?[0-9]+)\z"
 
 
-def records(spark: SparkSession, folder: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Distinct records of the given topics (all when None), with their batch_id."""
+def records(
+    spark: SparkSession, folder: str, topics: Iterable[str] | None = None, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """Distinct records of the given topics (all when None), with their batch_id.
+
+    ``columns`` limits the fields carried besides topic, partition, offset and
+    timestamp (all by default): copies are identical rows, so they are
+    dropped on just those fields, and a job that needs only keys never
+    shuffles message bodies.
+    """
     df = read_records(spark, folder)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
+    if columns is not None:
+        df = df.select(*RECORD_KEY, "timestamp", *(c for c in columns if c not in (*RECORD_KEY, "timestamp")))
     return distinct_records(df).withColumn("batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS))
 
 
@@ -94,7 +104,7 @@ def kafka_key_counts_per_window(
     spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Records per decoded key over each sliding window: slide_id, key_text, records."""
-    recs = records(spark, folder, topics)
+    recs = records(spark, folder, topics, columns=["key"])
     per_batch = recs.groupBy("batch_id", decode_utf8("key").alias("key_text")).agg(F.count(F.lit(1)).alias("records"))
     return windows.window_sum(per_batch, ["key_text"], "records", window, windows.horizon(recs, window))
 
@@ -144,7 +154,7 @@ def kafka_bad_records_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_late_records(spark: SparkSession, folder: str, delay_seconds: float = 60) -> DataFrame:
     """Records more than the delay behind a record appended earlier to their partition."""
-    recs = distinct_records(read_records(spark, folder)).select(
+    recs = distinct_records(read_records(spark, folder).select(*RECORD_KEY, "timestamp")).select(
         "topic", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("_ts")
     )
     with_prev = ordered.running_max_before(recs, ["topic", "partition"], "offset", "_ts", "_prev")
@@ -210,7 +220,7 @@ def kafka_metrics_window_avg(
 
 def kafka_running_key_counts(spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """Records per decoded key since the start: key_text, records, first_at, last_at."""
-    return records(spark, folder, topics).groupBy(decode_utf8("key").alias("key_text")).agg(
+    return records(spark, folder, topics, columns=["key"]).groupBy(decode_utf8("key").alias("key_text")).agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
     )
 
@@ -269,7 +279,7 @@ def kafka_event_time_key_counts(
     record whose window has ended by then is dropped as late. Returns
     window_start, key_text, records.
     """
-    recs = records(spark, folder, topics).select(
+    recs = records(spark, folder, topics, columns=["key"]).select(
         "topic", "partition", "offset", "key", F.unix_micros("timestamp").alias("_ts")
     )
     with_prev = ordered.running_max_before(recs, ["topic", "partition"], "offset", "_ts", "_seen")

@@ -12,12 +12,14 @@ from pyspark.sql import types as T
 
 from tidewater.functions.text import split_tokens
 from tidewater.functions.time import batch_id, floor_div
-from tidewater.operators import batches
+from tidewater.operators import batches, ordered
 from tidewater.operators.batches import running_agg
 from tidewater.operators.words import split_words
-from tidewater.plans.lines import LINE_BATCH_SECONDS, batched_lines
+from tidewater.plans.lines import LINE_BATCH_SECONDS, TEXT_COLUMNS, batched_lines
 from tidewater.sources.tables import read_lines
 
+# Line numbers of one connection handled by one window partition.
+SEQ_RANGE = 1 << 16
 # Lines longer than this many code points count as long.
 LONG_LINE_CHARS = 10_000
 # Characters that are invisible but are not U+0020: no-break and zero-width space.
@@ -26,13 +28,9 @@ INVISIBLE_CHARS = "\u00a0\u200b"
 
 def batch_line_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch and source: rows, distinct lines, NULL lines, tokens, empty tokens and characters."""
+    # Copies of a line are identical rows: grouping on the whole row counts them without sorting text.
     raw = read_lines(spark, folder).select("line_id", "source", "arrived_at", "line")
-    per_line = raw.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("source").alias("source"),
-        F.first("arrived_at").alias("arrived_at"),
-        F.first("line").alias("line"),
-    )
+    per_line = raw.groupBy("line_id", "source", "arrived_at", "line").agg(F.count(F.lit(1)).alias("copies"))
     tokens = split_tokens("line")
     return (
         per_line.select(
@@ -63,7 +61,7 @@ def empty_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_line_report(spark: SparkSession, folder: str, allowed_delay_seconds: float = 30) -> DataFrame:
     """Per batch and source, lines whose delivery lag exceeded the allowed delay."""
-    lines = batched_lines(spark, folder)
+    lines = batched_lines(spark, folder, columns=("line_id", "arrived_at", "sent_at", "source"))
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
     late = lag_us > F.lit(int(allowed_delay_seconds * 1_000_000))
     return (
@@ -99,23 +97,16 @@ def line_defects(lines: DataFrame) -> DataFrame:
 
 def line_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Defect flags of every distinct line, for quarantine and monitoring."""
-    return line_defects(batched_lines(spark, folder))
+    return line_defects(batched_lines(spark, folder, columns=("line_id", "arrived_at", "source", "line")))
 
 
 def conn_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per connection or spool file: line-number holes, replays and out-of-order arrivals."""
     raw = read_lines(spark, folder).select("line_id", "conn_id", "source", "seq", "arrived_at")
-    per_line = raw.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("conn_id").alias("conn_id"),
-        F.first("source").alias("source"),
-        F.first("seq").alias("seq"),
-        F.first("arrived_at").alias("arrived_at"),
-    )
-    earlier = Window.partitionBy("conn_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    flagged = per_line.withColumn(
-        "out_of_order", F.col("arrived_at") < F.max("arrived_at").over(earlier)
-    )
+    per_line = raw.groupBy("line_id", "conn_id", "source", "seq", "arrived_at").agg(F.count(F.lit(1)).alias("copies"))
+    # Latest arrival among lower line numbers, in ranges of seq so that no connection sits in one task.
+    seen = ordered.running_max_before(per_line, ["conn_id"], "seq", "arrived_at", "_seen_before", SEQ_RANGE)
+    flagged = seen.withColumn("out_of_order", F.col("arrived_at") < F.col("_seen_before"))
     return (
         flagged.groupBy("conn_id")
         .agg(
@@ -148,7 +139,7 @@ def batch_volume_anomalies(
     spark: SparkSession, folder: str, history: int = 100, threshold: float = 4.0
 ) -> DataFrame:
     """Batches whose line count per source strays more than ``threshold`` deviations from its last ``history`` batches."""
-    counts = batched_lines(spark, folder).groupBy("source", "batch_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = batched_lines(spark, folder, columns=("line_id", "arrived_at", "source")).groupBy("source", "batch_id").agg(F.count(F.lit(1)).alias("lines"))
     series = batches.batch_range(counts, partition_by=["source"])
     dense = series.join(counts, ["source", "batch_id"], "left").withColumn(
         "lines", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
@@ -195,7 +186,7 @@ def normalized_word_count(spark: SparkSession, folder: str) -> DataFrame:
     Lines are cut at runs of white space on the JVM and the pieces counted
     first, so the Python normalization sees each distinct piece only once.
     """
-    lines = batched_lines(spark, folder).where(F.col("line").isNotNull())
+    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS).where(F.col("line").isNotNull())
     cleaned = F.replace(F.col("line"), F.lit(ZERO_WIDTH_SPACE), F.lit(""))
     pieces = lines.select(F.explode(F.split(cleaned, WHITE_SPACE_RUN)).alias("piece")).where(F.col("piece") != "")
     raw_counts = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("cnt"))
@@ -219,7 +210,9 @@ def event_time_window_word_count(
     minus ``delay_seconds``; a line counts in a window only if the window ends
     after its batch's watermark. Returns window_start, word, cnt.
     """
-    lines = batched_lines(spark, folder).where(F.col("sent_at").isNotNull())
+    lines = batched_lines(spark, folder, columns=("line_id", "arrived_at", "sent_at", "line")).where(
+        F.col("sent_at").isNotNull()
+    )
     per_batch = lines.groupBy("batch_id").agg(F.max("sent_at").alias("max_sent"))
     marks = running_agg(
         per_batch.withColumn("max_sent", F.unix_micros("max_sent")), "batch_id", "max_sent", "seen",

@@ -13,13 +13,17 @@ pieces, and only the pieces of one line are put together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import REPLACEMENT_CHAR, count_char, split_tokens
 from tidewater.functions.time import batch_id
+from tidewater.operators import ordered
+from tidewater.operators.batches import running_agg
 from tidewater.sources.tables import read_chunks
 
+# Chunks of one connection handled by one window partition (4 KB each: at most 16 MB).
+CHUNK_RANGE = 4096
 # Micro-batch interval of the receiver job, in seconds.
 RECEIVER_BATCH_SECONDS = 5
 # Bytes as characters: ISO-8859-1 maps each byte to the code point of its value.
@@ -40,21 +44,33 @@ def line_pieces(chunks: DataFrame) -> DataFrame:
     Returns conn_id, endpoint, chunk_seq, received_at, line_index (0-based),
     piece (bytes as ISO-8859-1 text) and ends_line (the piece is followed by a
     terminator that starts in this chunk).
+
+    The order-dependent facts (does the chunk continue a ``\r\n`` split
+    across chunks, how many terminators came before it) are computed on a
+    thin frame of ids and counts, in ranges of ``CHUNK_RANGE`` chunks, so a
+    connection of any length never lands in one task; they are joined back
+    to the payloads by (conn_id, chunk_seq).
     """
     text = chunks.select("conn_id", "endpoint", "chunk_seq", "received_at", _bytes_text("payload").alias("t"))
-    order = Window.partitionBy("conn_id").orderBy("chunk_seq")
+    thin = text.select(
+        "conn_id",
+        "chunk_seq",
+        F.when(F.length("t") > 0, F.substring("t", -1, 1)).alias("_last_char"),
+        F.col("t").startswith("\n").alias("_opens_nl"),
+        (F.size(F.split("t", TERMINATOR)) - 1).alias("_raw_terms"),
+    )
+    with_prev = ordered.last_before(thin, ["conn_id"], "chunk_seq", "_last_char", "_prev_last", CHUNK_RANGE)
     # A \n that opens a chunk right after a chunk ending in \r completes that \r\n.
-    prev_last = F.last(F.when(F.length("t") > 0, F.substring("t", -1, 1)), ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, -1)
+    joined = with_prev.withColumn("joined", F.coalesce(F.col("_prev_last") == "\r", F.lit(False)) & F.col("_opens_nl"))
+    counted = joined.withColumn("n_term", F.col("_raw_terms") - F.col("joined").cast("int"))
+    numbered = running_agg(counted, "chunk_seq", "n_term", "_before", partition_by=["conn_id"], exclusive=True)
+    facts = numbered.select(
+        "conn_id", "chunk_seq", "joined", "n_term", F.coalesce(F.col("_before"), F.lit(0)).cast("bigint").alias("first_index")
     )
-    joined = F.coalesce(prev_last == "\r", F.lit(False)) & F.col("t").startswith("\n")
-    trimmed = text.withColumn("t", F.when(joined, F.substring("t", 2, 1 << 30)).otherwise(F.col("t")))
-    parts = trimmed.withColumn("parts", F.split("t", TERMINATOR)).withColumn("n_term", F.size("parts") - 1)
-    before = F.coalesce(
-        F.sum("n_term").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    parts = text.join(facts, ["conn_id", "chunk_seq"]).withColumn(
+        "parts", F.split(F.when(F.col("joined"), F.substring("t", 2, 1 << 30)).otherwise(F.col("t")), TERMINATOR)
     )
-    numbered = parts.withColumn("first_index", before)
-    return numbered.select(
+    return parts.select(
         "conn_id", "endpoint", "chunk_seq", "received_at", "n_term",
         F.posexplode("parts").alias("j", "piece"), "first_index",
     ).select(

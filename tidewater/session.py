@@ -25,10 +25,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Durable stream state and written tables of the jobs live under it; a
-    session without it set cannot run a job that needs durable state.
+    Durable stream state and written tables of the jobs live under it
+    (Spark's default stream checkpoint root is used when it is unset); a
+    session with neither cannot run a job that needs durable state.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; durable jobs need a shared folder for their state")
     return root.rstrip("/")

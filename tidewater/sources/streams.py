@@ -40,6 +40,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder and what it holds; callers pass only folders they wrote themselves."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
     p, fs = _hadoop_path(spark, path)

@@ -124,10 +124,18 @@ def read_controls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: replayed copies of a line are identical rows."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``; ``lines`` must keep ``line_id`` among its columns.
+
+    Replayed copies of a line are identical rows, so removing repeated rows
+    is removing repeated line_ids. A hash aggregate on the whole row does it
+    without sorting the text, with copies dropped before the shuffle.
+    """
+    return lines.distinct()
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): re-read records are identical rows."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset); ``records`` must keep those columns.
+
+    Re-read records are identical rows, so this removes repeated rows.
+    """
+    return records.distinct()

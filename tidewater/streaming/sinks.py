@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.streams import list_children, path_exists
+from tidewater.sources.streams import list_children, path_exists, remove
 
 # Partition column that records which micro-batch wrote a row.
 EPOCH = "epoch"
@@ -69,6 +69,8 @@ class SnapshotTable:
     """
 
     path: str
+    keep: int = 2
+    _written: list[int] = field(default_factory=list, repr=False)
 
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed versions, oldest first."""
@@ -89,7 +91,13 @@ class SnapshotTable:
         return None if v is None else spark.read.parquet(f"{self.path}/{VERSION_PREFIX}{v}")
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write one version, then drop versions this table wrote earlier in this run beyond the newest ``keep``."""
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_PREFIX}{version}")
+        if version not in self._written:
+            self._written.append(version)
+        spark = df.sparkSession
+        while len(self._written) > self.keep:
+            remove(spark, f"{self.path}/{VERSION_PREFIX}{self._written.pop(0)}")
 
     def merge(self, batch: DataFrame, epoch_id: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Write version ``epoch_id`` as ``combine(previous version, batch)``."""
