@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "receiver_connection_summary": receiver.receiver_connection_summary,
     "stop_marker_state": control.stop_marker_state,
     "sensor_row_counts": sensor.sensor_row_counts,
+    "source_spelling_variants": quality.source_spelling_variants,
     "word_count_forecast": forecast.word_count_forecast,
     "land_line_feed": stream_jobs.land_line_feed,
     "land_topic_records": stream_jobs.land_topic_records,

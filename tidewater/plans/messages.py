@@ -247,12 +247,13 @@ def kafka_resume_from_offsets(
 
     ``start`` maps (topic, partition) to the first offset to read; by default
     every partition starts at its earliest offset. Start positions hold one
-    row per partition, a size fixed by the log's layout, so they are broadcast.
+    row per topic partition; adaptive execution broadcasts them when their
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     topics = list(topics)
     starts = earliest_offsets(spark, folder, topics) if start is None else start_offsets_frame(spark, start)
     recs = records(spark, folder, topics)
-    joined = recs.join(F.broadcast(starts), ["topic", "partition"])
+    joined = recs.join(starts, ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("start_offset")).select(
         "topic", "partition", "offset", decode_utf8("value").alias("value_text")
     )

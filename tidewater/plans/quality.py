@@ -232,3 +232,19 @@ def event_time_window_word_count(
     return tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt")).select(
         F.timestamp_micros(F.col("w") * F.lit(slide_us)).alias("window_start"), "word", "cnt"
     )
+
+
+def source_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources spelled more than one way: source_key, source, lines.
+
+    ``source_key`` is the source trimmed of spaces and lower-cased; every
+    spelling of a key that has at least two is listed with its distinct
+    lines, so per-source totals that split one sender can be merged.
+    """
+    per_source = (
+        read_lines(spark, folder).select("line_id", "source").distinct()
+        .groupBy("source").agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("source_key", F.lower(F.trim("source")))
+    )
+    spellings = per_source.groupBy("source_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return per_source.join(spellings, "source_key", "left_semi").select("source_key", "source", "lines")
