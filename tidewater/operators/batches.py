@@ -67,6 +67,11 @@ def fill_series(
     segments = kept.select(*keys, value, F.col(step).alias("_from"), end.alias("_to"))
     if keep is not None:
         segments = segments.where(keep)
+    # Each segment becomes many rows. Adaptive execution sizes partitions by the
+    # small segment table and would leave the whole expansion to a few tasks, so
+    # the segments get the session's full partition count, hashed on key and start.
+    spread = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = segments.repartition(spread, *keys, "_from")
     return segments.select(*keys, F.explode(F.sequence("_from", "_to")).alias(step), value)
 
 
