@@ -130,8 +130,10 @@ def sequence_number(
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = with_bucket.withColumn("_rn", F.row_number().over(within) - F.lit(1))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # Rows in all earlier buckets, summed block by block rather than in one ordered task.
+    offsets = running_agg(counts, "_bucket", "_n", "_off", exclusive=True).select(
+        "_bucket", F.coalesce(F.col("_off"), F.lit(0)).alias("_off")
+    )
     return (
         numbered.join(offsets, "_bucket")
         .withColumn(name, (F.col("_rn") + F.col("_off")).cast("bigint"))

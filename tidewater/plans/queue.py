@@ -17,8 +17,8 @@ from tidewater.sources.tables import read_queue
 
 # Micro-batch interval of the queue jobs, in seconds.
 QUEUE_BATCH_SECONDS = 4
-# Queue-order buckets for numbering datasets: one hour of enqueue time each.
-ORDER_BUCKET_MICROS = 3_600_000_000
+# Queue-order buckets for numbering datasets: one minute of enqueue time each.
+ORDER_BUCKET_MICROS = 60_000_000
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -82,7 +82,7 @@ def queue_one_at_a_time_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's sum when one dataset is taken per batch: seq, dataset_id, total, n.
 
     ``seq`` is the dataset's place in queue order (enqueue time, then id). It
-    is numbered within hourly buckets of enqueue time plus the count of
+    is numbered within one-minute buckets of enqueue time plus the count of
     earlier buckets, so no single task sorts the whole queue.
     """
     per_dataset = read_queue(spark, folder).groupBy("dataset_id").agg(
