@@ -135,3 +135,14 @@ def dataset_sums(stream: DataFrame, out: str) -> DataStreamWriter:
         overwrite_epoch(sums, out, epoch_id)
 
     return stream.writeStream.foreachBatch(write)
+
+
+def trigger_word_counts(stream: DataFrame, out: str) -> DataStreamWriter:
+    """Word count of each trigger's lines, nothing carried over: the batch is the trigger itself.
+
+    With ``trigger(processingTime="5 seconds")`` on the line-receiver source this is a
+    word count per 5 s batch of receive time, as the batch boundary is the moment of reading.
+    """
+    return stream.writeStream.foreachBatch(
+        lambda df, epoch_id: overwrite_epoch(word_count(df, keys=()), out, epoch_id)
+    )
