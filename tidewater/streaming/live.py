@@ -11,6 +11,7 @@ result whatever the trigger timing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.text import split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
-from tidewater.operators.words import word_count
+from tidewater.operators.batches import fill_series, running_sum
+from tidewater.operators.words import split_words, word_count
 from tidewater.plans.messages import RECORD_BATCH_SECONDS, labels_and_words
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS
+from tidewater.sources.streams import list_children, path_exists, touch
 from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines, distinct_records
 from tidewater.streaming.sinks import fan_out, overwrite_epoch, preview
 
@@ -146,3 +149,115 @@ def trigger_word_counts(stream: DataFrame, out: str) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(
         lambda df, epoch_id: overwrite_epoch(word_count(df, keys=()), out, epoch_id)
     )
+
+
+WINDOW_SLIDE_SCHEMA = "word string, cnt bigint, slide_id bigint"
+
+
+@dataclass
+class IncrementalWindow:
+    """A sliding-window word count carried from slide to slide, as an inverse-function reduce keeps it.
+
+    Each trigger stores its per-batch word counts under the pane
+    (``batch // s``) they enter at. Slides whose last batch has passed are
+    then closed in one job: the last committed slide's counts seed the
+    range, each batch adds its counts at the slide it enters and
+    ``leaving_sign`` times them at the slide it leaves, a running sum per
+    word gives every slide's counts, and each word is carried to every slide
+    of the range. ``leaving_sign=-1`` is a true inverse, so words that left
+    stay at 0 unless ``evict`` drops words not above zero; ``+1`` adds
+    leaving counts again. Closed slides are written as partitions and
+    committed by a marker; a retried trigger recomputes and overwrites the
+    same slides.
+    """
+
+    path: str
+    window: SlidingWindow = DEFAULT_WINDOW
+    leaving_sign: int = -1
+    evict: bool = False
+
+    @property
+    def batches(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def slides(self) -> str:
+        return f"{self.path}/slides"
+
+    @property
+    def commits(self) -> str:
+        return f"{self.path}/closed"
+
+    def store(self, tokens: DataFrame, epoch_id: int) -> None:
+        """Keep one trigger's per-batch word counts under their entering pane."""
+        counts = tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+        overwrite_epoch(counts.withColumn("pane", self.window.first_slide("batch_id")), self.batches, epoch_id, ["pane"])
+
+    def last_closed(self, spark: SparkSession) -> int | None:
+        done = [int(n) for n in list_children(spark, self.commits) if n.isdigit()]
+        return max(done) if done else None
+
+    def _stored_batches(self, spark: SparkSession, lo: int, hi: int) -> DataFrame:
+        """Counts of batches ``lo`` to ``hi``, read from the panes that hold them only."""
+        s = self.window.slide_batches
+        stored = spark.read.schema("batch_id bigint, word string, cnt bigint, pane bigint, epoch bigint").parquet(
+            self.batches
+        )
+        return stored.where(F.col("pane").between(lo // s, hi // s) & F.col("batch_id").between(lo, hi))
+
+    def close_through(self, spark: SparkSession, last: int) -> None:
+        """Close and commit every slide after the newest committed one, up to slide ``last``."""
+        w, s = self.window.window_batches, self.window.slide_batches
+        done = self.last_closed(spark)
+        if done is None:
+            if not path_exists(spark, self.batches):
+                return
+            first = spark.read.schema("pane bigint").parquet(self.batches).agg(F.min("pane")).first()[0]
+        else:
+            first = done + 1
+        if first is None or first > last:
+            return
+        # Batches that enter at slides first..last, or leave at them.
+        per_batch = self._stored_batches(spark, first * s - w, last * s + s - 1)
+        enter = per_batch.select(self.window.pane("batch_id").alias("slide_id"), "word", F.col("cnt").alias("delta"))
+        leave = per_batch.select(
+            self.window.leaving_slide("batch_id").alias("slide_id"), "word",
+            (F.lit(self.leaving_sign) * F.col("cnt")).alias("delta"),
+        )
+        deltas = enter.unionByName(leave).where(F.col("slide_id").between(first, last))
+        if done is not None:
+            seed = spark.read.schema(WINDOW_SLIDE_SCHEMA).parquet(self.slides).where(F.col("slide_id") == done)
+            deltas = deltas.unionByName(seed.select("slide_id", "word", F.col("cnt").alias("delta")))
+        summed = deltas.groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"))
+        totals = running_sum(summed, "slide_id", "delta", "cnt", ["word"])
+        keep = F.col("cnt") > 0 if self.evict else None
+        closed = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") >= first)
+        (
+            closed.select("word", "cnt", "slide_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("slide_id").parquet(self.slides)
+        )
+        touch(spark, f"{self.commits}/{last}")
+
+    def writer(self, stream: DataFrame, interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
+        """Store each trigger's counts and close the slides whose last batch has passed."""
+        lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", interval_seconds))
+        tokens = split_words(lines, keep=["batch_id"], pos=None)
+
+        def write(df: DataFrame, epoch_id: int) -> None:
+            df.persist()
+            try:
+                self.store(df, epoch_id)
+                newest = df.agg(F.max("batch_id")).first()[0]
+            finally:
+                df.unpersist()
+            if newest is not None:
+                # Arrival time only grows, so a slide has all its batches once a later batch arrives.
+                self.close_through(df.sparkSession, newest // self.window.slide_batches - 1)
+
+        return tokens.writeStream.foreachBatch(write)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Every committed slide: slide_id, word, cnt."""
+        if not path_exists(spark, self.slides):
+            return spark.createDataFrame([], WINDOW_SLIDE_SCHEMA).select("slide_id", "word", "cnt")
+        return spark.read.schema(WINDOW_SLIDE_SCHEMA).parquet(self.slides).select("slide_id", "word", "cnt")

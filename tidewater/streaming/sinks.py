@@ -69,7 +69,7 @@ class SnapshotTable:
     """
 
     path: str
-    keep: int = 2
+    keep: int | None = 2
     _written: list[int] = field(default_factory=list, repr=False)
 
     def versions(self, spark: SparkSession) -> list[int]:
@@ -85,10 +85,13 @@ class SnapshotTable:
         vs = [v for v in self.versions(spark) if before is None or v < before]
         return vs[-1] if vs else None
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession, version: int | None = None, schema: str | None = None) -> DataFrame | None:
         """A version of the table (the newest by default), or None when there is none."""
         v = self.latest(spark) if version is None else version
-        return None if v is None else spark.read.parquet(f"{self.path}/{VERSION_PREFIX}{v}")
+        if v is None:
+            return None
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/{VERSION_PREFIX}{v}")
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write one version, then drop versions this table wrote earlier in this run beyond the newest ``keep``."""
@@ -96,7 +99,7 @@ class SnapshotTable:
         if version not in self._written:
             self._written.append(version)
         spark = df.sparkSession
-        while len(self._written) > self.keep:
+        while self.keep is not None and len(self._written) > self.keep:
             remove(spark, f"{self.path}/{VERSION_PREFIX}{self._written.pop(0)}")
 
     def merge(self, batch: DataFrame, epoch_id: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
