@@ -51,3 +51,19 @@ def test_live_incremental_window_equals_table(spark, small, sign, evict):
     got = sorted(map(tuple, live.result(spark).collect()))
     want = sorted(map(tuple, _table_form(lines, sign, evict).collect()))
     assert got == want
+
+
+def test_live_labels_and_word_counts_equal_table(spark, small):
+    from tidewater.plans.messages import DEFAULT_TOPICS, kafka_labels_and_word_count
+    from tidewater.sources.tables import read_records
+    from tidewater.streaming.live import labels_and_word_counts, read_labels_and_word_counts
+
+    run = job_folder(spark, "test-live-labels")
+    records = read_records(spark, small)
+    for made in drop_filters("timestamp", time_cuts(records, "timestamp", 2, 3)):
+        land_drop(records.where(made), f"{run}/landing")
+        writer = labels_and_word_counts(read_stream(spark, f"{run}/landing", "topic_records"), f"{run}/out", DEFAULT_TOPICS)
+        run_available(writer, f"{run}/ckpt")
+    got = sorted(map(tuple, read_labels_and_word_counts(spark, f"{run}/out").collect()))
+    want = sorted(map(tuple, kafka_labels_and_word_count(spark, small).select("batch_id", "branch", "item", "cnt").collect()))
+    assert got == want
