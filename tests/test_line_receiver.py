@@ -35,7 +35,7 @@ def _run(spark, query):
 def test_lines_of_keeps_partial_tail_for_later():
     assert list(lines_of(b"a\r\nb\rc\nd", 10, False)) == [(10, "a"), (13, "b"), (15, "c")]
     assert list(lines_of(b"a\r\nb\rc\nd", 10, True))[-1] == (17, "d")
-    assert list(lines_of(b"\xff\xfex\n", 0, False)) == [(0, "��x")]
+    assert list(lines_of(b"\xff\xfex\n", 0, False)) == [(0, "\ufffd\ufffdx")]
 
 
 def test_source_lines_equal_stored_reassembly(spark, small):
