@@ -18,6 +18,8 @@ from tidewater.operators.words import split_words
 from tidewater.plans.lines import LINE_BATCH_SECONDS, TEXT_COLUMNS, batched_lines
 from tidewater.sources.tables import read_lines
 
+# Batches of one source's series handled by one window partition.
+HISTORY_BLOCK = 4096
 # Line numbers of one connection handled by one window partition.
 SEQ_RANGE = 1 << 16
 # Lines longer than this many code points count as long.
@@ -144,15 +146,26 @@ def batch_volume_anomalies(
     dense = series.join(counts, ["source", "batch_id"], "left").withColumn(
         "lines", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     )
-    past = Window.partitionBy("source").orderBy("batch_id").rowsBetween(-history, -1)
-    stats = dense.select(
+    # The series is cut into blocks of batches; each block also gets the last
+    # ``history`` batches of the block before it, so every row sees its full
+    # history while no source's whole series sits in one task.
+    block = max(HISTORY_BLOCK, history)
+    own = dense.withColumn("_blk", floor_div(F.col("batch_id"), block)).withColumn("_own", F.lit(True))
+    halo = (
+        dense.where(F.pmod(F.col("batch_id"), F.lit(block)) >= F.lit(block - history))
+        .withColumn("_blk", floor_div(F.col("batch_id"), block) + F.lit(1))
+        .withColumn("_own", F.lit(False))
+    )
+    past = Window.partitionBy("source", "_blk").orderBy("batch_id").rowsBetween(-history, -1)
+    stats = own.unionByName(halo).select(
         "batch_id",
         "source",
         "lines",
+        "_own",
         F.count(F.lit(1)).over(past).alias("_n"),
         F.avg("lines").over(past).alias("mean"),
         F.stddev_pop("lines").over(past).alias("stddev"),
-    )
+    ).where(F.col("_own"))
     return stats.where(
         (F.col("_n") == history)
         & (F.col("stddev") > 0)
