@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "kafka_offset_ranges_per_batch": messages.kafka_offset_ranges_per_batch,
     "kafka_offset_gaps": messages.kafka_offset_gaps,
     "kafka_redelivery_report": messages.kafka_redelivery_report,
+    "topic_partition_skew": messages.topic_partition_skew,
     "kafka_bad_records_per_batch": messages.kafka_bad_records_per_batch,
     "kafka_late_records": messages.kafka_late_records,
     "kafka_metrics_parse": messages.kafka_metrics_parse,

@@ -322,3 +322,22 @@ def metrics_reading_anomalies(spark: SparkSession, folder: str, threshold: float
         (F.abs(score) > F.lit(threshold)).alias("anomaly"),
     )
 
+
+
+def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and 3 s batch: partitions read, records, the busiest partition's records and its skew.
+
+    ``skew`` is the busiest partition's records over the mean per partition
+    read in that batch: 1.0 is perfectly even. A hot key lands in one
+    partition, so its batches show here first.
+    """
+    per_partition = records(spark, folder, columns=[]).groupBy("topic", "batch_id", "partition").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_partition.groupBy("topic", "batch_id").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("_n").cast("bigint").alias("records"),
+        F.max("_n").alias("max_partition_records"),
+    ).withColumn(
+        "skew", (F.col("max_partition_records") * F.col("partitions") / F.col("records")).cast("double")
+    )
