@@ -7,29 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import approx, control, forecast, lines, messages, quality, queue, receiver, sensor
-from tidewater.streaming import jobs as stream_jobs
+from tidewater.streaming import jobs as stream_jobs, runs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "split_words": lines.split_words,
     "tumbling_batches": lines.tumbling_batches,
-    "socket_word_count": lines.socket_word_count,
-    "transform_word_count": lines.transform_word_count,
+    "socket_word_count": runs.socket_word_count,
+    "transform_word_count": runs.transform_word_count,
     "batch_preview": lines.batch_preview,
     "distinct_words_per_batch": lines.distinct_words_per_batch,
     "new_words_per_batch": lines.new_words_per_batch,
     "running_word_count": stream_jobs.running_word_count,
-    "running_word_count_by_source": lines.running_word_count_by_source,
+    "running_word_count_by_source": runs.running_word_count_by_source,
     "running_state_by_key": lines.running_state_by_key,
     "decayed_word_count": lines.decayed_word_count,
     "window_rows": lines.window_rows,
-    "window_word_count": lines.window_word_count,
-    "window_rows_word_count": lines.window_rows_word_count,
+    "window_word_count": runs.window_word_count,
+    "window_rows_word_count": runs.window_rows_word_count,
     "word_count_by_source_window": lines.word_count_by_source_window,
     "window_incremental": lines.window_incremental,
     "window_incremental_additive": lines.window_incremental_additive,
-    "window_word_count_filtered": lines.window_word_count_filtered,
+    "window_word_count_filtered": runs.window_word_count_filtered,
     "window_update_deltas": lines.window_update_deltas,
     "top_words_per_window": lines.top_words_per_window,
     "trending_words": lines.trending_words,
@@ -41,14 +41,14 @@ JOBS: dict[str, Job] = {
     "batch_volume_anomalies": quality.batch_volume_anomalies,
     "normalized_word_count": quality.normalized_word_count,
     "event_time_window_word_count": quality.event_time_window_word_count,
-    "queue_batch_sum": queue.queue_batch_sum,
+    "queue_batch_sum": runs.queue_batch_sum,
     "queue_batch_sum_int_wrapped": queue.queue_batch_sum_int_wrapped,
-    "queue_running_total": queue.queue_running_total,
+    "queue_running_total": runs.queue_running_total,
     "queue_window_sum": queue.queue_window_sum,
     "queue_one_at_a_time_sum": queue.queue_one_at_a_time_sum,
     "queue_value_quantiles_per_batch": queue.queue_value_quantiles_per_batch,
     "kafka_key_labels": messages.kafka_key_labels,
-    "kafka_labels_and_word_count": messages.kafka_labels_and_word_count,
+    "kafka_labels_and_word_count": runs.kafka_labels_and_word_count,
     "kafka_word_count_by_topic": messages.kafka_word_count_by_topic,
     "kafka_window_word_count": messages.kafka_window_word_count,
     "kafka_key_counts_per_window": messages.kafka_key_counts_per_window,

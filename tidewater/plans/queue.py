@@ -55,15 +55,20 @@ def queue_batch_sum_int_wrapped(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("overflowed", F.col("total32").cast("bigint") != F.col("total"))
 
 
+def running_totals_of(per_batch: DataFrame) -> DataFrame:
+    """Dense running totals of per-batch sums (batch_id, total): every batch from the first to the last."""
+    dense = batches.batch_range(per_batch).join(per_batch, "batch_id", "left").withColumn(
+        "total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
+    )
+    return batches.running_sum(dense, "batch_id", "total", "running").select("batch_id", "total", "running")
+
+
 def queue_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Running total after every batch from the first to the last, empty ones included."""
     per_batch = batched_elements(spark, folder).groupBy("batch_id").agg(
         F.coalesce(F.sum(F.col("value").cast("bigint")), F.lit(0)).alias("total")
     )
-    dense = batches.batch_range(per_batch).join(per_batch, "batch_id", "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-    )
-    return batches.running_sum(dense, "batch_id", "total", "running").select("batch_id", "total", "running")
+    return running_totals_of(per_batch)
 
 
 def queue_window_sum(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -114,9 +114,15 @@ def labels_and_word_counts(stream: DataFrame, out: str, topics: Iterable[str]) -
     recs = distinct_records(stream.where(F.col("topic").isin(list(topics)))).withColumn(
         "batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)
     )
-    return recs.writeStream.foreachBatch(
-        lambda df, epoch_id: overwrite_epoch(labels_and_words(df, ["batch_id"]), out, epoch_id)
-    )
+    def write(df: DataFrame, epoch_id: int) -> None:
+        counts = labels_and_words(df, ["batch_id"])
+        fan_out(counts, [
+            lambda d: preview(d.where(F.col("branch") == "label").orderBy(F.desc("cnt"), "item"), epoch_id),
+            lambda d: preview(d.where(F.col("branch") == "word").orderBy(F.desc("cnt"), "item"), epoch_id),
+            lambda d: overwrite_epoch(d, out, epoch_id),
+        ])
+
+    return recs.writeStream.foreachBatch(write)
 
 
 def read_labels_and_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -175,6 +181,8 @@ class IncrementalWindow:
     window: SlidingWindow = DEFAULT_WINDOW
     leaving_sign: int = -1
     evict: bool = False
+    state_partitions: int | None = None
+    show: bool = False
 
     @property
     def batches(self) -> str:
@@ -232,10 +240,17 @@ class IncrementalWindow:
         totals = running_sum(summed, "slide_id", "delta", "cnt", ["word"])
         keep = F.col("cnt") > 0 if self.evict else None
         closed = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") >= first)
-        (
-            closed.select("word", "cnt", "slide_id").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("slide_id").parquet(self.slides)
-        )
+        if self.state_partitions:
+            # The window state is held in this many hash partitions of the word, as the slides are written.
+            closed = closed.repartition(self.state_partitions, "word")
+        closed = closed.select("word", "cnt", "slide_id")
+        writers = [
+            lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slide_id").parquet(self.slides)
+        ]
+        if self.show:
+            writers.insert(0, lambda d: preview(d.orderBy("slide_id", F.desc("cnt"), "word"), last, rows=20))
+        fan_out(closed, writers)
         touch(spark, f"{self.commits}/{last}")
 
     def writer(self, stream: DataFrame, interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
