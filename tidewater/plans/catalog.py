@@ -50,7 +50,7 @@ JOBS: dict[str, Job] = {
     "kafka_key_labels": messages.kafka_key_labels,
     "kafka_labels_and_word_count": runs.kafka_labels_and_word_count,
     "kafka_word_count_by_topic": messages.kafka_word_count_by_topic,
-    "kafka_window_word_count": messages.kafka_window_word_count,
+    "kafka_window_word_count": runs.kafka_window_word_count,
     "kafka_key_counts_per_window": messages.kafka_key_counts_per_window,
     "kafka_offset_ranges_per_batch": messages.kafka_offset_ranges_per_batch,
     "kafka_offset_gaps": messages.kafka_offset_gaps,

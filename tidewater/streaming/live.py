@@ -94,12 +94,18 @@ def window_word_counts(stream: DataFrame, window: SlidingWindow = DEFAULT_WINDOW
     ending at ``(k + 1) * slide`` is slide ``k``. The watermark lets Spark
     close windows and drop their state.
     """
+    lines = distinct_lines(stream, delay)
+    tokens = lines.select("arrived_at", F.explode(split_tokens("line")).alias("word"))
+    return windowed_counts(tokens, "arrived_at", window, interval_seconds)
+
+
+def windowed_counts(tokens: DataFrame, ts: str, window: SlidingWindow = DEFAULT_WINDOW,
+                    interval_seconds: float = LINE_BATCH_SECONDS) -> DataFrame:
+    """Occurrences of each word per sliding window of ``ts``, in the state store: slide_id, word, cnt."""
     width = f"{int(window.window_batches * interval_seconds)} seconds"
     slide = f"{int(window.slide_batches * interval_seconds)} seconds"
     slide_us = int(window.slide_batches * interval_seconds * 1_000_000)
-    lines = distinct_lines(stream, delay)
-    tokens = lines.select("arrived_at", F.explode(split_tokens("line")).alias("word"))
-    counts = tokens.groupBy(F.window("arrived_at", width, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = tokens.groupBy(F.window(ts, width, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(
         (floor_div(F.unix_micros(F.col("w.end")), slide_us) - F.lit(1)).alias("slide_id"), "word", "cnt"
     )

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.functions.text import decode_utf8, split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id
 from tidewater.operators import windows
 from tidewater.operators.words import split_words
 from tidewater.plans.lines import TEXT_COLUMNS, batched_lines, count_tokens_of_lines
-from tidewater.plans.messages import DEFAULT_TOPICS
+from tidewater.plans.messages import DEFAULT_TOPICS, records
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS, running_totals_of
 from tidewater.session import job_folder
 from tidewater.sources.streams import path_exists, read_stream
 from tidewater.streaming import live
 from tidewater.streaming.control import run_available
-from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines
+from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines, distinct_records
 from tidewater.streaming.sinks import SnapshotTable, fan_out, overwrite_epoch, preview
 
 
@@ -95,10 +96,10 @@ def kafka_labels_and_word_count(
 # ---------------------------------------------------------------- windows
 
 
-def _window_counts(spark: SparkSession, folder: str, job: str, window: SlidingWindow) -> DataFrame:
+def _run_window_counts(spark: SparkSession, job: str, counts: DataFrame) -> DataFrame:
+    """Run a windowed count in complete mode, printing each trigger's newest slides; the latest version."""
     run = job_folder(spark, job)
     totals = SnapshotTable(f"{run}/windows")
-    counts = live.window_word_counts(read_stream(spark, folder, "line_feed"), window)
 
     def write(df: DataFrame, epoch_id: int) -> None:
         fan_out(df, [
@@ -107,12 +108,31 @@ def _window_counts(spark: SparkSession, folder: str, job: str, window: SlidingWi
         ])
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write), f"{run}/checkpoint")
-    got = _snapshot(spark, totals, "slide_id bigint, word string, cnt bigint")
+    return _snapshot(spark, totals, "slide_id bigint, word string, cnt bigint")
+
+
+def _window_counts(spark: SparkSession, folder: str, job: str, window: SlidingWindow) -> DataFrame:
+    got = _run_window_counts(spark, job, live.window_word_counts(read_stream(spark, folder, "line_feed"), window))
     # Windows after the last complete slide of the finite input are not reported.
     last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
     return got.where(F.col("slide_id") <= last).select("slide_id", "word", "cnt")
 
 
+def kafka_window_word_count(
+    spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS, window: SlidingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Word counts of message values per 12 s window of record time sliding every 6 s, in checkpointed state.
+
+    Read positions and window state are both in the checkpoint. Returns slide_id, word, cnt.
+    """
+    topics = list(topics)
+    recs = distinct_records(read_stream(spark, folder, "topic_records").where(F.col("topic").isin(topics)))
+    tokens = recs.select("timestamp", F.explode(split_tokens(decode_utf8("value"))).alias("word"))
+    got = _run_window_counts(spark, "kafka_window_word_count", live.windowed_counts(tokens, "timestamp", window))
+    last = windows.horizon(records(spark, folder, topics, columns=[]), window)
+    return got.where(F.col("slide_id") <= last).select("slide_id", "word", "cnt")
+
+
 def window_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Word counts per 12 s window sliding every 6 s, kept in checkpointed window state: slide_id, word, cnt."""
     return _window_counts(spark, folder, "window_word_count", window)
