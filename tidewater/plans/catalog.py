@@ -18,11 +18,11 @@ JOBS: dict[str, Job] = {
     "transform_word_count": runs.transform_word_count,
     "batch_preview": lines.batch_preview,
     "distinct_words_per_batch": lines.distinct_words_per_batch,
-    "new_words_per_batch": lines.new_words_per_batch,
+    "new_words_per_batch": runs.new_words_per_batch,
     "running_word_count": stream_jobs.running_word_count,
     "running_word_count_by_source": runs.running_word_count_by_source,
     "running_state_by_key": lines.running_state_by_key,
-    "decayed_word_count": lines.decayed_word_count,
+    "decayed_word_count": runs.decayed_word_count,
     "window_rows": lines.window_rows,
     "window_word_count": runs.window_word_count,
     "window_rows_word_count": runs.window_rows_word_count,

@@ -19,11 +19,12 @@ from tidewater.functions.text import decode_utf8, split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id
 from tidewater.operators import windows
 from tidewater.operators.words import split_words
-from tidewater.plans.lines import TEXT_COLUMNS, batched_lines, count_tokens_of_lines
+from tidewater.plans.lines import batched_lines, count_tokens_of_lines
 from tidewater.plans.messages import DEFAULT_TOPICS, records
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS, running_totals_of
 from tidewater.session import job_folder
-from tidewater.sources.streams import path_exists, read_stream
+from tidewater.sources.streams import drop_filters, land_drop, path_exists, read_stream, time_cuts
+from tidewater.sources.tables import read_lines
 from tidewater.streaming import live
 from tidewater.streaming.control import run_available
 from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines, distinct_records
@@ -212,3 +213,104 @@ def queue_running_total(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_available(writer, f"{run}/checkpoint")
     return _snapshot(spark, totals, "batch_id bigint, total bigint, running bigint")
+
+
+# ---------------------------------------------------------------- per-word state merged per trigger
+
+
+def _run_in_drops(spark: SparkSession, folder: str, run: str, make_writer, drops: int) -> None:
+    """Land the stored lines in ``drops`` arrival-time slices, running the job once per slice on one checkpoint."""
+    lines = read_lines(spark, folder)
+    for arrived in drop_filters("arrived_at", time_cuts(lines, "arrived_at", drops, LINE_BATCH_SECONDS)):
+        land_drop(lines.where(arrived), f"{run}/landing")
+        run_available(make_writer(read_stream(spark, f"{run}/landing", "line_feed")), f"{run}/checkpoint")
+
+
+def _batch_tokens(stream: DataFrame) -> DataFrame:
+    lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+    return split_words(lines, keep=["batch_id"], pos=None)
+
+
+def merge_first_seen(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Keep each word's earliest batch and its count there; counts add when both sides hold that batch."""
+    if old is None:
+        return new
+    o, n = old.alias("o"), new.alias("n")
+    first = F.least("o.batch_id", "n.batch_id")
+    return o.join(n, "word", "full_outer").select(
+        first.alias("batch_id"),
+        "word",
+        (
+            F.when(F.col("o.batch_id") == first, F.col("o.cnt")).otherwise(F.lit(0))
+            + F.when(F.col("n.batch_id") == first, F.col("n.cnt")).otherwise(F.lit(0))
+        ).cast("bigint").alias("cnt"),
+    )
+
+
+def new_words_per_batch(spark: SparkSession, folder: str, drops: int = 2) -> DataFrame:
+    """Each word's first 3 s batch and its count there, with seen words kept in a durable table: batch_id, word, cnt."""
+    run = job_folder(spark, "new_words_per_batch")
+    seen = SnapshotTable(f"{run}/seen")
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        def write(df: DataFrame, epoch_id: int) -> None:
+            per_batch = df.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("cnt"))
+            firsts = per_batch.groupBy("word").agg(
+                F.min("batch_id").alias("batch_id"), F.min_by("cnt", "batch_id").cast("bigint").alias("cnt")
+            ).select("batch_id", "word", "cnt")
+            seen.merge(firsts, epoch_id, merge_first_seen)
+
+        return _batch_tokens(stream).writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    return _snapshot(spark, seen, "batch_id bigint, word string, cnt bigint")
+
+
+def decayed_word_count(
+    spark: SparkSession, folder: str, half_life_batches: float = 200, drops: int = 2
+) -> DataFrame:
+    """Per-word score halving every ``half_life_batches`` batches, folded trigger by trigger: word, score, cnt.
+
+    The durable state holds each word's score as of the newest batch seen
+    (``as_of``). A trigger whose newest batch is ``B`` scales every score by
+    ``d ** (B - as_of)`` and adds ``n(b) * d ** (B - b)`` for its own
+    batches, which is the batch-by-batch fold ``s(b) = d * s(b - 1) + n(b)``.
+    """
+    decay = 2.0 ** (-1.0 / half_life_batches)
+    run = job_folder(spark, "decayed_word_count")
+    scores = SnapshotTable(f"{run}/scores")
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        def write(df: DataFrame, epoch_id: int) -> None:
+            newest = df.agg(F.max("batch_id")).first()[0]
+            session = df.sparkSession
+            prev = scores.read(session, scores.latest(session, before=epoch_id))
+            if prev is not None:
+                as_of = prev.agg(F.max("as_of")).first()[0]
+                newest = as_of if newest is None else max(newest, as_of)
+            if newest is None:
+                return
+            weight = F.pow(F.lit(decay), (F.lit(newest) - F.col("batch_id")).cast("double"))
+            fresh = df.groupBy("word").agg(
+                F.sum(weight).alias("score"), F.count(F.lit(1)).alias("cnt")
+            )
+            if prev is None:
+                merged = fresh
+            else:
+                o, n = prev.alias("o"), fresh.alias("n")
+                aged = F.col("o.score") * F.pow(F.lit(decay), (F.lit(newest) - F.col("o.as_of")).cast("double"))
+                merged = o.join(n, "word", "full_outer").select(
+                    "word",
+                    (F.coalesce(aged, F.lit(0.0)) + F.coalesce(F.col("n.score"), F.lit(0.0))).alias("score"),
+                    (F.coalesce(F.col("o.cnt"), F.lit(0)) + F.coalesce(F.col("n.cnt"), F.lit(0))).alias("cnt"),
+                )
+            scores.write(
+                merged.select("word", F.col("score").cast("double"), F.col("cnt").cast("bigint"),
+                              F.lit(newest).cast("bigint").alias("as_of")),
+                epoch_id,
+            )
+
+        return _batch_tokens(stream).writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    return _snapshot(spark, scores, "word string, score double, cnt bigint, as_of bigint").select("word", "score", "cnt")
