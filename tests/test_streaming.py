@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.conftest import duck_for, table_folder
+from tests.conftest import duck_for
 from tidewater.plans import forecast, lines
 from tidewater.plans.sql import load
 from tidewater.session import job_folder
@@ -152,7 +152,6 @@ def test_live_batch_word_count_equals_table(spark, small):
 
 
 def test_live_window_word_count_equals_table(spark, small):
-    from tidewater.operators import windows
     from tidewater.streaming import live
 
     run, table, _ = _landed_in_drops(spark, small, "live-window", 1)
