@@ -164,6 +164,9 @@ def trigger_word_counts(stream: DataFrame, out: str) -> DataStreamWriter:
 
 
 WINDOW_SLIDE_SCHEMA = "word string, cnt bigint, slide_id bigint"
+WINDOW_SLIDE_STORED = "word string, cnt bigint, slide_id bigint, upto bigint"
+# Panes whose stored batch counts share one folder.
+PANE_BLOCK = 1024
 
 
 @dataclass
@@ -203,9 +206,11 @@ class IncrementalWindow:
         return f"{self.path}/closed"
 
     def store(self, tokens: DataFrame, epoch_id: int) -> None:
-        """Keep one trigger's per-batch word counts under their entering pane."""
+        """Keep one trigger's per-batch word counts with their entering pane, in blocks of panes."""
         counts = tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        overwrite_epoch(counts.withColumn("pane", self.window.first_slide("batch_id")), self.batches, epoch_id, ["pane"])
+        pane = self.window.first_slide("batch_id")
+        keyed = counts.withColumn("pane", pane).withColumn("pane_block", floor_div(pane, PANE_BLOCK))
+        overwrite_epoch(keyed, self.batches, epoch_id, ["pane_block"])
 
     def last_closed(self, spark: SparkSession) -> int | None:
         done = [int(n) for n in list_children(spark, self.commits) if n.isdigit()]
@@ -214,10 +219,13 @@ class IncrementalWindow:
     def _stored_batches(self, spark: SparkSession, lo: int, hi: int) -> DataFrame:
         """Counts of batches ``lo`` to ``hi``, read from the panes that hold them only."""
         s = self.window.slide_batches
-        stored = spark.read.schema("batch_id bigint, word string, cnt bigint, pane bigint, epoch bigint").parquet(
-            self.batches
+        stored = spark.read.schema(
+            "batch_id bigint, word string, cnt bigint, pane bigint, pane_block bigint, epoch bigint"
+        ).parquet(self.batches)
+        return stored.where(
+            F.col("pane_block").between(lo // s // PANE_BLOCK, hi // s // PANE_BLOCK)
+            & F.col("batch_id").between(lo, hi)
         )
-        return stored.where(F.col("pane").between(lo // s, hi // s) & F.col("batch_id").between(lo, hi))
 
     def close_through(self, spark: SparkSession, last: int) -> None:
         """Close and commit every slide after the newest committed one, up to slide ``last``."""
@@ -240,7 +248,7 @@ class IncrementalWindow:
         )
         deltas = enter.unionByName(leave).where(F.col("slide_id").between(first, last))
         if done is not None:
-            seed = spark.read.schema(WINDOW_SLIDE_SCHEMA).parquet(self.slides).where(F.col("slide_id") == done)
+            seed = spark.read.schema(WINDOW_SLIDE_STORED).parquet(self.slides).where(F.col("slide_id") == done)
             deltas = deltas.unionByName(seed.select("slide_id", "word", F.col("cnt").alias("delta")))
         summed = deltas.groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"))
         totals = running_sum(summed, "slide_id", "delta", "cnt", ["word"])
@@ -249,10 +257,12 @@ class IncrementalWindow:
         if self.state_partitions:
             # The window state is held in this many hash partitions of the word, as the slides are written.
             closed = closed.repartition(self.state_partitions, "word")
-        closed = closed.select("word", "cnt", "slide_id")
+        # Each close writes its range of slides under its own last slide, so a retried close replaces
+        # exactly what it wrote, and a trigger that closes many slides writes a handful of files.
+        closed = closed.select("word", "cnt", "slide_id", F.lit(last).cast("bigint").alias("upto"))
         writers = [
             lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slide_id").parquet(self.slides)
+            .partitionBy("upto").parquet(self.slides)
         ]
         if self.show:
             writers.insert(0, lambda d: preview(d.orderBy("slide_id", F.desc("cnt"), "word"), last, rows=20))
@@ -281,4 +291,4 @@ class IncrementalWindow:
         """Every committed slide: slide_id, word, cnt."""
         if not path_exists(spark, self.slides):
             return spark.createDataFrame([], WINDOW_SLIDE_SCHEMA).select("slide_id", "word", "cnt")
-        return spark.read.schema(WINDOW_SLIDE_SCHEMA).parquet(self.slides).select("slide_id", "word", "cnt")
+        return spark.read.schema(WINDOW_SLIDE_STORED).parquet(self.slides).select("slide_id", "word", "cnt")
