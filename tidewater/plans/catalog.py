@@ -68,7 +68,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_words_per_window": approx.approx_distinct_words_per_window,
     "heavy_hitters_per_window": approx.heavy_hitters_per_window,
     "approx_lag_quantiles": approx.approx_lag_quantiles,
-    "approx_word_totals": approx.approx_word_totals,
+    "approx_word_totals": runs.approx_word_totals,
     "receiver_lines": receiver.receiver_lines,
     "receiver_word_count": receiver.receiver_word_count,
     "receiver_connection_summary": receiver.receiver_connection_summary,

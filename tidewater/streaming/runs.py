@@ -19,6 +19,7 @@ from tidewater.functions.text import decode_utf8, split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id
 from tidewater.operators import windows
 from tidewater.operators.words import split_words
+from tidewater.plans import approx
 from tidewater.plans.lines import batched_lines, count_tokens_of_lines
 from tidewater.plans.messages import DEFAULT_TOPICS, records
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS, running_totals_of
@@ -314,3 +315,44 @@ def decayed_word_count(
 
     _run_in_drops(spark, folder, run, make_writer, drops)
     return _snapshot(spark, scores, "word string, score double, cnt bigint, as_of bigint").select("word", "score", "cnt")
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def _add_cells(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Add a trigger's count-min cells into the sketch; the sketch never has more than depth x width rows."""
+    both = new if old is None else old.unionByName(new)
+    return both.groupBy("row", "col").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+def _add_words(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return (new if old is None else old.unionByName(new)).distinct()
+
+
+def approx_word_totals(spark: SparkSession, folder: str, drops: int = 2) -> DataFrame:
+    """Running word totals from a count-min sketch kept across triggers: word, est_cnt.
+
+    Each trigger adds its cells into a durable sketch of fixed size and its
+    words into the exact set of words seen; estimates are the smallest of a
+    word's cells, never below its count.
+    """
+    run = job_folder(spark, "approx_word_totals")
+    sketch, words = SnapshotTable(f"{run}/sketch"), SnapshotTable(f"{run}/words")
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        def write(df: DataFrame, epoch_id: int) -> None:
+            df.persist()
+            try:
+                sketch.merge(approx.count_min_table(df), epoch_id, _add_cells)
+                words.merge(df.select("word").distinct(), epoch_id, _add_words)
+            finally:
+                df.unpersist()
+
+        return _batch_tokens(stream).writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    table, seen = sketch.read(spark), words.read(spark)
+    if table is None or seen is None:
+        return spark.createDataFrame([], "word string, est_cnt bigint")
+    return approx.count_min_estimates(seen, table)
