@@ -65,8 +65,8 @@ JOBS: dict[str, Job] = {
     "kafka_event_time_key_counts": messages.kafka_event_time_key_counts,
     "metrics_reading_anomalies": messages.metrics_reading_anomalies,
     "approx_distinct_keys_per_batch": approx.approx_distinct_keys_per_batch,
-    "approx_distinct_words_per_window": approx.approx_distinct_words_per_window,
-    "heavy_hitters_per_window": approx.heavy_hitters_per_window,
+    "approx_distinct_words_per_window": runs.approx_distinct_words_per_window,
+    "heavy_hitters_per_window": runs.heavy_hitters_per_window,
     "approx_lag_quantiles": approx.approx_lag_quantiles,
     "approx_word_totals": runs.approx_word_totals,
     "receiver_lines": receiver.receiver_lines,

@@ -356,3 +356,79 @@ def approx_word_totals(spark: SparkSession, folder: str, drops: int = 2) -> Data
     if table is None or seen is None:
         return spark.createDataFrame([], "word string, est_cnt bigint")
     return approx.count_min_estimates(seen, table)
+
+
+def approx_distinct_words_per_window(
+    spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW, drops: int = 2
+) -> DataFrame:
+    """Estimated distinct words per sliding window from HLL sketches kept per batch: slide_id, est_distinct.
+
+    Each trigger stores one sketch per 3 s batch it read; a batch that two
+    triggers share has two sketches, which a union merges exactly. A window
+    unions the sketches of its batches, so the state per batch is one sketch
+    whatever the number of words.
+    """
+    run = job_folder(spark, "approx_distinct_words_per_window")
+    out = f"{run}/sketches"
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        def write(df: DataFrame, epoch_id: int) -> None:
+            sketches = df.groupBy("batch_id").agg(F.hll_sketch_agg("word", approx.HLL_LG_K).alias("sketch"))
+            overwrite_epoch(sketches, out, epoch_id)
+
+        return _batch_tokens(stream).writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "slide_id bigint, est_distinct double")
+    per_batch = spark.read.parquet(out).select("batch_id", "sketch")
+    last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
+    slid = windows.with_slides(per_batch, window, last)
+    return slid.groupBy("slide_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est_distinct")
+    )
+
+
+def heavy_hitters_per_window(
+    spark: SparkSession, folder: str, share: float = 0.01, window: SlidingWindow = DEFAULT_WINDOW, drops: int = 2
+) -> DataFrame:
+    """Words holding at least ``share`` of a sliding window's tokens, with bounded state per batch.
+
+    Each trigger keeps, per 3 s batch, only the words with at least
+    ``share / 2`` of that trigger's tokens of the batch (at most ``2 / share``
+    words) and the batch's token count. A word with ``share`` of a window
+    has ``share`` of some part of one of its batches, so it is kept there;
+    what is dropped is under ``share / 2`` of each part, so estimates fall
+    short by less than ``share / 2`` of the window. Returns slide_id, word, est_cnt.
+    """
+    half = share / 2
+    run = job_folder(spark, "heavy_hitters_per_window")
+    kept, totals_out = f"{run}/candidates", f"{run}/totals"
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        def write(df: DataFrame, epoch_id: int) -> None:
+            counts = df.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+            counts.persist()
+            try:
+                totals = counts.groupBy("batch_id").agg(F.sum("cnt").cast("bigint").alias("_n"))
+                candidates = counts.join(totals, "batch_id").where(F.col("cnt") >= F.lit(half) * F.col("_n"))
+                overwrite_epoch(candidates.select("batch_id", "word", "cnt"), kept, epoch_id)
+                overwrite_epoch(totals, totals_out, epoch_id)
+            finally:
+                counts.unpersist()
+
+        return _batch_tokens(stream).writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    if not path_exists(spark, totals_out):
+        return spark.createDataFrame([], "slide_id bigint, word string, est_cnt bigint")
+    last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
+    candidates = spark.read.schema("batch_id bigint, word string, cnt bigint, epoch bigint").parquet(kept)
+    batch_tokens = spark.read.parquet(totals_out).groupBy("batch_id").agg(F.sum("_n").cast("bigint").alias("_n"))
+    estimates = windows.window_sum(candidates.select("batch_id", "word", "cnt"), ["word"], window=window, last=last)
+    window_tokens = windows.window_sum(batch_tokens, [], "_n", window=window, last=last)
+    return (
+        estimates.join(window_tokens, "slide_id")
+        .where(F.col("cnt") >= F.lit(half) * F.col("_n"))
+        .select("slide_id", "word", F.col("cnt").alias("est_cnt"))
+    )
