@@ -40,7 +40,7 @@ JOBS: dict[str, Job] = {
     "conn_sequence_check": quality.conn_sequence_check,
     "batch_volume_anomalies": quality.batch_volume_anomalies,
     "normalized_word_count": quality.normalized_word_count,
-    "event_time_window_word_count": quality.event_time_window_word_count,
+    "event_time_window_word_count": runs.event_time_window_word_count,
     "queue_batch_sum": runs.queue_batch_sum,
     "queue_batch_sum_int_wrapped": queue.queue_batch_sum_int_wrapped,
     "queue_running_total": runs.queue_running_total,

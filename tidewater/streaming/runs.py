@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.text import decode_utf8, split_tokens
-from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id
+from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
 from tidewater.operators import windows
+from tidewater.operators.batches import running_agg
 from tidewater.operators.words import split_words
 from tidewater.plans import approx
 from tidewater.plans.lines import batched_lines, count_tokens_of_lines
@@ -432,3 +433,66 @@ def heavy_hitters_per_window(
         .where(F.col("cnt") >= F.lit(half) * F.col("_n"))
         .select("slide_id", "word", F.col("cnt").alias("est_cnt"))
     )
+
+
+# ---------------------------------------------------------------- event time
+
+
+def event_time_window_word_count(
+    spark: SparkSession,
+    folder: str,
+    delay_seconds: float = 600,
+    window_seconds: int = 12,
+    slide_seconds: int = 6,
+    drops: int = 2,
+) -> DataFrame:
+    """Sliding-window word counts by send time with a watermark that advances every 3 s batch.
+
+    Each trigger stores the largest send time of every batch it read. A
+    batch's watermark is the largest send time of all earlier batches, from
+    this trigger and the stored ones, minus ``delay_seconds``; a line counts
+    in a window only if the window ends after that watermark, so late lines
+    are dropped from closed windows. Each trigger writes its partial window
+    counts and keeps no window state, so a closed window holds nothing.
+    Returns window_start, word, cnt.
+    """
+    run = job_folder(spark, "event_time_window_word_count")
+    maxima, counts_out = f"{run}/batch_max", f"{run}/counts"
+    slide_us = slide_seconds * 1_000_000
+    per_window = window_seconds // slide_seconds
+    delay_us = int(delay_seconds * 1_000_000)
+
+    def make_writer(stream: DataFrame) -> DataStreamWriter:
+        lines = distinct_lines(stream).where(F.col("sent_at").isNotNull()).withColumn(
+            "batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)
+        )
+
+        def write(df: DataFrame, epoch_id: int) -> None:
+            df.persist()
+            try:
+                here = df.groupBy("batch_id").agg(F.max(F.unix_micros("sent_at")).alias("max_sent"))
+                known = here
+                if path_exists(spark, maxima):
+                    stored = spark.read.schema("batch_id bigint, max_sent bigint, epoch bigint").parquet(maxima)
+                    known = stored.where(F.col("epoch") != epoch_id).select("batch_id", "max_sent").unionByName(here)
+                known = known.groupBy("batch_id").agg(F.max("max_sent").alias("max_sent"))
+                marks = running_agg(known, "batch_id", "max_sent", "seen", how="max", exclusive=True).select(
+                    "batch_id", (F.col("seen") - F.lit(delay_us)).alias("watermark")
+                )
+                first = floor_div(F.unix_micros("sent_at"), slide_us)
+                windowed = (
+                    df.join(marks, "batch_id", "left")
+                    .select("watermark", "line", F.explode(F.sequence(first - F.lit(per_window - 1), first)).alias("w"))
+                    .where(F.col("watermark").isNull() | ((F.col("w") + F.lit(per_window)) * F.lit(slide_us) > F.col("watermark")))
+                )
+                counts = split_words(windowed, keep=["w"], pos=None).groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
+                overwrite_epoch(counts, counts_out, epoch_id)
+                overwrite_epoch(here, maxima, epoch_id)
+            finally:
+                df.unpersist()
+
+        return lines.writeStream.foreachBatch(write)
+
+    _run_in_drops(spark, folder, run, make_writer, drops)
+    summed = _summed(spark, counts_out, "w bigint, word string, cnt bigint", ["w", "word"], ["cnt"])
+    return summed.select(F.timestamp_micros(F.col("w") * F.lit(slide_us)).alias("window_start"), "word", "cnt")
