@@ -67,3 +67,11 @@ def test_live_labels_and_word_counts_equal_table(spark, small):
     got = sorted(map(tuple, read_labels_and_word_counts(spark, f"{run}/out").collect()))
     want = sorted(map(tuple, kafka_labels_and_word_count(spark, small).select("batch_id", "branch", "item", "cnt").collect()))
     assert got == want
+
+
+def test_event_time_watermark_carries_across_triggers(spark, small):
+    from tidewater.plans.quality import event_time_window_word_count as stored
+    from tidewater.streaming.runs import event_time_window_word_count as streamed
+
+    got = sorted(map(tuple, streamed(spark, small, drops=3).collect()))
+    assert got == sorted(map(tuple, stored(spark, small).collect()))

@@ -444,7 +444,7 @@ def event_time_window_word_count(
     delay_seconds: float = 600,
     window_seconds: int = 12,
     slide_seconds: int = 6,
-    drops: int = 2,
+    drops: int = 1,
 ) -> DataFrame:
     """Sliding-window word counts by send time with a watermark that advances every 3 s batch.
 
