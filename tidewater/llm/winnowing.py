@@ -18,6 +18,7 @@ from tidewater.llm.arrays import list_column, prefix_hashes, range_hashes, text_
 
 GRAM = 16
 WINDOW = 40
+FINGERPRINT = "struct<hashes: array<bigint>, positions: array<int>>"
 
 
 def chosen_positions(grams: np.ndarray, offsets: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,39 +43,40 @@ def chosen_positions(grams: np.ndarray, offsets: np.ndarray, gram: int, window:
     return chosen, np.diff(np.searchsorted(chosen, offsets))
 
 
+def fingerprints(texts: pa.Array, gram: int = GRAM, window: int = WINDOW) -> pa.StructArray:
+    """Fingerprints of a column of texts: structs of ``hashes`` and their byte ``positions``, by position."""
+    hashes, positions, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for _, _, data, offsets in text_blocks(texts):
+        prefix = prefix_hashes(data)
+        at = np.arange(max(len(data) - gram + 1, 0))
+        grams = range_hashes(prefix, at, at + gram)
+        chosen, count = chosen_positions(grams, offsets, gram, window)
+        value = grams[chosen] if len(grams) else np.zeros(0, np.uint64)
+        tiny = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < gram))
+        if len(tiny):
+            value = np.concatenate((value, range_hashes(prefix, offsets[tiny], offsets[tiny + 1])))
+            chosen = np.concatenate((chosen, offsets[tiny]))
+            order = np.argsort(chosen, kind="stable")
+            value, chosen = value[order], chosen[order]
+            count[tiny] = 1
+        hashes.append(value.view(np.int64))
+        positions.append((chosen - np.repeat(offsets[:-1], count)).astype(np.int32))
+        counts.append(count)
+    count = np.concatenate(counts)
+    return pa.StructArray.from_arrays([list_column(np.concatenate(hashes), count), list_column(np.concatenate(positions), count)], ["hashes", "positions"])
+
+
 def winnow(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """Fingerprint of a text column: a struct of ``hashes`` and their byte ``positions``, by position.
+    """Fingerprint of a text column, of type ``FINGERPRINT``.
 
     A text shorter than ``gram`` bytes has one hash, of the whole text; an
     empty or null text has none. Equal texts have equal fingerprints.
     """
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        hashes, positions, counts = [], [], []
-        for _, _, data, offsets in text_blocks(texts):
-            prefix = prefix_hashes(data)
-            at = np.arange(max(len(data) - gram + 1, 0))
-            grams = range_hashes(prefix, at, at + gram)
-            chosen, count = chosen_positions(grams, offsets, gram, window)
-            value = grams[chosen] if len(grams) else np.zeros(0, np.uint64)
-            tiny = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < gram))
-            if len(tiny):
-                value = np.concatenate((value, range_hashes(prefix, offsets[tiny], offsets[tiny + 1])))
-                chosen = np.concatenate((chosen, offsets[tiny]))
-                order = np.argsort(chosen, kind="stable")
-                value, chosen = value[order], chosen[order]
-                count[tiny] = 1
-            hashes.append(value.view(np.int64))
-            positions.append((chosen - np.repeat(offsets[:-1], count)).astype(np.int32))
-            counts.append(count)
-        if not counts:
-            hashes, positions, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        count = np.concatenate(counts)
-        return pa.StructArray.from_arrays(
-            [list_column(np.concatenate(hashes), count), list_column(np.concatenate(positions), count)], ["hashes", "positions"]
-        )
-
-    return F.arrow_udf(fingerprints, "hashes array<bigint>, positions array<int>")(text)
+    def winnow_texts(texts: pa.Array) -> pa.Array:
+        return fingerprints(texts, gram, window)
+
+    return F.arrow_udf(winnow_texts, FINGERPRINT)(text)
 
 
 def likeness(one: Column, other: Column) -> Column:
