@@ -249,15 +249,23 @@ def _joined(ranges: str) -> Column:
     return F.arrow_udf(join_rows, "starts array<long>, ends array<long>")(ranges)
 
 
-def without_ranges(text: Column | str, starts: Column | str, ends: Column | str) -> Column:
-    """The text's bytes outside the ranges; without ranges (null) all of them. Null text is empty."""
+def without_ranges(text: Column | str, starts: Column | str, ends: Column | str, whole_characters: bool = False) -> Column:
+    """The text's bytes outside the ranges; without ranges (null) all of them. Null text is empty.
+
+    With ``whole_characters``, a character that a range covers in part stays,
+    so the bytes are valid text again.
+    """
 
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         kept = []
         for text, first, last in zip(texts, starts, ends):
             raw = text.as_buffer().to_pybytes() if text.is_valid else b""
             if first.is_valid:
-                raw = b"".join(raw[a:b] for a, b in zip([0, *last.as_py()], [*first.as_py(), len(raw)]))
+                first, last = first.as_py(), last.as_py()
+                if whole_characters:
+                    first = [next(k for k in range(at, len(raw) + 1) if k == len(raw) or raw[k] & 0xC0 != 0x80) for at in first]
+                    last = [next(k for k in range(at, -1, -1) if k == len(raw) or raw[k] & 0xC0 != 0x80) for at in last]
+                raw = b"".join(raw[a:b] for a, b in zip([0, *last], [*first, len(raw)]))
             kept.append(raw)
         return pa.array(kept, pa.binary())
 
