@@ -1,7 +1,8 @@
-"""Bit sets of fixed size over 64-bit keys, built by Spark and sent to every task.
+"""Small data that every task gets: bit sets of fixed size, and tables whose size was checked.
 
-A key that was added is always found; another key may be found by chance, the
-more often the fuller the set is. Callers use them only to leave out work that
+Bit sets hold 64-bit keys and are built by Spark. A key that was added is
+always found; another key may be found by chance, the more often the fuller
+the set is. Callers use them only to leave out work that
 an exact step would discard anyway, so results never depend on their size.
 """
 
@@ -26,3 +27,11 @@ class KeySet:
     def holds(self, keys: np.ndarray) -> np.ndarray:
         at = keys.astype(np.uint64, copy=False) & np.uint64(len(self.bytes) * 8 - 1)
         return (self.bytes[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def sent_to_all(table: DataFrame, most_rows: int) -> DataFrame:
+    """The table, marked for broadcast if a count shows that it has few enough rows.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.filters import sent_to_all
 from tidewater.llm.tables import read_corpus
 
 # Words that licence texts spell in several ways, and the spelling kept.
@@ -42,6 +43,7 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
 }
 
+BROADCAST_ROWS = 100_000  # a digest and a name each
 TEXT_FOLDER = Path(__file__).parent / "licence_texts"
 
 
@@ -87,7 +89,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
             )
         ).alias("unit"),
     ).select("id", "unit.digest", "unit.whole")
-    matched = units.join(digests.where(F.col("digest") != empty), "digest", "left").where(F.col("whole") | F.col("licence").isNotNull())
+    matched = units.join(sent_to_all(digests.where(F.col("digest") != empty), BROADCAST_ROWS), "digest", "left").where(F.col("whole") | F.col("licence").isNotNull())
     whole = F.when(F.col("whole"), F.col("licence"))
     return (
         matched.groupBy("id")

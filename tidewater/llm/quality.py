@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import text_blocks
+from tidewater.llm.filters import sent_to_all
 from tidewater.llm.tables import read_corpus
 from tidewater.session import job_folder
 
@@ -121,11 +122,6 @@ def perplexity(text: Column | str, model: np.ndarray) -> Column:
     return F.arrow_udf(score, "double")(text)
 
 
-def _narrow(ids: DataFrame) -> DataFrame:
-    """The ids, marked for broadcast if a count shows that they are few enough."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
 def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", quantile: float = TRUSTED_QUANTILE) -> DataFrame:
     """(id, lang, perplexity, threshold, keep) of every document; ``trusted`` lists the ids of trusted ones.
 
@@ -138,7 +134,7 @@ def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     path = job_folder(spark, "perplexity")
     trusted = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    model = kneser_ney(gram_counts(rows.join(_narrow(trusted), "id", "left_semi")))
+    model = kneser_ney(gram_counts(rows.join(sent_to_all(trusted, BROADCAST_ROWS), "id", "left_semi")))
     rows.select("id", "lang", perplexity("text", model).alias("perplexity")).write.parquet(path)
     scored = spark.read.parquet(path)
     known = scored.join(trusted, "id", "left_semi").where("perplexity is not null")
