@@ -69,13 +69,14 @@ class WordTable:
     tokens: int
     words: int
     discount: float
-    keys: np.ndarray  # frequent words by slot, with their counts
-    counts: np.ndarray
+    frequent_words: np.ndarray  # hashes, the most frequent first, and their counts
+    frequent_times: np.ndarray
     single: np.ndarray  # hashes of the words with a class of their own, ascending, and those classes
     single_class: np.ndarray
     class_of_ending: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
+    slots: np.ndarray | None = None
 
     def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         found = self.class_of_ending[endings]
@@ -86,8 +87,13 @@ class WordTable:
 
     def frequent(self, words: np.ndarray) -> np.ndarray:
         """Counts of the words in the table, 0 for all others."""
-        slot = words & np.uint64(SLOTS - 1)
-        return np.where(self.keys[slot] == words, self.counts[slot], 0)
+        if not len(self.frequent_words):
+            return np.zeros(len(words), np.int64)
+        if self.slots is None:  # each task builds its own; of two words in one slot the more frequent stays
+            self.slots = np.zeros(SLOTS, np.int32)
+            self.slots[(self.frequent_words & np.uint64(SLOTS - 1))[::-1]] = np.arange(len(self.frequent_words))[::-1]
+        at = self.slots[words & np.uint64(SLOTS - 1)]
+        return np.where(self.frequent_words[at] == words, self.frequent_times[at], 0)
 
 
 def summarise(counts: DataFrame) -> WordTable:
@@ -96,9 +102,6 @@ def summarise(counts: DataFrame) -> WordTable:
     top = counts.select("word", "ending", "times").orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).toArrow()
     hashes, ending, times = (top.column(c).to_numpy() for c in ("word", "ending", "times"))
     hashes = hashes.astype(np.int64).view(np.uint64)
-    keys, table = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64)
-    slot = (hashes & np.uint64(SLOTS - 1))[::-1]  # of two words in one slot the more frequent stays
-    keys[slot], table[slot] = hashes[::-1], times[::-1]
 
     word_rows = np.flatnonzero(hashes != END_WORD)[:SINGLE_WORDS]
     ending_tokens, ending_words = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
@@ -114,7 +117,7 @@ def summarise(counts: DataFrame) -> WordTable:
     class_tokens[END], class_words[END] = times[hashes == END_WORD].sum(), 1
     order = np.argsort(hashes[word_rows])
     return WordTable(
-        tokens or 0, words, once / (once + 2 * twice) if once and twice else 0.5, keys, table, hashes[word_rows][order], (order + 1).astype(np.int16), class_of_ending, class_tokens, class_words
+        tokens or 0, words, once / (once + 2 * twice) if once and twice else 0.5, hashes, times, hashes[word_rows][order], (order + 1).astype(np.int16), class_of_ending, class_tokens, class_words
     )
 
 
