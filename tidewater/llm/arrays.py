@@ -121,6 +121,18 @@ def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` bytes from every position on: cheaper than ``range_hashes``, and not equal to them."""
+    n = len(prefix) - width
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    found = prefix[width:] - prefix[:n]
+    found *= _power_table(n)[1][:n]
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0x94D049BB133111EB)
+    return found
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` values in the array (empty if it has fewer)."""
     n = len(words) - size + 1
@@ -162,12 +174,17 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     rows = -(-len(hashes) // width)
     keys = np.full(rows * width, ~np.uint64(0))
-    keys[: len(hashes)] = hashes >> _POSITION_BITS << _POSITION_BITS | _POSITION_MASK - np.arange(len(hashes), dtype=np.uint64)
-    keys = keys.reshape(rows, width)
-    forward = np.minimum.accumulate(keys, axis=1).ravel()
-    backward = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].ravel()
-    smallest = np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
-    return (_POSITION_MASK - (smallest & _POSITION_MASK)).astype(np.int64)
+    np.bitwise_and(hashes, ~_POSITION_MASK, out=keys[: len(hashes)])
+    keys[: len(hashes)] |= np.arange(int(_POSITION_MASK), int(_POSITION_MASK) - len(hashes), -1).view(np.uint64)
+    lanes = np.ascontiguousarray(keys.reshape(rows, width).T)  # a step along all blocks at once
+    forward = lanes.copy()
+    for k in range(1, width):
+        np.minimum(forward[k - 1], forward[k], out=forward[k])
+    for k in range(width - 2, -1, -1):
+        np.minimum(lanes[k + 1], lanes[k], out=lanes[k])
+    smallest = np.minimum(lanes.T.ravel()[:n], forward.T.ravel()[width - 1 : width - 1 + n])
+    smallest &= _POSITION_MASK
+    return (_POSITION_MASK - smallest).view(np.int64)
 
 
 def list_column(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:

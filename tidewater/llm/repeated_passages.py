@@ -20,27 +20,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import prefix_hashes, range_hashes, ranges_to_mask, text_blocks, window_minima
-from tidewater.llm.filters import KeySet
+from tidewater.llm.arrays import prefix_hashes, range_hashes, ranges_to_mask, rolling_hashes, text_blocks, window_minima
+from tidewater.llm.filters import KeySet, sent_to_all
 from tidewater.llm.tables import read_corpus
 from tidewater.session import job_folder
 
 LENGTH = 100
 ANCHOR_BYTES = 16
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 GROUP_STRETCHES = 200_000  # stretches around one anchor, beyond which they are shared out
+CROWDED_ANCHORS = 1_000_000  # rows of such anchors that may be sent to every task
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with the same anchor: their first start, their number, the anchor's hash."""
-    at = np.arange(max(len(data) - ANCHOR_BYTES + 1, 0))
-    grams = range_hashes(prefix, at, at + ANCHOR_BYTES)
+    grams = rolling_hashes(prefix, ANCHOR_BYTES)
     minima = window_minima(grams, length - ANCHOR_BYTES + 1)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(minima)]
-    starts = np.flatnonzero(np.arange(len(minima)) + length <= offsets[row + 1])
+    inside = np.ones(len(minima), bool)  # the string ends in its own text
+    for end in offsets[1:-1].tolist():
+        inside[max(end - length + 1, 0) : end] = False
+    starts = np.flatnonzero(inside)
     if not len(starts):
         return starts, starts, np.zeros(0, np.uint64)
     anchor = minima[starts]
@@ -153,28 +156,34 @@ def _stretches(docs: DataFrame, originals: KeySet, repeated: KeySet, length: int
 
 def _repeats_among(batch: pa.Table, length: int) -> pa.RecordBatch:
     """Byte ranges (doc, start, end) of the strings in these stretches that an earlier one holds too."""
-    batch = batch.sort_by([("doc", "ascending"), ("start", "ascending")]).combine_chunks()
+    known = batch.filter(pc.is_null(batch.column("stretch")))
+    doc, start, count = (known.column(c).to_numpy() for c in ("doc", "start", "count"))
+    ranges = [(doc, start, start + count + length - 1)]
+    batch = batch.filter(pc.is_valid(batch.column("stretch"))).sort_by([("doc", "ascending"), ("start", "ascending")]).combine_chunks()
+    if not len(batch):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in ranges[0]], ["doc", "start", "end"])
     anchor, doc, start, count, share, shares = (batch.column(c).to_numpy() for c in ("anchor", "doc", "start", "count", "share", "shares"))
     _, _, data, offsets = next(text_blocks(batch.column("stretch"), 1 << 40))
     prefix = prefix_hashes(data)
     _, first, same = np.unique(range_hashes(prefix, offsets[:-1], offsets[1:]) + share.astype(np.uint64), return_index=True, return_inverse=True)
     copy = first[same] != np.arange(len(doc))
-    ranges = [(doc[copy], start[copy], start[copy] + count[copy] + length - 1)]
+    ranges.append((doc[copy], start[copy], start[copy] + count[copy] + length - 1))
 
     _, which, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
     compared = np.sort(first[times[which] > 1])  # stretches with the same anchor, but not the same text
     if len(compared):
-        sizes = np.diff(offsets)[compared]
-        text = data[ranges_to_mask(offsets[compared], offsets[compared + 1], len(data))]
-        begin = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         row = np.repeat(np.arange(len(compared)), count[compared])
         inner = np.arange(len(row)) - np.repeat(np.cumsum(count[compared]) - count[compared], count[compared])
-        starts = begin[row] + inner
+        at = offsets[compared][row] + inner
+        digest = rolling_hashes(prefix, length)[at]
+        slot = (digest >> np.uint64(42)).astype(np.int64)
+        own = np.bincount(slot, minlength=1 << 22)[slot] > 1  # a string with a digest of its own equals no other
         if shares.max() > 1:
-            at = offsets[compared][row] + inner
-            own = range_hashes(prefix, at, at + length) % shares[compared][row].astype(np.uint64) == share[compared][row].astype(np.uint64)
-            row, inner, starts = row[own], inner[own], starts[own]
-        found = repeated_starts(text, starts, length)
+            own &= digest % shares[compared][row].astype(np.uint64) == share[compared][row].astype(np.uint64)
+        row, inner, at = row[own], inner[own], at[own]
+        needed = ranges_to_mask(at, at + length, len(data))
+        place = np.cumsum(needed) - 1
+        found = repeated_starts(data[needed], place[at], length)
         row, at = compared[row[found]], start[compared][row[found]] + inner[found]
         if len(row):
             edge = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1))))
@@ -202,11 +211,10 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     _anchors(docs, originals, length).write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
-    _stretches(docs, originals, KeySet(anchors, "anchor"), length).write.parquet(f"{folder}/stretches")
-    stretches = spark.read.parquet(f"{folder}/stretches")
-
+    stretches = _stretches(docs, originals, KeySet(anchors, "anchor"), length)
     crowded = anchors.where(F.col("times") > GROUP_STRETCHES).select("anchor", F.ceil(F.col("times") / F.lit(GROUP_STRETCHES)).alias("parts"))
-    shared = stretches.where("stretch is not null").join(crowded, "anchor", "left").withColumn("shares", F.coalesce("parts", F.lit(1)).cast("long")).drop("parts")
+    parts = F.when(F.col("stretch").isNotNull(), F.col("parts"))
+    shared = stretches.join(sent_to_all(crowded, CROWDED_ANCHORS), "anchor", "left").withColumn("shares", F.coalesce(parts, F.lit(1)).cast("long")).drop("parts")
     dealt = shared.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).repartition("anchor", "share").sortWithinPartitions("anchor", "share")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +237,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield _repeats_among(pa.Table.from_batches(held), length)
 
     found = dealt.select("anchor", "doc", "start", "count", "stretch", "shares", "share").mapInArrow(compare, "doc long, start long, end long")
-    known = stretches.where("stretch is null").select("doc", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
-    ranges = found.unionByName(known).unionByName(copies).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    ranges = found.unionByName(copies).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
     return ranges.select(F.col("doc").alias(id_col), _joined("ranges").alias("joined")).select(id_col, "joined.starts", "joined.ends")
 
 

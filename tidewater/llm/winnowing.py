@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import list_column, prefix_hashes, range_hashes, text_blocks, window_minima
+from tidewater.llm.arrays import list_column, prefix_hashes, range_hashes, rolling_hashes, text_blocks, window_minima
 
 GRAM = 16
 WINDOW = 40
@@ -48,8 +48,7 @@ def fingerprints(texts: pa.Array, gram: int = GRAM, window: int = WINDOW) -> pa.
     hashes, positions, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for _, _, data, offsets in text_blocks(texts):
         prefix = prefix_hashes(data)
-        at = np.arange(max(len(data) - gram + 1, 0))
-        grams = range_hashes(prefix, at, at + gram)
+        grams = rolling_hashes(prefix, gram)
         chosen, count = chosen_positions(grams, offsets, gram, window)
         value = grams[chosen] if len(grams) else np.zeros(0, np.uint64)
         tiny = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < gram))
