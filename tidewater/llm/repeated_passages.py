@@ -31,7 +31,7 @@ from tidewater.session import job_folder
 
 LENGTH = 100
 ANCHOR_BYTES = 16
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 GROUP_STRETCHES = 200_000  # stretches around one anchor, beyond which they are shared out
 CROWDED_ANCHORS = 1_000_000  # rows of such anchors that may be sent to every task
 
@@ -176,8 +176,8 @@ def _repeats_among(batch: pa.Table, length: int) -> pa.RecordBatch:
         inner = np.arange(len(row)) - np.repeat(np.cumsum(count[compared]) - count[compared], count[compared])
         at = offsets[compared][row] + inner
         digest = rolling_hashes(prefix, length)[at]
-        slot = (digest >> np.uint64(42)).astype(np.int64)
-        own = np.bincount(slot, minlength=1 << 22)[slot] > 1  # a string with a digest of its own equals no other
+        slot = (digest >> np.uint64(44)).astype(np.int64)
+        own = np.bincount(slot, minlength=1 << 20)[slot] > 1  # a string with a digest of its own equals no other
         if shares.max() > 1:
             own &= digest % shares[compared][row].astype(np.uint64) == share[compared][row].astype(np.uint64)
         row, inner, at = row[own], inner[own], at[own]
