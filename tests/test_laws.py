@@ -49,7 +49,7 @@ def test_last_running_state_is_the_total(spark, folder):
 
 
 def test_upsert_snapshot_counts_are_the_totals(spark, folder):
-    snapshot = jobs.word_state_upsert(spark, folder, drops=3)
+    snapshot = jobs.word_state_upsert(spark, folder)
     assert _rows(snapshot.select("word", "cnt")) == _rows(lines.running_word_count(spark, folder))
 
 

@@ -6,14 +6,17 @@ tables; each file is written in two parts, the second after a first read.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.plans.receiver import receiver_lines
-from tidewater.sources.receiver import CLOSED_SUFFIX, line_receiver_stream, lines_of
+from tidewater.sources import receiver
+from tidewater.sources.receiver import CLOSED_SUFFIX, line_receiver_stream
 from tidewater.sources.tables import read_chunks
 from tidewater.streaming.live import trigger_word_counts
 
@@ -32,10 +35,29 @@ def _run(spark, query):
     q.stop()
 
 
-def test_lines_of_keeps_partial_tail_for_later():
-    assert list(lines_of(b"a\r\nb\rc\nd", 10, False)) == [(10, "a"), (13, "b"), (15, "c")]
-    assert list(lines_of(b"a\r\nb\rc\nd", 10, True))[-1] == (17, "d")
-    assert list(lines_of(b"\xff\xfex\n", 0, False)) == [(0, "\ufffd\ufffdx")]
+@pytest.mark.parametrize("step", [1, 2, 3, 100])
+def test_lines_of_reads_in_steps(monkeypatch, step):
+    monkeypatch.setattr(receiver, "READ_STEP", step)
+    read = lambda data: list(receiver.lines_of(io.BytesIO(data).read, 10, 10 + len(data)))
+    assert read(b"a\r\nb\rc\n\r\r\nd") == [(10, "a"), (13, "b"), (15, "c"), (17, ""), (18, ""), (20, "d")]
+    assert read(b"\xff\xfex\n") == [(10, "\ufffd\ufffdx")]
+
+
+def test_every_cut_of_the_bytes_gives_the_same_lines(tmp_path):
+    data = b"x\nab\r\ncd\n\r\rlong line\r\r\nend"
+    path = str(tmp_path / "conn-1")
+    want = [(0, "x"), (2, "ab"), (6, "cd"), (9, ""), (10, ""), (11, "long line"), (21, ""), (23, "end")]
+    for first in range(len(data) + 1):
+        for second in range(first, len(data) + 1):
+            reader, at, got = receiver.LineReceiverReader(str(tmp_path)), {}, []
+            for size, closed in ((first, False), (second, False), (len(data), True)):
+                with open(path, "wb") as f:
+                    f.write(data[:size])
+                end = {"conn-1": receiver._last_line_end(path, size, closed)}
+                for part in reader.partitions(at, end):
+                    got += [(offset, text) for _, offset, text in reader.read(part)]
+                at = end
+            assert got == want, (first, second)
 
 
 def test_source_lines_equal_stored_reassembly(spark, small):

@@ -43,8 +43,11 @@ def test_live_incremental_window_equals_table(spark, small, sign, evict):
     run = job_folder(spark, "test-live-incremental")
     lines = _first_minutes(spark, small)
     live = IncrementalWindow(f"{run}/window", leaving_sign=sign, evict=evict)
-    for arrived in drop_filters("arrived_at", time_cuts(lines, "arrived_at", 3, 3)):
-        land_drop(lines.where(arrived), f"{run}/landing")
+    first, second, third = drop_filters("arrived_at", time_cuts(lines, "arrived_at", 3, 3))
+    late = F.pmod("line_id", F.lit(7)) == 3
+    # The last portion brings lines of the first one that its slides were written without.
+    for portion in (first & ~late, second, third | (first & late)):
+        land_drop(lines.where(portion), f"{run}/landing")
         run_available(live.writer(read_stream(spark, f"{run}/landing", "line_feed")), f"{run}/ckpt")
     horizon = lines.agg(F.max(batch_id("arrived_at", 3))).first()[0] // DEFAULT_WINDOW.slide_batches
     live.close_through(spark, horizon)
@@ -62,16 +65,8 @@ def test_live_labels_and_word_counts_equal_table(spark, small):
     records = read_records(spark, small)
     for made in drop_filters("timestamp", time_cuts(records, "timestamp", 2, 3)):
         land_drop(records.where(made), f"{run}/landing")
-        writer = labels_and_word_counts(read_stream(spark, f"{run}/landing", "topic_records"), f"{run}/out", DEFAULT_TOPICS)
+        writer = labels_and_word_counts(read_stream(spark, f"{run}/landing", "topic_records"), run, DEFAULT_TOPICS)
         run_available(writer, f"{run}/ckpt")
-    got = sorted(map(tuple, read_labels_and_word_counts(spark, f"{run}/out").collect()))
+    got = sorted(map(tuple, read_labels_and_word_counts(spark, run).collect()))
     want = sorted(map(tuple, kafka_labels_and_word_count(spark, small).select("batch_id", "branch", "item", "cnt").collect()))
     assert got == want
-
-
-def test_event_time_watermark_carries_across_triggers(spark, small):
-    from tidewater.plans.quality import event_time_window_word_count as stored
-    from tidewater.streaming.runs import event_time_window_word_count as streamed
-
-    got = sorted(map(tuple, streamed(spark, small, drops=3).collect()))
-    assert got == sorted(map(tuple, stored(spark, small).collect()))

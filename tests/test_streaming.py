@@ -23,7 +23,8 @@ from tidewater.sources.streams import land_drop, read_stream, touch
 from tidewater.sources.tables import read_lines
 from tidewater.streaming import jobs
 from tidewater.streaming.control import run_available
-from tidewater.streaming.sinks import FileTarget, JdbcTarget, SnapshotTable
+from tidewater.streaming.once import SeenKeys
+from tidewater.streaming.sinks import FileTarget, JdbcTarget
 
 
 def _rows(df):
@@ -45,7 +46,6 @@ def test_running_word_count_stream_equals_table(spark, small):
 
 def test_copies_after_a_restart_land_once(spark, small):
     run = job_folder(spark, "test-land-restart")
-    landing, checkpoint = f"{run}/landing", f"{run}/checkpoint"
     all_lines = read_lines(spark, small)
     bounds = all_lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     cut = bounds[0] + (bounds[1] - bounds[0]) / 2
@@ -53,8 +53,8 @@ def test_copies_after_a_restart_land_once(spark, small):
     # Made up for the test: after the restart every line of the first drop arrives again, as a replay would.
     second = all_lines.where(F.col("arrived_at") >= F.lit(cut)).unionByName(first)
     for drop in (first, second):
-        land_drop(drop, landing)
-        run_available(jobs.land_lines(read_stream(spark, landing, "line_feed"), f"{run}/landed", f"{run}/quarantine"), checkpoint)
+        land_drop(drop, f"{run}/landing")
+        run_available(jobs.land_lines(read_stream(spark, f"{run}/landing", "line_feed"), run), f"{run}/checkpoint")
     landed = spark.read.parquet(f"{run}/landed")
     assert landed.count() == landed.select("line_id").distinct().count()
     want = all_lines.where(F.col("line").isNotNull()).select("line_id").distinct().count()
@@ -64,29 +64,25 @@ def test_copies_after_a_restart_land_once(spark, small):
     assert quarantined.count() == all_lines.where(F.col("line").isNull()).select("line_id").distinct().count()
 
 
-def test_retried_merge_changes_nothing(spark, small):
-    snapshot = SnapshotTable(job_folder(spark, "test-merge") + "/snapshot")
-    tokens = jobs.split_words(
-        read_lines(spark, small).withColumn("batch_id", F.lit(7).cast("bigint")), keep=["batch_id"], pos=None
-    )
-    state = jobs.batch_word_state(tokens)
-    snapshot.merge(state, 0, jobs.merge_word_state)
-    snapshot.merge(state, 1, jobs.merge_word_state)
-    after_two = _rows(snapshot.read(spark))
-    snapshot.merge(state, 1, jobs.merge_word_state)
-    assert _rows(snapshot.read(spark)) == after_two
-    # Both merges hold batch 7, which is the last batch before and the first after: counted once.
-    assert all(r[4] == 1 for r in after_two)
+def test_retried_trigger_takes_the_same_rows(spark, small):
+    seen = SeenKeys(job_folder(spark, "test-seen") + "/seen", ("line_id",), "arrived_at")
+    lines_ = read_lines(spark, small)
+    everything = lines_.select("line_id").distinct().count()
+    assert seen.take_new(lines_, 0).count() == everything
+    assert seen.take_new(lines_, 0).count() == everything
+    assert seen.take_new(lines_, 1).count() == 0
 
 
-def test_retried_sensor_batch_adds_nothing(spark, small):
+def test_retried_sensor_batch_adds_nothing_and_writers_keep_apart(spark, small):
     target = FileTarget(job_folder(spark, "test-sensor") + "/sensor")
     rows = jobs.sensor_rows(read_lines(spark, small))
-    target.append_once(rows, 3)
+    target.append_once(rows, "one", 3)
     once = target.read(spark, ["id", "ts", "reading"]).count()
-    target.append_once(rows, 3)
+    target.append_once(rows, "one", 3)
     assert target.read(spark, ["id", "ts", "reading"]).count() == once == rows.count()
-    assert target.read(spark, ["id"]).where(F.col("id").contains("'")).count() == rows.where(F.col("id").contains("'")).count()
+    target.append_once(rows.limit(5), "other", 3)
+    assert target.read(spark, ["id"]).count() == once + 5
+    assert target.read(spark, ["id"]).where(F.col("id").contains("'")).count() >= rows.where(F.col("id").contains("'")).count()
 
 
 def test_stop_marker_ends_the_stream_after_draining(spark, small):
@@ -132,38 +128,6 @@ def test_forecast_uses_only_recent_slides(spark, small):
     assert got.select("slide_id").distinct().count() <= 1
 
 
-def _landed_in_drops(spark, folder, name, drops):
-    from tidewater.sources.streams import drop_filters, time_cuts
-
-    run = job_folder(spark, f"test-{name}")
-    table = read_lines(spark, folder)
-    return run, table, drop_filters("arrived_at", time_cuts(table, "arrived_at", drops, 3))
-
-
-def test_live_batch_word_count_equals_table(spark, small):
-    from tidewater.streaming import live
-
-    run, table, drops = _landed_in_drops(spark, small, "live-batch", 3)
-    for arrived in drops:
-        land_drop(table.where(arrived), f"{run}/landing")
-        run_available(live.batch_word_counts(read_stream(spark, f"{run}/landing", "line_feed"), f"{run}/out"), f"{run}/ckpt")
-    got = live.read_batch_word_counts(spark, f"{run}/out")
-    assert_same(got, duck_for(small), load("socket_word_count"))
-
-
-def test_live_window_word_count_equals_table(spark, small):
-    from tidewater.streaming import live
-
-    run, table, _ = _landed_in_drops(spark, small, "live-window", 1)
-    land_drop(table, f"{run}/landing")
-    counts = live.window_word_counts(read_stream(spark, f"{run}/landing", "line_feed"))
-    query = counts.writeStream.outputMode("complete").format("memory").queryName("live_window_counts")
-    run_available(query, f"{run}/ckpt")
-    horizon = lines.batched_lines(spark, small).agg(F.max("batch_id")).first()[0] // 2
-    got = spark.table("live_window_counts").where(F.col("slide_id") <= horizon)
-    assert _rows(got) == _rows(lines.window_word_count(spark, small))
-
-
 def test_queue_one_dataset_per_trigger(spark, small):
     from tidewater.plans.queue import queue_one_at_a_time_sum
     from tidewater.sources.tables import read_queue

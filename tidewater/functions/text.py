@@ -39,11 +39,6 @@ def split_tokens(line: str | Column) -> Column:
     )
 
 
-def token_count(line: str | Column) -> Column:
-    """Number of tokens ``split_tokens`` gives; 0 for a NULL line."""
-    return F.coalesce(F.size(split_tokens(line)), F.lit(0))
-
-
 def decode_utf8(data: str | Column) -> Column:
     """Binary to text, each maximal invalid UTF-8 subsequence becoming U+FFFD.
 

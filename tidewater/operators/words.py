@@ -44,11 +44,6 @@ def count_words(tokens: DataFrame, keys: Sequence[str], word: str = "word", cnt:
     return tokens.groupBy(*keys, word).agg(F.count(F.lit(1)).alias(cnt))
 
 
-def sum_weights(pairs: DataFrame, keys: Sequence[str], weight: str = "cnt") -> DataFrame:
-    """Sum a weight column per key: the keyed reduce of a pair stream."""
-    return pairs.groupBy(*keys).agg(F.sum(weight).cast("bigint").alias(weight))
-
-
 def word_count(lines: DataFrame, keys: Sequence[str] = ("batch_id",), line: str = "line") -> DataFrame:
     """Tokenize lines and count each distinct token per key: ``keys``, word, cnt."""
     tokens = split_words(lines, line=line, keep=list(keys), pos=None)

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow
+from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id
 from tidewater.operators import windows
 from tidewater.operators.words import word_count
-from tidewater.plans.lines import TEXT_COLUMNS, batched_lines
+from tidewater.plans.lines import LINE_BATCH_SECONDS
+from tidewater.sources.tables import distinct_lines, read_lines
 
 # Slides of history each forecast looks at.
 HISTORY_SLIDES = 20
@@ -84,8 +85,10 @@ def word_count_forecast(
     window: SlidingWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Each frequent word's forecast count in the window after the last complete one."""
-    lines = batched_lines(spark, folder, columns=TEXT_COLUMNS)
-    per_batch = word_count(lines, keys=("batch_id",))
-    last = windows.horizon(lines, window)
+    arrived = read_lines(spark, folder).select("line_id", "arrived_at", "line").withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+    last = windows.horizon(arrived, window)
+    # Older lines are in no window of the history, so they are dropped before copies are looked for.
+    recent = arrived.where(window.last_slide("batch_id") > last - F.lit(history))
+    per_batch = word_count(distinct_lines(recent), keys=("batch_id",))
     counts = windows.window_sum(per_batch, ["word"], window=window, last=last)
     return forecast_next_window(counts, last, history, min_total)

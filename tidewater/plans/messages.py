@@ -17,6 +17,7 @@ from tidewater.functions.text import decode_utf8, is_valid_utf8, key_label, spli
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
 from tidewater.operators import ordered, windows
 from tidewater.operators.words import count_words, split_words
+from tidewater.session import job_folder
 from tidewater.sources.tables import RECORD_KEY, distinct_records, read_records
 
 # Micro-batch interval of the message jobs, in seconds.
@@ -198,10 +199,18 @@ def metrics_quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
+# Epoch milliseconds of the first and last instant that a timestamp can hold.
+FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def kafka_metrics_window_avg(
     spark: SparkSession, folder: str, window_seconds: int = 12, slide_seconds: int = 6
 ) -> DataFrame:
-    """Per device and event-time window: count, mean, min and max reading."""
+    """Per device and event-time window: count, mean, min and max reading.
+
+    Event times beyond the years 1 to 9999 have no timestamp: their windows
+    have a NULL start, one row for each window.
+    """
     parsed = kafka_metrics_parse(spark, folder).where("parsed")
     slide_ms = slide_seconds * 1000
     per_window = window_seconds // slide_seconds
@@ -213,7 +222,8 @@ def kafka_metrics_window_avg(
         F.min("reading").alias("min_reading"),
         F.max("reading").alias("max_reading"),
     ).select(
-        "device", F.timestamp_millis(F.col("w") * F.lit(slide_ms)).alias("window_start"),
+        "device",
+        F.when(F.col("w").between(FIRST_TIMESTAMP_MS // slide_ms + 1, LAST_TIMESTAMP_MS // slide_ms), F.timestamp_millis(F.col("w") * F.lit(slide_ms))).alias("window_start"),
         "n", "avg_reading", "min_reading", "max_reading",
     )
 
@@ -302,7 +312,9 @@ def metrics_reading_anomalies(spark: SparkSession, folder: str, threshold: float
     ``threshold`` in absolute value are flagged. Devices whose MAD is 0 score
     0 for readings at the median and are flagged otherwise.
     """
-    parsed = kafka_metrics_parse(spark, folder).where("parsed")
+    path = job_folder(spark, "metrics_reading_anomalies")
+    kafka_metrics_parse(spark, folder).where("parsed").write.parquet(path)  # parsed once, read for each step of the model
+    parsed = spark.read.parquet(path)
     medians = parsed.groupBy("device").agg(F.percentile_approx("reading", 0.5, 10_000).alias("median"))
     with_median = parsed.join(medians, "device")
     mads = with_median.groupBy("device").agg(

@@ -87,7 +87,6 @@ def assemble_lines(pieces: DataFrame) -> DataFrame:
     Returns conn_id, line_index, raw (bytes as ISO-8859-1 text), line,
     endpoint, received_at and terminated.
     """
-    last_chunk = pieces.groupBy("conn_id").agg(F.max_by("received_at", "chunk_seq").alias("_last_at"))
     per_line = pieces.groupBy("conn_id", "line_index").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("chunk_seq", "piece"))), lambda p: p["piece"]), ""
@@ -95,9 +94,10 @@ def assemble_lines(pieces: DataFrame) -> DataFrame:
         F.first("endpoint").alias("endpoint"),
         F.max(F.col("ends_line").cast("int")).cast("boolean").alias("terminated"),
         F.max(F.when(F.col("ends_line"), F.col("received_at"))).alias("_end_at"),
+        F.max("received_at").alias("_last_at"),  # a line without end reaches into the connection's last chunk
     )
     kept = per_line.where(F.col("terminated") | (F.length("raw") > 0))
-    return kept.join(last_chunk, "conn_id").select(
+    return kept.select(
         "conn_id",
         "line_index",
         "raw",

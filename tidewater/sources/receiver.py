@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 CLOSED_SUFFIX = ".closed"
 # Bytes read per step when looking backwards for the last terminator.
 TAIL_STEP = 1 << 16
+# Bytes of a connection read into memory at a time.
+READ_STEP = 1 << 20
 # A line terminator in raw bytes.
 TERMINATOR = re.compile(rb"\r\n|\r|\n")
 
@@ -50,23 +52,32 @@ def _last_line_end(path: str, size: int, closed: bool) -> int:
                 if b == 0x0A:
                     return pos + 1
                 if b == 0x0D:
-                    # A \r as the very last byte may still be followed by \n: wait for the next byte.
-                    return pos + 1 if pos + 1 < size else pos
+                    # A \r as the very last byte may still be followed by \n: its line waits for the next byte.
+                    if pos + 1 < size:
+                        return pos + 1
             end = start
     return 0
 
 
-def lines_of(data: bytes, base: int, final: bool) -> Iterator[tuple[int, str]]:
-    """(offset, text) of each line in ``data``, which starts at byte ``base``.
+def lines_of(read: Callable[[int], bytes], start: int, end: int) -> Iterator[tuple[int, str]]:
+    """(offset, text) of each line in the bytes from ``start`` to ``end``, the last one with or without terminator.
 
-    Without ``final``, bytes after the last terminator are not a line yet.
+    ``read(n)`` gives the next ``n`` bytes. They are read in steps, so memory
+    is bounded by the step and the longest line.
     """
-    pos = 0
-    for m in TERMINATOR.finditer(data):
-        yield base + pos, data[pos:m.start()].decode("utf-8", "replace")
-        pos = m.end()
-    if final and pos < len(data):
-        yield base + pos, data[pos:].decode("utf-8", "replace")
+    held = b""
+    while start + len(held) < end:
+        data = held + read(min(READ_STEP, end - start - len(held)))
+        complete = start + len(data) >= end
+        pos = 0
+        for m in TERMINATOR.finditer(data):
+            if m.end() == len(data) and data.endswith(b"\r") and not complete:
+                break  # the \n of this terminator may be in the next step
+            yield start + pos, data[pos:m.start()].decode("utf-8", "replace")
+            pos = m.end()
+        start, held = start + pos, data[pos:]
+    if held:
+        yield start, held.decode("utf-8", "replace")
 
 
 @dataclass
@@ -77,7 +88,6 @@ class FileRange(InputPartition):
     path: str
     start: int
     end: int
-    final: bool
 
 
 class LineReceiverReader(DataSourceStreamReader):
@@ -103,15 +113,14 @@ class LineReceiverReader(DataSourceStreamReader):
             begin = int(start.get(name, 0))
             if stop > begin:
                 path = os.path.join(self.folder, name)
-                parts.append(FileRange(name, path, begin, int(stop), os.path.exists(path + CLOSED_SUFFIX)))
+                parts.append(FileRange(name, path, begin, int(stop)))
         return parts
 
     def read(self, partition: FileRange) -> Iterator[tuple]:
         with open(partition.path, "rb") as f:
             f.seek(partition.start)
-            data = f.read(partition.end - partition.start)
-        for offset, text in lines_of(data, partition.start, partition.final):
-            yield (partition.name, offset, text)
+            for offset, text in lines_of(f.read, partition.start, partition.end):
+                yield (partition.name, offset, text)
 
     def commit(self, end: dict) -> None:
         pass

@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from tidewater.sources.tables import SCHEMAS, table_path
 
 
+# Files that a trigger takes at most, so that a backlog is worked off in bounded steps.
+FILES_PER_TRIGGER = 200
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,7 +62,7 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Stream the Parquet files of input ``name`` under ``folder``.
@@ -67,9 +71,7 @@ def read_stream(
     file next to other tables; a folder that holds no such entry is read as
     a landing folder whose every Parquet file belongs to the input.
     """
-    reader = spark.readStream.schema(schema or SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema or SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     stored = table_path(folder, name)
     if is_directory(spark, stored):
         return reader.parquet(stored)

@@ -7,35 +7,33 @@ double. The functions of ``(spark, folder)`` run the job over the stored
 tables in ``folder`` until every row has been processed and return what the
 job wrote, read back as a DataFrame.
 
-Copies of a line or record are identical rows, event time included, so
-duplicates are dropped by key plus event time under a watermark: Spark keeps
-a key only until the watermark passes it, and the dropped-copy state stays
-bounded however long the stream runs.
+Rows may come in any order and any number of portions. Every line or record
+counts once (``tidewater.streaming.once``), and each trigger stores only what
+its own rows add; totals are summed when they are read. A trigger's cost
+therefore does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.text import decode_utf8, is_valid_utf8
-from tidewater.functions.time import batch_id
-from tidewater.operators.words import split_words
+from tidewater.functions.time import batch_id, floor_div
+from tidewater.operators.words import pair_with_one, split_words
 from tidewater.plans.messages import DEFAULT_TOPICS, landed_records
 from tidewater.plans.sensor import EXPORTER_READING, EXPORTER_TS
 from tidewater.session import job_folder
-from tidewater.sources.streams import drop_filters, land_drop, path_exists, read_stream, time_cuts
-from tidewater.sources.tables import LINE_FEED_SCHEMA, RECORD_KEY, SENSOR_SCHEMA, read_lines, read_sensor
+from tidewater.sources.streams import drop_filters, land_drop, read_stream, time_cuts
+from tidewater.sources.tables import read_lines, read_sensor
 from tidewater.streaming.control import run_available, run_until_marker
-from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, fan_out, overwrite_epoch, preview
+from tidewater.streaming.once import each_line_once, each_record_once
+from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, overwrite_epoch, preview, read_parts, summed_parts
 
-# How long a copy of a line or record may trail the newest event time seen and still be recognised.
-DEDUP_DELAY = "1 hour"
 # Micro-batch interval of the line jobs, in seconds.
 LINE_BATCH_SECONDS = 3
 # Reason recorded for a quarantined line without text.
@@ -43,50 +41,15 @@ NULL_LINE = "null_line"
 # Reason recorded for a quarantined record whose key or value is not valid UTF-8.
 INVALID_UTF8 = "invalid_utf8"
 
-LANDED_LINE_COLUMNS = ["line_id", "source", "conn_id", "seq", "sent_at", "arrived_at", "line", "batch_id"]
-LANDED_RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestampType", "key_text", "value_text", "valid"]
-
-LANDED_LINE_SCHEMA = T.StructType(
-    [*LINE_FEED_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
-     T.StructField("arrival_hour", T.StringType()), T.StructField(EPOCH, T.LongType())]
-)
-LANDED_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("timestampType", T.IntegerType()),
-        T.StructField("key_text", T.StringType()),
-        T.StructField("value_text", T.StringType()),
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField(EPOCH, T.LongType()),
-    ]
-)
-
-
-def _read_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    """A table written by a job, or an empty one with its schema when nothing was written."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.schema(schema).parquet(path).select(*columns)
+LANDED_LINES = "line_id bigint, source string, conn_id bigint, seq int, sent_at timestamp, arrived_at timestamp, line string, batch_id bigint"
+LANDED_RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key_text string, value_text string, valid boolean"
 
 
 def _snapshot_or_empty(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
-    got = table.read(spark)
+    got = table.read(spark, schema=schema)
     return spark.createDataFrame([], schema) if got is None else got
 
 
-def distinct_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each line_id once, on a stream or a table; copies share their arrival time."""
-    return lines.withWatermark("arrived_at", delay).dropDuplicates(["line_id", "arrived_at"])
-
-
-def distinct_records(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each (topic, partition, offset) once; a re-read record is an identical row."""
-    return records.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
-
-
 # ---------------------------------------------------------------- landing
 
 
@@ -95,73 +58,60 @@ def utf8_valid_record() -> F.Column:
     return F.coalesce(is_valid_utf8("key"), F.lit(True)) & F.coalesce(is_valid_utf8("value"), F.lit(True))
 
 
-def land_lines(stream: DataFrame, landed: str, quarantine: str) -> DataStreamWriter:
-    """Land distinct lines partitioned by arrival hour; NULL lines go to quarantine with a reason."""
-    lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+def land_lines(stream: DataFrame, run: str) -> DataStreamWriter:
+    """Land every line once below ``run/landed`` by arrival hour; NULL lines go to ``run/quarantine`` with a reason."""
 
-    def write(df: DataFrame, epoch_id: int) -> None:
-        fan_out(df, [
-            lambda d: overwrite_epoch(
-                d.where(F.col("line").isNotNull()).withColumn("arrival_hour", F.date_format("arrived_at", "yyyy-MM-dd-HH")),
-                landed, epoch_id, ["arrival_hour"],
-            ),
-            lambda d: overwrite_epoch(
-                d.where(F.col("line").isNull()).withColumn("reason", F.lit(NULL_LINE)), quarantine, epoch_id
-            ),
-        ])
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        lines = lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+        full = lines.where(F.col("line").isNotNull()).withColumn("arrival_hour", F.date_format("arrived_at", "yyyy-MM-dd-HH"))
+        overwrite_epoch(full, f"{run}/landed", epoch_id, ["arrival_hour"])
+        overwrite_epoch(lines.where(F.col("line").isNull()).withColumn("reason", F.lit(NULL_LINE)), f"{run}/quarantine", epoch_id)
 
-    return lines.writeStream.foreachBatch(write)
+    return each_line_once(stream, run, write)
 
 
 def land_line_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the line stream once per line_id; returns the landed table."""
     run = job_folder(spark, "land_line_feed")
-    run_available(land_lines(read_stream(spark, folder, "line_feed"), f"{run}/landed", f"{run}/quarantine"), f"{run}/checkpoint")
-    return _read_table(spark, f"{run}/landed", LANDED_LINE_SCHEMA, LANDED_LINE_COLUMNS)
+    run_available(land_lines(read_stream(spark, folder, "line_feed"), run), f"{run}/checkpoint")
+    return read_parts(spark, f"{run}/landed", LANDED_LINES)
 
 
-def land_records(stream: DataFrame, landed: str, quarantine: str) -> DataStreamWriter:
-    """Land distinct records with decoded text, partitioned by topic; invalid UTF-8 also goes to quarantine raw."""
-    recs = distinct_records(stream)
+def land_records(stream: DataFrame, run: str) -> DataStreamWriter:
+    """Land every record once below ``run/landed`` by topic, decoded; invalid UTF-8 also goes to ``run/quarantine`` raw."""
 
-    def write(df: DataFrame, epoch_id: int) -> None:
-        fan_out(df, [
-            lambda d: overwrite_epoch(landed_records(d), landed, epoch_id, ["topic"]),
-            lambda d: overwrite_epoch(
-                d.where(~utf8_valid_record()).withColumn("reason", F.lit(INVALID_UTF8)), quarantine, epoch_id
-            ),
-        ])
+    def write(recs: DataFrame, epoch_id: int) -> None:
+        overwrite_epoch(landed_records(recs), f"{run}/landed", epoch_id, ["topic"])
+        overwrite_epoch(recs.where(~utf8_valid_record()).withColumn("reason", F.lit(INVALID_UTF8)), f"{run}/quarantine", epoch_id)
 
-    return recs.writeStream.foreachBatch(write)
+    return each_record_once(stream, run, write)
 
 
 def land_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of all topics once, with decoded text; returns the landed table."""
     run = job_folder(spark, "land_topic_records")
-    run_available(land_records(read_stream(spark, folder, "topic_records"), f"{run}/landed", f"{run}/quarantine"), f"{run}/checkpoint")
-    return _read_table(spark, f"{run}/landed", LANDED_RECORD_SCHEMA, LANDED_RECORD_COLUMNS)
+    run_available(land_records(read_stream(spark, folder, "topic_records"), run), f"{run}/checkpoint")
+    return read_parts(spark, f"{run}/landed", LANDED_RECORDS)
 
 
 # ---------------------------------------------------------------- running totals
 
 
-def running_counts(stream: DataFrame, totals: SnapshotTable) -> DataStreamWriter:
-    """Per-word totals since the start, kept in the checkpoint's state store.
+def running_counts(stream: DataFrame, run: str, keys: Sequence[str] = ()) -> DataStreamWriter:
+    """Count each trigger's words, per ``keys`` if any; the total since the start is the sum of all triggers."""
 
-    Every trigger writes every known word's total as a new snapshot version,
-    which is what a state fold that emits all keys after each batch gives.
-    """
-    tokens = split_words(distinct_lines(stream), keep=[], pos=None)
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.writeStream.outputMode("complete").foreachBatch(lambda df, epoch_id: totals.write(df, epoch_id))
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        tokens = split_words(lines, keep=list(keys), pos=None)
+        overwrite_epoch(tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt")), f"{run}/counts", epoch_id)
+
+    return each_line_once(stream, run, write)
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals over the whole line stream: word, cnt."""
     run = job_folder(spark, "running_word_count")
-    totals = SnapshotTable(f"{run}/totals")
-    run_available(running_counts(read_stream(spark, folder, "line_feed"), totals), f"{run}/checkpoint")
-    return _snapshot_or_empty(spark, totals, "word string, cnt bigint")
+    run_available(running_counts(read_stream(spark, folder, "line_feed"), run), f"{run}/checkpoint")
+    return summed_parts(spark, f"{run}/counts", "word string, cnt bigint", ["word"])
 
 
 def _micros(at: dt.datetime) -> int:
@@ -180,102 +130,100 @@ def running_word_count_restart(spark: SparkSession, folder: str, cut: dt.datetim
     """
     run = job_folder(spark, "running_word_count_restart")
     landing, checkpoint = f"{run}/landing", f"{run}/checkpoint"
-    totals = SnapshotTable(f"{run}/totals")
     lines = read_lines(spark, folder)
     cuts = [_micros(cut)] if cut is not None else time_cuts(lines, "arrived_at", 2, LINE_BATCH_SECONDS)
     for arrived in drop_filters("arrived_at", cuts):
         land_drop(lines.where(arrived), landing)
-        run_available(running_counts(read_stream(spark, landing, "line_feed"), totals), checkpoint)
-    return _snapshot_or_empty(spark, totals, "word string, cnt bigint")
+        run_available(running_counts(read_stream(spark, landing, "line_feed"), run), checkpoint)
+    return summed_parts(spark, f"{run}/counts", "word string, cnt bigint", ["word"])
 
 
 WORD_STATE_SCHEMA = "word string, cnt bigint, first_batch bigint, last_batch bigint, batches bigint"
+# Batches whose (word, batch) pairs share a partition of the table that remembers them.
+BATCH_BLOCK = 1200
 
 
-def batch_word_state(tokens: DataFrame) -> DataFrame:
-    """One micro-batch's per-word state: cnt, first_batch, last_batch, batches."""
-    per_batch = tokens.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+def batch_word_state(per_batch: DataFrame) -> DataFrame:
+    """Per word the sum of ``cnt``, the first and last batch, and how many of the batches are ``new`` to it."""
     return per_batch.groupBy("word").agg(
-        F.sum("_n").cast("bigint").alias("cnt"),
+        F.sum("cnt").cast("bigint").alias("cnt"),
         F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"),
-        F.count(F.lit(1)).alias("batches"),
+        F.sum(F.col("new").cast("bigint")).alias("batches"),
     )
 
 
 def merge_word_state(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Upsert a batch's per-word state into the snapshot; words not in the batch are unchanged.
-
-    Batches are cut on arrival time, so a 3 s batch split across two
-    micro-batches can only be the last of the old state and the first of the
-    new one; it is then counted once.
-    """
+    """Upsert a trigger's per-word state into the snapshot; words not in it are unchanged."""
     if old is None:
-        return new.select("word", "cnt", "first_batch", "last_batch", "batches")
+        return new
     o, n = old.alias("o"), new.alias("n")
-    shared = F.coalesce(F.col("o.last_batch") == F.col("n.first_batch"), F.lit(False))
     return o.join(n, "word", "full_outer").select(
         "word",
         (F.coalesce("o.cnt", F.lit(0)) + F.coalesce("n.cnt", F.lit(0))).cast("bigint").alias("cnt"),
         F.least("o.first_batch", "n.first_batch").alias("first_batch"),
         F.greatest("o.last_batch", "n.last_batch").alias("last_batch"),
-        (F.coalesce("o.batches", F.lit(0)) + F.coalesce("n.batches", F.lit(0)) - shared.cast("bigint"))
-        .cast("bigint").alias("batches"),
+        (F.coalesce("o.batches", F.lit(0)) + F.coalesce("n.batches", F.lit(0))).cast("bigint").alias("batches"),
     )
 
 
-def upsert_word_state(stream: DataFrame, snapshot: SnapshotTable) -> DataStreamWriter:
-    """Merge each micro-batch's per-word counts into a snapshot table keyed by word."""
-    tokens = split_words(
-        distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)),
-        keep=["batch_id"], pos=None,
-    )
-    return tokens.writeStream.foreachBatch(
-        lambda df, epoch_id: snapshot.merge(batch_word_state(df), epoch_id, merge_word_state)
-    )
+def upsert_word_state(stream: DataFrame, run: str) -> DataStreamWriter:
+    """Merge each trigger's per-word counts into the snapshot table ``run/snapshot``.
 
+    Which batches a word was in is remembered below ``run/pairs``, so a batch
+    that several triggers bring lines of counts once.
+    """
+    snapshot, pairs = SnapshotTable(f"{run}/snapshot"), f"{run}/pairs"
 
-def word_state_upsert(spark: SparkSession, folder: str, drops: int = 4) -> DataFrame:
-    """The per-word snapshot after every line has been merged: word, cnt, first_batch, last_batch, batches.
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        tokens = split_words(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)), keep=["batch_id"], pos=None)
+        counts = tokens.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("cnt"))
+        counts = counts.withColumn("block", floor_div("batch_id", BATCH_BLOCK))
+        blocks = [row[0] for row in counts.select("block").distinct().collect()]
+        known = read_parts(lines.sparkSession, pairs, f"word string, batch_id bigint, block bigint, {EPOCH} bigint")
+        known = known.where(F.col("block").isin(blocks) & (F.col(EPOCH) != epoch_id)).select("word", "batch_id").distinct()
+        marked = counts.join(known.withColumn("known", F.lit(True)), ["word", "batch_id"], "left").withColumn("new", F.col("known").isNull())
+        snapshot.merge(batch_word_state(marked), epoch_id, merge_word_state)
+        overwrite_epoch(counts.select("word", "batch_id", "block"), pairs, epoch_id, ["block"])
 
-    The stored lines arrive in ``drops`` slices of arrival time, cut on batch
-    edges, and each slice is merged by its own micro-batches.
-    """
+    return each_line_once(stream, run, write)
+
+
+def word_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-word snapshot after every line has been merged: word, cnt, first_batch, last_batch, batches."""
     run = job_folder(spark, "word_state_upsert")
-    landing, checkpoint = f"{run}/landing", f"{run}/checkpoint"
-    snapshot = SnapshotTable(f"{run}/snapshot")
-    lines = read_lines(spark, folder)
-    for arrived in drop_filters("arrived_at", time_cuts(lines, "arrived_at", drops, LINE_BATCH_SECONDS)):
-        land_drop(lines.where(arrived), landing)
-        run_available(upsert_word_state(read_stream(spark, landing, "line_feed"), snapshot), checkpoint)
-    return _snapshot_or_empty(spark, snapshot, WORD_STATE_SCHEMA)
+    run_available(upsert_word_state(read_stream(spark, folder, "line_feed"), run), f"{run}/checkpoint")
+    return _snapshot_or_empty(spark, SnapshotTable(f"{run}/snapshot"), WORD_STATE_SCHEMA)
 
 
 # ---------------------------------------------------------------- sensor export
 
 
-def sensor_rows(stream: DataFrame) -> DataFrame:
-    """One sensor row per token occurrence of each distinct line: the token intact, constant ts and reading."""
-    tokens = split_words(distinct_lines(stream), keep=[], pos=None)
-    return tokens.select(
+def sensor_rows(lines: DataFrame) -> DataFrame:
+    """One sensor row per token occurrence: the token intact, constant ts and reading."""
+    return split_words(lines, keep=[], pos=None).select(
         F.col("word").alias("id"),
         F.lit(EXPORTER_TS).cast("bigint").alias("ts"),
         F.lit(EXPORTER_READING).cast("int").alias("reading"),
     )
 
 
-def export_words(stream: DataFrame, target) -> DataStreamWriter:
-    """Append every micro-batch's sensor rows to ``target`` (a ``JdbcTarget`` or ``FileTarget``).
+def export_words(stream: DataFrame, run: str, target) -> DataStreamWriter:
+    """Append every trigger's sensor rows to ``target`` (a ``JdbcTarget`` or ``FileTarget``).
 
     The write runs on the executors, one connection or file per partition.
-    A retried micro-batch appends again; see ``export_words_once``.
+    A retried trigger appends again; see ``export_words_once``.
     """
-    return sensor_rows(stream).writeStream.foreachBatch(lambda df, epoch_id: target.append(df))
+    return each_line_once(stream, run, lambda lines, epoch_id: target.append(sensor_rows(lines)))
+
 
+def export_words_once(stream: DataFrame, run: str, target: FileTarget) -> DataStreamWriter:
+    """As ``export_words``, but a retried trigger replaces its own rows instead of adding more.
 
-def export_words_once(stream: DataFrame, target: FileTarget) -> DataStreamWriter:
-    """As ``export_words``, but a retried micro-batch replaces its own rows instead of adding more."""
-    return sensor_rows(stream).writeStream.foreachBatch(lambda df, epoch_id: target.append_once(df, epoch_id))
+    The folder ``run`` names the writer: exporters with other folders keep their rows in the same table.
+    """
+    writer = run.rstrip("/").rsplit("/", 1)[-1]
+    return each_line_once(stream, run, lambda lines, epoch_id: target.append_once(sensor_rows(lines), writer, epoch_id))
 
 
 def sensor_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,47 +231,40 @@ def sensor_export(spark: SparkSession, folder: str) -> DataFrame:
     run = job_folder(spark, "sensor_export")
     target = FileTarget(f"{run}/sensor")
     target.append(read_sensor(spark, folder))
-    run_available(export_words(read_stream(spark, folder, "line_feed"), target), f"{run}/checkpoint")
-    return target.read(spark, ["id", "ts", "reading"])
+    run_available(export_words(read_stream(spark, folder, "line_feed"), run, target), f"{run}/checkpoint")
+    return read_parts(spark, target.path, SENSOR_ROWS)
 
 
-# Micro-batch id that stands for the rows a table held before the export began.
-EXISTING_ROWS_EPOCH = -1
+SENSOR_ROWS = "id string, ts bigint, reading int"
+# Stands for whoever wrote the rows that a table held before the export began.
+EXISTING_ROWS = "existing"
 
 
 def sensor_idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``sensor_export``, with every micro-batch written so that a retry adds nothing twice."""
+    """As ``sensor_export``, with every trigger written so that a retry adds nothing twice."""
     run = job_folder(spark, "sensor_idempotent_append")
     target = FileTarget(f"{run}/sensor")
-    target.append_once(read_sensor(spark, folder), EXISTING_ROWS_EPOCH)
-    run_available(export_words_once(read_stream(spark, folder, "line_feed"), target), f"{run}/checkpoint")
-    schema = T.StructType([*SENSOR_SCHEMA.fields, T.StructField(EPOCH, T.LongType())])
-    return spark.read.schema(schema).parquet(target.path).select("id", "ts", "reading")
+    target.append_once(read_sensor(spark, folder), EXISTING_ROWS, 0)
+    run_available(export_words_once(read_stream(spark, folder, "line_feed"), run, target), f"{run}/checkpoint")
+    return read_parts(spark, target.path, SENSOR_ROWS)
 
 
 # ---------------------------------------------------------------- graceful stop
 
 
-WORD_PAIR_COLUMNS = ["line_id", "pos", "word", "cnt"]
-WORD_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField(EPOCH, T.LongType()),
-    ]
-)
+WORD_PAIRS = "line_id bigint, pos int, word string, cnt bigint"
 
 
-def word_pairs(stream: DataFrame, out: str) -> DataStreamWriter:
-    """Print (word, 1) per token of each micro-batch and keep the pairs with their line and position."""
-    pairs = split_words(distinct_lines(stream), keep=["line_id"]).withColumn("cnt", F.lit(1).cast("bigint"))
+def word_pairs(stream: DataFrame, run: str) -> DataStreamWriter:
+    """Keep (word, 1) per token with its line and position below ``run/pairs``, and print each batch's first pairs."""
 
-    def write(df: DataFrame, epoch_id: int) -> None:
-        fan_out(df, [lambda d: preview(d.select("word", "cnt"), epoch_id), lambda d: overwrite_epoch(d, out, epoch_id)])
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        lines = lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+        overwrite_epoch(pair_with_one(split_words(lines, keep=["line_id", "batch_id"])), f"{run}/pairs", epoch_id)
+        stored = read_parts(lines.sparkSession, f"{run}/pairs", f"{WORD_PAIRS}, batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+        preview(stored.select("batch_id", "word", "cnt", "line_id", "pos"), "batch_id", [F.col("line_id"), F.col("pos")])
 
-    return pairs.writeStream.foreachBatch(write)
+    return each_line_once(stream, run, write)
 
 
 def word_pairs_until_stopped(
@@ -333,31 +274,33 @@ def word_pairs_until_stopped(
 
     Returns the pairs written: line_id, pos, word, cnt.
     """
-    out, checkpoint = f"{run}/pairs", f"{run}/checkpoint"
-    run_until_marker(
-        spark, lambda: word_pairs(read_stream(spark, landing, "line_feed"), out), checkpoint, marker, poll_seconds, interval
-    )
-    return _read_table(spark, out, WORD_PAIR_SCHEMA, WORD_PAIR_COLUMNS)
+    make_writer = lambda: word_pairs(read_stream(spark, landing, "line_feed"), run)
+    run_until_marker(spark, make_writer, f"{run}/checkpoint", marker, poll_seconds, interval)
+    return read_parts(spark, f"{run}/pairs", WORD_PAIRS)
 
 
 # ---------------------------------------------------------------- message keys
 
 
-KEY_COUNT_SCHEMA = "key_text string, records bigint, first_at timestamp, last_at timestamp"
+KEY_COUNTS = "key_text string, records bigint, first_at timestamp, last_at timestamp"
 
 
-def running_key_counts(stream: DataFrame, totals: SnapshotTable, topics: Iterable[str] = DEFAULT_TOPICS) -> DataStreamWriter:
-    """Records per decoded key since the start of the subscription, in durable state."""
-    recs = distinct_records(stream.where(F.col("topic").isin(list(topics))))
-    counts = recs.groupBy(decode_utf8("key").alias("key_text")).agg(
-        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
-    )
-    return counts.writeStream.outputMode("complete").foreachBatch(lambda df, epoch_id: totals.write(df, epoch_id))
+def running_key_counts(stream: DataFrame, run: str, topics: Iterable[str] = DEFAULT_TOPICS) -> DataStreamWriter:
+    """Records per decoded key of each trigger, below ``run/counts``."""
+
+    def write(recs: DataFrame, epoch_id: int) -> None:
+        counts = recs.groupBy(decode_utf8("key").alias("key_text")).agg(
+            F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+        )
+        overwrite_epoch(counts, f"{run}/counts", epoch_id)
+
+    return each_record_once(stream.where(F.col("topic").isin(list(topics))), run, write)
 
 
 def kafka_running_key_counts(spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """Records per key of the subscribed topics over the whole log: key_text, records, first_at, last_at."""
     run = job_folder(spark, "kafka_running_key_counts")
-    totals = SnapshotTable(f"{run}/totals")
-    run_available(running_key_counts(read_stream(spark, folder, "topic_records"), totals, topics), f"{run}/checkpoint")
-    return _snapshot_or_empty(spark, totals, KEY_COUNT_SCHEMA)
+    run_available(running_key_counts(read_stream(spark, folder, "topic_records"), run, topics), f"{run}/checkpoint")
+    return read_parts(spark, f"{run}/counts", KEY_COUNTS).groupBy("key_text").agg(
+        F.sum("records").cast("bigint").alias("records"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )

@@ -5,30 +5,31 @@ replay, not from the trigger that happened to read it: a trigger may hold
 several 3 s batches, and a 3 s batch may be split over two triggers. Per-batch
 results are therefore written as partial counts per trigger, each under its
 own epoch partition, and summed when read; the sum equals the stored-replay
-result whatever the trigger timing.
+result whatever the trigger timing and the order of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewater.functions.text import split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
+from tidewater.operators import windows
 from tidewater.operators.batches import fill_series, running_sum
-from tidewater.operators.words import split_words, word_count
-from tidewater.plans.messages import RECORD_BATCH_SECONDS, labels_and_words
+from tidewater.operators.words import count_words, word_count
+from tidewater.plans.messages import RECORD_BATCH_SECONDS, labels_and_words, value_tokens
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS
-from tidewater.sources.streams import list_children, path_exists, touch
-from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines, distinct_records
-from tidewater.streaming.sinks import fan_out, overwrite_epoch, preview
+from tidewater.sources.streams import list_children, touch
+from tidewater.streaming.jobs import BATCH_BLOCK, LINE_BATCH_SECONDS
+from tidewater.streaming.once import each_line_once, each_record_once
+from tidewater.streaming.sinks import EPOCH, overwrite_epoch, preview, read_parts, summed_parts
 
-# Watermark delay of live windows: how late a line may arrive and still count in its window.
-WINDOW_DELAY = "30 seconds"
+BATCH_COUNTS = "batch_id bigint, word string, cnt bigint"
+SLIDE_COUNTS = "slide_id bigint, word string, cnt bigint"
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,75 +66,136 @@ def kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     )
 
 
-def batch_word_counts(stream: DataFrame, out: str, interval_seconds: float = LINE_BATCH_SECONDS,
-                      show: bool = False) -> DataStreamWriter:
-    """Word count per micro-batch of arrival time, nothing carried over; optionally printed per trigger."""
-    lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", interval_seconds))
+def _frequent_first(item: str = "word") -> list:
+    return [F.desc("cnt"), F.col(item)]
+
+
+def batch_word_counts(stream: DataFrame, run: str, interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
+    """Word count per micro-batch of arrival time, below ``run/counts``; each batch's first words are printed."""
+    return transform_batches(stream, run, lambda lines, keys: word_count(lines, keys=keys), interval_seconds)
 
-    def write(df: DataFrame, epoch_id: int) -> None:
-        counts = word_count(df, keys=("batch_id",))
-        if show:
-            fan_out(counts, [lambda d: preview(d.orderBy(F.desc("cnt"), "word"), epoch_id),
-                             lambda d: overwrite_epoch(d, out, epoch_id)])
-        else:
-            overwrite_epoch(counts, out, epoch_id)
 
-    return lines.writeStream.foreachBatch(write)
+def transform_batches(
+    stream: DataFrame, run: str, fn: Callable[[DataFrame, list[str]], DataFrame], interval_seconds: float = LINE_BATCH_SECONDS
+) -> DataStreamWriter:
+    """Apply a caller's function to all batches of a trigger in one job, and print every batch's result.
+
+    ``fn(lines, keys)`` must treat ``keys`` as grouping columns and return
+    them with word and cnt, so that batches do not mix.
+    """
 
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        store_batches(fn(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)), ["batch_id"]), f"{run}/counts", epoch_id)
+        stored = read_parts(lines.sparkSession, f"{run}/counts", f"{BATCH_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+        preview(stored.drop(EPOCH), "batch_id", _frequent_first())
 
-def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per-batch word counts as written by ``batch_word_counts``: batch_id, word, cnt."""
-    return spark.read.parquet(out).groupBy("batch_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return each_line_once(stream, run, write)
 
 
-def window_word_counts(stream: DataFrame, window: SlidingWindow = DEFAULT_WINDOW,
-                       interval_seconds: float = LINE_BATCH_SECONDS, delay: str = WINDOW_DELAY) -> DataFrame:
-    """Word counts per sliding window of arrival time, kept in the state store: slide_id, word, cnt.
+def transform_each_batch(stream: DataFrame, run: str, fn: Callable[[DataFrame], DataFrame], interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
+    """Call ``fn`` once per micro-batch, with the lines of that batch only, and keep its (word, cnt) rows.
 
-    Windows are aligned to the epoch like the batch numbers, so the window
-    ending at ``(k + 1) * slide`` is slide ``k``. The watermark lets Spark
-    close windows and drop their state.
+    For live triggers, which hold a batch or two: every batch is a Spark job of its own.
     """
-    lines = distinct_lines(stream, delay)
-    tokens = lines.select("arrived_at", F.explode(split_tokens("line")).alias("word"))
-    return windowed_counts(tokens, "arrived_at", window, interval_seconds)
-
-
-def windowed_counts(tokens: DataFrame, ts: str, window: SlidingWindow = DEFAULT_WINDOW,
-                    interval_seconds: float = LINE_BATCH_SECONDS) -> DataFrame:
-    """Occurrences of each word per sliding window of ``ts``, in the state store: slide_id, word, cnt."""
-    width = f"{int(window.window_batches * interval_seconds)} seconds"
-    slide = f"{int(window.slide_batches * interval_seconds)} seconds"
-    slide_us = int(window.slide_batches * interval_seconds * 1_000_000)
-    counts = tokens.groupBy(F.window(ts, width, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(
-        (floor_div(F.unix_micros(F.col("w.end")), slide_us) - F.lit(1)).alias("slide_id"), "word", "cnt"
-    )
 
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        lines = lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)).persist()
+        try:
+            for (batch,) in sorted(lines.select("batch_id").distinct().collect()):
+                result = fn(lines.where(F.col("batch_id") == batch).drop("batch_id")).withColumn("batch_id", F.lit(batch))
+                preview(result, "batch_id", _frequent_first())
+                overwrite_epoch(result, f"{run}/counts", epoch_id, ["batch_id"])
+        finally:
+            lines.unpersist()
+
+    return each_line_once(stream, run, write)
+
+
+def store_batches(counts: DataFrame, path: str, epoch_id: int) -> None:
+    """Keep a trigger's per-batch counts in partitions of neighbouring batches."""
+    overwrite_epoch(counts.withColumn("block", floor_div("batch_id", BATCH_BLOCK)), path, epoch_id, ["block"])
+
+
+def batches_between(spark: SparkSession, path: str, low: int, high: int) -> DataFrame:
+    """The stored counts of batches ``low`` to ``high``, read from the partitions that hold them only."""
+    stored = read_parts(spark, path, f"{BATCH_COUNTS}, block bigint")
+    near = F.col("block").between(low // BATCH_BLOCK, high // BATCH_BLOCK) & F.col("batch_id").between(low, high)
+    return stored.where(near).drop("block")
+
+
+def read_batch_word_counts(spark: SparkSession, run: str) -> DataFrame:
+    """Per-batch word counts over all triggers: batch_id, word, cnt."""
+    return summed_parts(spark, f"{run}/counts", BATCH_COUNTS, ["batch_id", "word"])
+
+
+def _print_slides(spark: SparkSession, path: str, epoch_id: int, window: SlidingWindow) -> None:
+    """Print the windows that this trigger's batches changed, with what all triggers brought for them."""
+    own = read_parts(spark, path, f"batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id).select("batch_id").distinct()
+    low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        return
+    changed = own.select(F.explode(window.slides("batch_id")).alias("slide_id")).distinct()
+    near = batches_between(spark, path, low - window.window_batches, high + window.window_batches)
+    slides = windows.window_sum(near, ["word"], window=window, last=F.lit(high // window.slide_batches))
+    preview(slides.join(changed, "slide_id", "left_semi"), "slide_id", _frequent_first())
+
+
+def window_word_counts(stream: DataFrame, run: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataStreamWriter:
+    """Keep per-batch word counts, of which windows are sums, and print every window that changes."""
+
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        store_batches(word_count(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))), f"{run}/counts", epoch_id)
+        _print_slides(lines.sparkSession, f"{run}/counts", epoch_id, window)
+
+    return each_line_once(stream, run, write)
 
-def labels_and_word_counts(stream: DataFrame, out: str, topics: Iterable[str]) -> DataStreamWriter:
+
+def record_window_counts(stream: DataFrame, run: str, topics: Iterable[str], window: SlidingWindow = DEFAULT_WINDOW) -> DataStreamWriter:
+    """As ``window_word_counts``, for the values of message records by record time."""
+
+    def write(recs: DataFrame, epoch_id: int) -> None:
+        tokens = value_tokens(recs.withColumn("batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)), ["batch_id"])
+        store_batches(count_words(tokens, ["batch_id"]), f"{run}/counts", epoch_id)
+        _print_slides(recs.sparkSession, f"{run}/counts", epoch_id, window)
+
+    return each_record_once(stream.where(F.col("topic").isin(list(topics))), run, write)
+
+
+def window_rows_counts(stream: DataFrame, run: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataStreamWriter:
+    """Put every raw line into each window that holds it, then count words per window: ``run/slides``."""
+
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        rows = windows.with_slides(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)), window, None)
+        overwrite_epoch(word_count(rows, keys=("slide_id",)), f"{run}/slides", epoch_id)
+        stored = read_parts(lines.sparkSession, f"{run}/slides", f"{SLIDE_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+        preview(stored.drop(EPOCH), "slide_id", _frequent_first())
+
+    return each_line_once(stream, run, write)
+
+
+LABEL_COUNTS = "batch_id bigint, branch string, item string, cnt bigint"
+
+
+def labels_and_word_counts(stream: DataFrame, run: str, topics: Iterable[str]) -> DataStreamWriter:
     """Both outputs of one subscription from the same micro-batch: key labels and value words per batch.
 
     Each record yields its key label and its value's tokens; one aggregation
-    per trigger counts both branches, written as partial counts per epoch.
+    per trigger counts both branches, below ``run/counts``.
     """
-    recs = distinct_records(stream.where(F.col("topic").isin(list(topics)))).withColumn(
-        "batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)
-    )
-    def write(df: DataFrame, epoch_id: int) -> None:
-        counts = labels_and_words(df, ["batch_id"])
-        fan_out(counts, [
-            lambda d: preview(d.where(F.col("branch") == "label").orderBy(F.desc("cnt"), "item"), epoch_id),
-            lambda d: preview(d.where(F.col("branch") == "word").orderBy(F.desc("cnt"), "item"), epoch_id),
-            lambda d: overwrite_epoch(d, out, epoch_id),
-        ])
 
-    return recs.writeStream.foreachBatch(write)
+    def write(recs: DataFrame, epoch_id: int) -> None:
+        counts = labels_and_words(recs.withColumn("batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)), ["batch_id"])
+        overwrite_epoch(counts, f"{run}/counts", epoch_id)
+        stored = read_parts(recs.sparkSession, f"{run}/counts", f"{LABEL_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+        for branch in ("label", "word"):
+            preview(stored.where(F.col("branch") == branch).drop(EPOCH), "batch_id", _frequent_first("item"))
 
+    return each_record_once(stream.where(F.col("topic").isin(list(topics))), run, write)
 
-def read_labels_and_word_counts(spark: SparkSession, out: str) -> DataFrame:
+
+def read_labels_and_word_counts(spark: SparkSession, run: str) -> DataFrame:
     """batch_id, branch, item, cnt summed over the triggers that wrote them."""
-    return spark.read.parquet(out).groupBy("batch_id", "branch", "item").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return summed_parts(spark, f"{run}/counts", LABEL_COUNTS, ["batch_id", "branch", "item"])
 
 
 def dataset_sums(stream: DataFrame, out: str) -> DataStreamWriter:
@@ -163,132 +225,112 @@ def trigger_word_counts(stream: DataFrame, out: str) -> DataStreamWriter:
     )
 
 
-WINDOW_SLIDE_SCHEMA = "word string, cnt bigint, slide_id bigint"
-WINDOW_SLIDE_STORED = "word string, cnt bigint, slide_id bigint, upto bigint"
-# Panes whose stored batch counts share one folder.
-PANE_BLOCK = 1024
+STORED_SLIDES = "word string, cnt bigint, slide_id bigint, turn bigint"
 
 
 @dataclass
 class IncrementalWindow:
     """A sliding-window word count carried from slide to slide, as an inverse-function reduce keeps it.
 
-    Each trigger stores its per-batch word counts under the pane
-    (``batch // s``) they enter at. Slides whose last batch has passed are
-    then closed in one job: the last committed slide's counts seed the
+    Each trigger stores its per-batch word counts, then closes the slides
+    whose last batch has passed in one job: the slide before them seeds the
     range, each batch adds its counts at the slide it enters and
-    ``leaving_sign`` times them at the slide it leaves, a running sum per
-    word gives every slide's counts, and each word is carried to every slide
-    of the range. ``leaving_sign=-1`` is a true inverse, so words that left
-    stay at 0 unless ``evict`` drops words not above zero; ``+1`` adds
-    leaving counts again. Closed slides are written as partitions and
-    committed by a marker; a retried trigger recomputes and overwrites the
-    same slides.
+    ``leaving_sign`` times them at the slide it leaves, and a running sum per
+    word gives every slide's counts. ``leaving_sign=-1`` is a true inverse, so
+    words that left stay at 0 unless ``evict`` drops words not above zero;
+    ``+1`` adds leaving counts again.
+
+    Late lines reopen the slides they belong to: the range then starts at the
+    first of them and replaces what earlier triggers wrote from there on.
+    Every range is written under its trigger's number and committed by an
+    empty file that names the range, so a retried trigger replaces its own.
+    The last slide of a range, the state that the next one starts from, is
+    kept in ``state_partitions`` partitions.
     """
 
     path: str
     window: SlidingWindow = DEFAULT_WINDOW
     leaving_sign: int = -1
     evict: bool = False
-    state_partitions: int | None = None
+    state_partitions: int = 2
     show: bool = False
 
-    @property
-    def batches(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def slides(self) -> str:
-        return f"{self.path}/slides"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.path}/closed"
-
-    def store(self, tokens: DataFrame, epoch_id: int) -> None:
-        """Keep one trigger's per-batch word counts with their entering pane, in blocks of panes."""
-        counts = tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        pane = self.window.first_slide("batch_id")
-        keyed = counts.withColumn("pane", pane).withColumn("pane_block", floor_div(pane, PANE_BLOCK))
-        overwrite_epoch(keyed, self.batches, epoch_id, ["pane_block"])
-
-    def last_closed(self, spark: SparkSession) -> int | None:
-        done = [int(n) for n in list_children(spark, self.commits) if n.isdigit()]
-        return max(done) if done else None
-
-    def _stored_batches(self, spark: SparkSession, lo: int, hi: int) -> DataFrame:
-        """Counts of batches ``lo`` to ``hi``, read from the panes that hold them only."""
-        s = self.window.slide_batches
-        stored = spark.read.schema(
-            "batch_id bigint, word string, cnt bigint, pane bigint, pane_block bigint, epoch bigint"
-        ).parquet(self.batches)
-        return stored.where(
-            F.col("pane_block").between(lo // s // PANE_BLOCK, hi // s // PANE_BLOCK)
-            & F.col("batch_id").between(lo, hi)
-        )
-
-    def close_through(self, spark: SparkSession, last: int) -> None:
-        """Close and commit every slide after the newest committed one, up to slide ``last``."""
+    def ranges(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int, int]]:
+        """(trigger, first slide, end): committed ranges, each up to where a later one replaces it."""
+        named = sorted(tuple(map(int, name.split("_"))) for name in list_children(spark, f"{self.path}/closed") if name[0].isdigit())
+        kept, replaced = [], None
+        for turn, first, last in reversed([r for r in named if before is None or r[0] < before]):
+            end = last + 1 if replaced is None else min(last + 1, replaced)
+            if first < end:
+                kept.append((turn, first, end))
+            replaced = first if replaced is None else min(first, replaced)
+        return kept[::-1]
+
+    def _seed(self, spark: SparkSession, ranges: list[tuple[int, int, int]], slide: int) -> DataFrame | None:
+        """The counts of one committed slide."""
+        for turn, first, end in ranges:
+            if first <= slide < end:
+                place = "state" if (slide + 1, turn) == (end, ranges[-1][0]) else "slides"
+                stored = read_parts(spark, f"{self.path}/{place}", STORED_SLIDES)
+                return stored.where((F.col("turn") == turn) & (F.col("slide_id") == slide)).select("slide_id", "word", "cnt")
+        return None
+
+    def close_through(self, spark: SparkSession, last: int, turn: int | None = None, changed: int | None = None) -> None:
+        """Close all slides up to ``last`` that are open, or not before slide ``changed`` of late lines."""
         w, s = self.window.window_batches, self.window.slide_batches
-        done = self.last_closed(spark)
-        if done is None:
-            if not path_exists(spark, self.batches):
+        ranges = self.ranges(spark, turn)
+        turn = turn if turn is not None else max([r[0] for r in ranges], default=-1) + 1
+        first = ranges[-1][2] if ranges else None
+        if first is not None and changed is not None:
+            first, last = min(first, changed), max(last, first - 1)
+        if first is None:
+            first = read_parts(spark, f"{self.path}/counts", BATCH_COUNTS).agg(F.min("batch_id")).first()[0]
+            if first is None:
                 return
-            first = spark.read.schema("pane bigint").parquet(self.batches).agg(F.min("pane")).first()[0]
-        else:
-            first = done + 1
-        if first is None or first > last:
+            first //= s
+        if first > last:
             return
         # Batches that enter at slides first..last, or leave at them.
-        per_batch = self._stored_batches(spark, first * s - w, last * s + s - 1)
+        per_batch = batches_between(spark, f"{self.path}/counts", first * s - w, last * s + s - 1)
         enter = per_batch.select(self.window.pane("batch_id").alias("slide_id"), "word", F.col("cnt").alias("delta"))
         leave = per_batch.select(
-            self.window.leaving_slide("batch_id").alias("slide_id"), "word",
-            (F.lit(self.leaving_sign) * F.col("cnt")).alias("delta"),
+            self.window.leaving_slide("batch_id").alias("slide_id"), "word", (F.lit(self.leaving_sign) * F.col("cnt")).alias("delta")
         )
         deltas = enter.unionByName(leave).where(F.col("slide_id").between(first, last))
-        if done is not None:
-            seed = spark.read.schema(WINDOW_SLIDE_STORED).parquet(self.slides).where(F.col("slide_id") == done)
-            deltas = deltas.unionByName(seed.select("slide_id", "word", F.col("cnt").alias("delta")))
+        seed = self._seed(spark, ranges, first - 1)
+        if seed is not None:
+            deltas = deltas.unionByName(seed.withColumnRenamed("cnt", "delta"))
         summed = deltas.groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"))
         totals = running_sum(summed, "slide_id", "delta", "cnt", ["word"])
         keep = F.col("cnt") > 0 if self.evict else None
         closed = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") >= first)
-        if self.state_partitions:
-            # The window state is held in this many hash partitions of the word, as the slides are written.
-            closed = closed.repartition(self.state_partitions, "word")
-        # Each close writes its range of slides under its own last slide, so a retried close replaces
-        # exactly what it wrote, and a trigger that closes many slides writes a handful of files.
-        closed = closed.select("word", "cnt", "slide_id", F.lit(last).cast("bigint").alias("upto"))
-        writers = [
-            lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto").parquet(self.slides)
-        ]
+        self._write(closed.select("word", "cnt", "slide_id"), "slides", turn)
+        written = read_parts(spark, f"{self.path}/slides", STORED_SLIDES).where(F.col("turn") == turn).drop("turn")
+        self._write(written.where(F.col("slide_id") == last).repartition(self.state_partitions, "word"), "state", turn)
         if self.show:
-            writers.insert(0, lambda d: preview(d.orderBy("slide_id", F.desc("cnt"), "word"), last, rows=20))
-        fan_out(closed, writers)
-        touch(spark, f"{self.commits}/{last}")
+            preview(written, "slide_id", _frequent_first())
+        touch(spark, f"{self.path}/closed/{turn}_{first}_{last}")
+
+    def _write(self, rows: DataFrame, place: str, turn: int) -> None:
+        writer = rows.withColumn("turn", F.lit(turn).cast("bigint")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(f"{self.path}/{place}")
 
     def writer(self, stream: DataFrame, interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
-        """Store each trigger's counts and close the slides whose last batch has passed."""
-        lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", interval_seconds))
-        tokens = split_words(lines, keep=["batch_id"], pos=None)
-
-        def write(df: DataFrame, epoch_id: int) -> None:
-            df.persist()
-            try:
-                self.store(df, epoch_id)
-                newest = df.agg(F.max("batch_id")).first()[0]
-            finally:
-                df.unpersist()
-            if newest is not None:
-                # Arrival time only grows, so a slide has all its batches once a later batch arrives.
-                self.close_through(df.sparkSession, newest // self.window.slide_batches - 1)
-
-        return tokens.writeStream.foreachBatch(write)
+        """Store each trigger's counts and close the slides whose last batch has passed, or that it changes."""
+
+        def write(lines: DataFrame, epoch_id: int) -> None:
+            spark, counts = lines.sparkSession, f"{self.path}/counts"
+            store_batches(word_count(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds))), counts, epoch_id)
+            own = read_parts(spark, counts, f"batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+            low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if low is not None:
+                s = self.window.slide_batches
+                self.close_through(spark, high // s - 1, epoch_id, low // s)
+
+        return each_line_once(stream, self.path, write)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """Every committed slide: slide_id, word, cnt."""
-        if not path_exists(spark, self.slides):
-            return spark.createDataFrame([], WINDOW_SLIDE_SCHEMA).select("slide_id", "word", "cnt")
-        return spark.read.schema(WINDOW_SLIDE_STORED).parquet(self.slides).select("slide_id", "word", "cnt")
+        """Every committed slide as the latest trigger wrote it: slide_id, word, cnt."""
+        valid = spark.createDataFrame(self.ranges(spark), "turn bigint, first bigint, end bigint")
+        stored = read_parts(spark, f"{self.path}/slides", STORED_SLIDES)
+        return stored.join(valid, "turn").where((F.col("slide_id") >= F.col("first")) & (F.col("slide_id") < F.col("end"))).select("slide_id", "word", "cnt")

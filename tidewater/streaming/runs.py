@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewater.functions.text import decode_utf8, split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
 from tidewater.operators import windows
 from tidewater.operators.batches import running_agg
@@ -25,142 +24,79 @@ from tidewater.plans.lines import batched_lines, count_tokens_of_lines
 from tidewater.plans.messages import DEFAULT_TOPICS, records
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS, running_totals_of
 from tidewater.session import job_folder
-from tidewater.sources.streams import drop_filters, land_drop, path_exists, read_stream, time_cuts
-from tidewater.sources.tables import read_lines
-from tidewater.streaming import live
+from tidewater.sources.streams import read_stream
+from tidewater.streaming import jobs, live
 from tidewater.streaming.control import run_available
-from tidewater.streaming.jobs import LINE_BATCH_SECONDS, distinct_lines, distinct_records
-from tidewater.streaming.sinks import SnapshotTable, fan_out, overwrite_epoch, preview
+from tidewater.streaming.jobs import LINE_BATCH_SECONDS
+from tidewater.streaming.once import each_line_once
+from tidewater.streaming.sinks import EPOCH, SnapshotTable, overwrite_epoch, preview, read_parts, summed_parts
 
 
-def _summed(spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Partial results written per trigger, summed per key; empty with ``schema`` when nothing was written."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.parquet(path)
-    return parts.groupBy(*keys).agg(*(F.sum(v).cast("bigint").alias(v) for v in values))
+def _run(spark: SparkSession, folder: str, job: str, make_writer: Callable[[DataFrame, str], DataStreamWriter], table: str = "line_feed") -> str:
+    """Run a job over a whole stored table; returns the folder that holds its results."""
+    run = job_folder(spark, job)
+    run_available(make_writer(read_stream(spark, folder, table), run), f"{run}/checkpoint")
+    return run
 
 
-def _snapshot(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
-    got = table.read(spark)
-    return spark.createDataFrame([], schema) if got is None else got
+def _last_slide(spark: SparkSession, folder: str, window: SlidingWindow) -> F.Column:
+    """Windows after the last complete slide of the finite input are not reported."""
+    return windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
 
 
 # ---------------------------------------------------------------- per batch
 
 
 def socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count per 3 s batch of the line stream, previewed per trigger: batch_id, word, cnt."""
-    run = job_folder(spark, "socket_word_count")
-    writer = live.batch_word_counts(read_stream(spark, folder, "line_feed"), f"{run}/counts", show=True)
-    run_available(writer, f"{run}/checkpoint")
-    return _summed(spark, f"{run}/counts", "batch_id bigint, word string, cnt bigint", ["batch_id", "word"], ["cnt"])
-
-
-def transform_batches(
-    stream: DataFrame, fn: Callable[[DataFrame, list[str]], DataFrame], out: str,
-    interval_seconds: float = LINE_BATCH_SECONDS,
-) -> DataStreamWriter:
-    """Apply a caller's dataset-to-dataset function to every micro-batch before the sink, and print its result.
-
-    ``fn(df, keys)`` gets the trigger's distinct lines with their batch_id and
-    must treat ``keys`` as grouping columns, so a 3 s batch that two triggers
-    share gives two partial results that add up.
-    """
-    lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", interval_seconds))
-
-    def write(df: DataFrame, epoch_id: int) -> None:
-        fan_out(fn(df, ["batch_id"]), [lambda d: preview(d, epoch_id), lambda d: overwrite_epoch(d, out, epoch_id)])
-
-    return lines.writeStream.foreachBatch(write)
+    """Word count per 3 s batch of the line stream, previewed batch by batch: batch_id, word, cnt."""
+    return live.read_batch_word_counts(spark, _run(spark, folder, "socket_word_count", live.batch_word_counts))
 
 
 def transform_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-batch word count written as one function applied to each micro-batch: batch_id, word, cnt."""
-    run = job_folder(spark, "transform_word_count")
-    writer = transform_batches(read_stream(spark, folder, "line_feed"), count_tokens_of_lines, f"{run}/counts")
-    run_available(writer, f"{run}/checkpoint")
-    return _summed(spark, f"{run}/counts", "batch_id bigint, word string, cnt bigint", ["batch_id", "word"], ["cnt"])
+    """Per-batch word count written as one function from lines to counts: batch_id, word, cnt."""
+    count = lambda stream, run: live.transform_batches(stream, run, count_tokens_of_lines)
+    return live.read_batch_word_counts(spark, _run(spark, folder, "transform_word_count", count))
 
 
-def kafka_labels_and_word_count(
-    spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS
-) -> DataFrame:
+def kafka_labels_and_word_count(spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
     """Key labels and value words of one subscription, both from the same micro-batches: batch_id, branch, item, cnt."""
-    run = job_folder(spark, "kafka_labels_and_word_count")
-    writer = live.labels_and_word_counts(read_stream(spark, folder, "topic_records"), f"{run}/counts", list(topics))
-    run_available(writer, f"{run}/checkpoint")
-    return _summed(
-        spark, f"{run}/counts", "batch_id bigint, branch string, item string, cnt bigint",
-        ["batch_id", "branch", "item"], ["cnt"],
-    )
+    count = lambda stream, run: live.labels_and_word_counts(stream, run, list(topics))
+    return live.read_labels_and_word_counts(spark, _run(spark, folder, "kafka_labels_and_word_count", count, "topic_records"))
 
 
 # ---------------------------------------------------------------- windows
 
 
-def _run_window_counts(spark: SparkSession, job: str, counts: DataFrame) -> DataFrame:
-    """Run a windowed count in complete mode, printing each trigger's newest slides; the latest version."""
-    run = job_folder(spark, job)
-    totals = SnapshotTable(f"{run}/windows")
-
-    def write(df: DataFrame, epoch_id: int) -> None:
-        fan_out(df, [
-            lambda d: preview(d.orderBy(F.desc("slide_id"), F.desc("cnt"), "word"), epoch_id, rows=20),
-            lambda d: totals.write(d, epoch_id),
-        ])
-
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), f"{run}/checkpoint")
-    return _snapshot(spark, totals, "slide_id bigint, word string, cnt bigint")
+def window_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Word counts per 12 s window sliding every 6 s, summed from stored batch counts: slide_id, word, cnt."""
+    run = _run(spark, folder, "window_word_count", lambda stream, run: live.window_word_counts(stream, run, window))
+    return windows.window_sum(live.read_batch_word_counts(spark, run), ["word"], window=window, last=_last_slide(spark, folder, window))
 
 
-def _window_counts(spark: SparkSession, folder: str, job: str, window: SlidingWindow) -> DataFrame:
-    got = _run_window_counts(spark, job, live.window_word_counts(read_stream(spark, folder, "line_feed"), window))
-    # Windows after the last complete slide of the finite input are not reported.
-    last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
-    return got.where(F.col("slide_id") <= last).select("slide_id", "word", "cnt")
+def window_rows_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Raw lines put into every window that holds them, then counted per window: slide_id, word, cnt."""
+    run = _run(spark, folder, "window_rows_word_count", lambda stream, run: live.window_rows_counts(stream, run, window))
+    counts = summed_parts(spark, f"{run}/slides", live.SLIDE_COUNTS, ["slide_id", "word"])
+    return counts.where(F.col("slide_id") <= _last_slide(spark, folder, window))
 
 
 def kafka_window_word_count(
     spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Word counts of message values per 12 s window of record time sliding every 6 s, in checkpointed state.
-
-    Read positions and window state are both in the checkpoint. Returns slide_id, word, cnt.
-    """
+    """Word counts of message values per 12 s window of record time sliding every 6 s: slide_id, word, cnt."""
     topics = list(topics)
-    recs = distinct_records(read_stream(spark, folder, "topic_records").where(F.col("topic").isin(topics)))
-    tokens = recs.select("timestamp", F.explode(split_tokens(decode_utf8("value"))).alias("word"))
-    got = _run_window_counts(spark, "kafka_window_word_count", live.windowed_counts(tokens, "timestamp", window))
+    count = lambda stream, run: live.record_window_counts(stream, run, topics, window)
+    counts = live.read_batch_word_counts(spark, _run(spark, folder, "kafka_window_word_count", count, "topic_records"))
     last = windows.horizon(records(spark, folder, topics, columns=[]), window)
-    return got.where(F.col("slide_id") <= last).select("slide_id", "word", "cnt")
-
-
-def window_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Word counts per 12 s window sliding every 6 s, kept in checkpointed window state: slide_id, word, cnt."""
-    return _window_counts(spark, folder, "window_word_count", window)
-
-
-def window_rows_word_count(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Raw lines put into every window that holds them, then counted per window: slide_id, word, cnt.
-
-    A streaming window aggregate copies each row into each of its windows
-    before it aggregates, which is windowing the raw lines first.
-    """
-    return _window_counts(spark, folder, "window_rows_word_count", window)
+    return windows.window_sum(counts, ["word"], window=window, last=last)
 
 
 def window_word_count_filtered(
     spark: SparkSession, folder: str, state_partitions: int = 2, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Window counts carried slide to slide with words not above zero evicted: slide_id, word, cnt.
-
-    The window state is held in ``state_partitions`` hash partitions of the
-    word; 2 keeps the classic layout, and large streams should raise it.
-    """
-    run = job_folder(spark, "window_word_count_filtered")
-    state = live.IncrementalWindow(f"{run}/window", window, -1, True, state_partitions, show=True)
-    run_available(state.writer(read_stream(spark, folder, "line_feed")), f"{run}/checkpoint")
+    """Window counts carried slide to slide with words not above zero evicted: slide_id, word, cnt."""
+    state = live.IncrementalWindow(job_folder(spark, "window_word_count_filtered"), window, -1, True, state_partitions, show=True)
+    run_available(state.writer(read_stream(spark, folder, "line_feed")), f"{state.path}/checkpoint")
     last = batched_lines(spark, folder, columns=("line_id", "arrived_at")).agg(F.max("batch_id")).first()[0]
     if last is not None:
         state.close_through(spark, last // window.slide_batches)
@@ -171,66 +107,58 @@ def window_word_count_filtered(
 
 
 def running_word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Word totals per source since the start, in checkpointed state: source, word, cnt."""
-    run = job_folder(spark, "running_word_count_by_source")
-    totals = SnapshotTable(f"{run}/totals")
-    tokens = split_words(distinct_lines(read_stream(spark, folder, "line_feed")), keep=["source"], pos=None)
-    counts = tokens.groupBy("source", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda df, epoch_id: totals.write(df, epoch_id))
-    run_available(writer, f"{run}/checkpoint")
-    return _snapshot(spark, totals, "source string, word string, cnt bigint")
+    """Word totals per source since the start: source, word, cnt."""
+    run = _run(spark, folder, "running_word_count_by_source", lambda stream, run: jobs.running_counts(stream, run, ["source"]))
+    return summed_parts(spark, f"{run}/counts", "source string, word string, cnt bigint", ["source", "word"])
 
 
 # ---------------------------------------------------------------- queue
 
+QUEUE_SUMS = "batch_id bigint, total bigint, n bigint"
 
-def queue_batch_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of all queued datasets pending in each 4 s batch, printed per trigger: batch_id, total, n."""
-    run = job_folder(spark, "queue_batch_sum")
-    out = f"{run}/sums"
+
+def _queue_sums(stream: DataFrame, run: str) -> DataStreamWriter:
+    """Sum and number of the queued values of each 4 s batch, printed batch by batch."""
 
     def write(df: DataFrame, epoch_id: int) -> None:
         sums = df.groupBy(batch_id("enqueued_at", QUEUE_BATCH_SECONDS).alias("batch_id")).agg(
             F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
         )
-        fan_out(sums, [lambda d: preview(d.orderBy("batch_id"), epoch_id), lambda d: overwrite_epoch(d, out, epoch_id)])
+        overwrite_epoch(sums, f"{run}/sums", epoch_id)
+        stored = read_parts(df.sparkSession, f"{run}/sums", f"{QUEUE_SUMS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
+        preview(stored.drop(EPOCH), "batch_id", [F.col("total")])
 
-    run_available(read_stream(spark, folder, "queue_datasets").writeStream.foreachBatch(write), f"{run}/checkpoint")
-    return _summed(spark, out, "batch_id bigint, total bigint, n bigint", ["batch_id"], ["total", "n"])
+    return stream.writeStream.foreachBatch(write)
 
 
-def queue_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Running total after every 4 s batch, empty ones included, from checkpointed per-batch sums.
+def queue_batch_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of all queued datasets pending in each 4 s batch: batch_id, total, n."""
+    run = _run(spark, folder, "queue_batch_sum", _queue_sums, "queue_datasets")
+    return summed_parts(spark, f"{run}/sums", QUEUE_SUMS, ["batch_id"])
 
-    The state store keeps one sum per batch; each trigger turns that
-    state into the dense running series and writes it as a new version.
-    """
-    run = job_folder(spark, "queue_running_total")
-    totals = SnapshotTable(f"{run}/totals")
-    per_batch = read_stream(spark, folder, "queue_datasets").groupBy(
-        batch_id("enqueued_at", QUEUE_BATCH_SECONDS).alias("batch_id")
-    ).agg(F.coalesce(F.sum(F.col("value").cast("bigint")), F.lit(0)).alias("total"))
-    writer = per_batch.writeStream.outputMode("complete").foreachBatch(
-        lambda df, epoch_id: totals.write(running_totals_of(df), epoch_id)
-    )
-    run_available(writer, f"{run}/checkpoint")
-    return _snapshot(spark, totals, "batch_id bigint, total bigint, running bigint")
+
+def queue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total after every 4 s batch, empty ones included, from the stored per-batch sums."""
+    run = _run(spark, folder, "queue_running_total", _queue_sums, "queue_datasets")
+    sums = summed_parts(spark, f"{run}/sums", QUEUE_SUMS, ["batch_id"])
+    return running_totals_of(sums.select("batch_id", F.coalesce("total", F.lit(0)).alias("total")))
 
 
 # ---------------------------------------------------------------- per-word state merged per trigger
 
 
-def _run_in_drops(spark: SparkSession, folder: str, run: str, make_writer, drops: int) -> None:
-    """Land the stored lines in ``drops`` arrival-time slices, running the job once per slice on one checkpoint."""
-    lines = read_lines(spark, folder)
-    for arrived in drop_filters("arrived_at", time_cuts(lines, "arrived_at", drops, LINE_BATCH_SECONDS)):
-        land_drop(lines.where(arrived), f"{run}/landing")
-        run_available(make_writer(read_stream(spark, f"{run}/landing", "line_feed")), f"{run}/checkpoint")
+def _each_batch_of_tokens(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Give ``handle`` the tokens (batch_id, word) of every trigger's new lines."""
 
+    def write(lines: DataFrame, epoch_id: int) -> None:
+        handle(split_words(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)), keep=["batch_id"], pos=None), epoch_id)
 
-def _batch_tokens(stream: DataFrame) -> DataFrame:
-    lines = distinct_lines(stream).withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
-    return split_words(lines, keep=["batch_id"], pos=None)
+    return each_line_once(stream, run, write)
+
+
+def _snapshot(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
+    got = table.read(spark)
+    return spark.createDataFrame([], schema) if got is None else got
 
 
 def merge_first_seen(old: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -249,73 +177,45 @@ def merge_first_seen(old: DataFrame | None, new: DataFrame) -> DataFrame:
     )
 
 
-def new_words_per_batch(spark: SparkSession, folder: str, drops: int = 2) -> DataFrame:
+def new_words_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's first 3 s batch and its count there, with seen words kept in a durable table: batch_id, word, cnt."""
-    run = job_folder(spark, "new_words_per_batch")
-    seen = SnapshotTable(f"{run}/seen")
 
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        def write(df: DataFrame, epoch_id: int) -> None:
-            per_batch = df.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("cnt"))
-            firsts = per_batch.groupBy("word").agg(
-                F.min("batch_id").alias("batch_id"), F.min_by("cnt", "batch_id").cast("bigint").alias("cnt")
-            ).select("batch_id", "word", "cnt")
-            seen.merge(firsts, epoch_id, merge_first_seen)
+    def find(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(tokens: DataFrame, epoch_id: int) -> None:
+            per_batch = tokens.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("cnt"))
+            firsts = per_batch.groupBy("word").agg(F.min("batch_id").alias("batch_id"), F.min_by("cnt", "batch_id").cast("bigint").alias("cnt"))
+            SnapshotTable(f"{run}/first").merge(firsts.select("batch_id", "word", "cnt"), epoch_id, merge_first_seen)
 
-        return _batch_tokens(stream).writeStream.foreachBatch(write)
+        return _each_batch_of_tokens(stream, run, write)
 
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    return _snapshot(spark, seen, "batch_id bigint, word string, cnt bigint")
+    run = _run(spark, folder, "new_words_per_batch", find)
+    return _snapshot(spark, SnapshotTable(f"{run}/first"), live.BATCH_COUNTS)
 
 
-def decayed_word_count(
-    spark: SparkSession, folder: str, half_life_batches: float = 200, drops: int = 2
-) -> DataFrame:
+def decayed_word_count(spark: SparkSession, folder: str, half_life_batches: float = 200) -> DataFrame:
     """Per-word score halving every ``half_life_batches`` batches, folded trigger by trigger: word, score, cnt.
 
-    The durable state holds each word's score as of the newest batch seen
-    (``as_of``). A trigger whose newest batch is ``B`` scales every score by
-    ``d ** (B - as_of)`` and adds ``n(b) * d ** (B - b)`` for its own
-    batches, which is the batch-by-batch fold ``s(b) = d * s(b - 1) + n(b)``.
+    Each trigger stores every word's score as of the trigger's newest batch
+    ``B``: the sum of ``n(b) * d ** (B - b)`` over its batches, which is the
+    fold ``s(b) = d * s(b - 1) + n(b)``. When read, all parts are aged to the
+    newest batch of all.
     """
-    decay = 2.0 ** (-1.0 / half_life_batches)
-    run = job_folder(spark, "decayed_word_count")
-    scores = SnapshotTable(f"{run}/scores")
-
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        def write(df: DataFrame, epoch_id: int) -> None:
-            newest = df.agg(F.max("batch_id")).first()[0]
-            session = df.sparkSession
-            prev = scores.read(session, scores.latest(session, before=epoch_id))
-            if prev is not None:
-                as_of = prev.agg(F.max("as_of")).first()[0]
-                newest = as_of if newest is None else max(newest, as_of)
-            if newest is None:
-                return
-            weight = F.pow(F.lit(decay), (F.lit(newest) - F.col("batch_id")).cast("double"))
-            fresh = df.groupBy("word").agg(
-                F.sum(weight).alias("score"), F.count(F.lit(1)).alias("cnt")
-            )
-            if prev is None:
-                merged = fresh
-            else:
-                o, n = prev.alias("o"), fresh.alias("n")
-                aged = F.col("o.score") * F.pow(F.lit(decay), (F.lit(newest) - F.col("o.as_of")).cast("double"))
-                merged = o.join(n, "word", "full_outer").select(
-                    "word",
-                    (F.coalesce(aged, F.lit(0.0)) + F.coalesce(F.col("n.score"), F.lit(0.0))).alias("score"),
-                    (F.coalesce(F.col("o.cnt"), F.lit(0)) + F.coalesce(F.col("n.cnt"), F.lit(0))).alias("cnt"),
-                )
-            scores.write(
-                merged.select("word", F.col("score").cast("double"), F.col("cnt").cast("bigint"),
-                              F.lit(newest).cast("bigint").alias("as_of")),
-                epoch_id,
-            )
-
-        return _batch_tokens(stream).writeStream.foreachBatch(write)
-
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    return _snapshot(spark, scores, "word string, score double, cnt bigint, as_of bigint").select("word", "score", "cnt")
+    decay = F.lit(2.0 ** (-1.0 / half_life_batches))
+
+    def fold(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(tokens: DataFrame, epoch_id: int) -> None:
+            newest = tokens.agg(F.max("batch_id")).first()[0]
+            if newest is not None:
+                weight = F.pow(decay, (F.lit(newest) - F.col("batch_id")).cast("double"))
+                scores = tokens.groupBy("word").agg(F.sum(weight).alias("score"), F.count(F.lit(1)).alias("cnt"))
+                overwrite_epoch(scores.withColumn("as_of", F.lit(newest).cast("bigint")), f"{run}/scores", epoch_id)
+
+        return _each_batch_of_tokens(stream, run, write)
+
+    parts = read_parts(spark, f"{_run(spark, folder, 'decayed_word_count', fold)}/scores", "word string, score double, cnt bigint, as_of bigint")
+    newest = parts.agg(F.max("as_of")).scalar()
+    aged = parts.withColumn("score", F.col("score") * F.pow(decay, (newest - F.col("as_of")).cast("double")))
+    return aged.groupBy("word").agg(F.sum("score").alias("score"), F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 # ---------------------------------------------------------------- sketches
@@ -331,37 +231,29 @@ def _add_words(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return (new if old is None else old.unionByName(new)).distinct()
 
 
-def approx_word_totals(spark: SparkSession, folder: str, drops: int = 2) -> DataFrame:
+def approx_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running word totals from a count-min sketch kept across triggers: word, est_cnt.
 
     Each trigger adds its cells into a durable sketch of fixed size and its
     words into the exact set of words seen; estimates are the smallest of a
     word's cells, never below its count.
     """
-    run = job_folder(spark, "approx_word_totals")
-    sketch, words = SnapshotTable(f"{run}/sketch"), SnapshotTable(f"{run}/words")
-
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        def write(df: DataFrame, epoch_id: int) -> None:
-            df.persist()
-            try:
-                sketch.merge(approx.count_min_table(df), epoch_id, _add_cells)
-                words.merge(df.select("word").distinct(), epoch_id, _add_words)
-            finally:
-                df.unpersist()
-
-        return _batch_tokens(stream).writeStream.foreachBatch(write)
-
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    table, seen = sketch.read(spark), words.read(spark)
+
+    def sketch(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(tokens: DataFrame, epoch_id: int) -> None:
+            SnapshotTable(f"{run}/sketch").merge(approx.count_min_table(tokens), epoch_id, _add_cells)
+            SnapshotTable(f"{run}/words").merge(tokens.select("word").distinct(), epoch_id, _add_words)
+
+        return _each_batch_of_tokens(stream, run, write)
+
+    run = _run(spark, folder, "approx_word_totals", sketch)
+    table, seen = SnapshotTable(f"{run}/sketch").read(spark), SnapshotTable(f"{run}/words").read(spark)
     if table is None or seen is None:
         return spark.createDataFrame([], "word string, est_cnt bigint")
     return approx.count_min_estimates(seen, table)
 
 
-def approx_distinct_words_per_window(
-    spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW, drops: int = 2
-) -> DataFrame:
+def approx_distinct_words_per_window(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Estimated distinct words per sliding window from HLL sketches kept per batch: slide_id, est_distinct.
 
     Each trigger stores one sketch per 3 s batch it read; a batch that two
@@ -369,29 +261,21 @@ def approx_distinct_words_per_window(
     unions the sketches of its batches, so the state per batch is one sketch
     whatever the number of words.
     """
-    run = job_folder(spark, "approx_distinct_words_per_window")
-    out = f"{run}/sketches"
-
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        def write(df: DataFrame, epoch_id: int) -> None:
-            sketches = df.groupBy("batch_id").agg(F.hll_sketch_agg("word", approx.HLL_LG_K).alias("sketch"))
-            overwrite_epoch(sketches, out, epoch_id)
-
-        return _batch_tokens(stream).writeStream.foreachBatch(write)
-
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "slide_id bigint, est_distinct double")
-    per_batch = spark.read.parquet(out).select("batch_id", "sketch")
-    last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
-    slid = windows.with_slides(per_batch, window, last)
-    return slid.groupBy("slide_id").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est_distinct")
-    )
+
+    def sketch(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(tokens: DataFrame, epoch_id: int) -> None:
+            sketches = tokens.groupBy("batch_id").agg(F.hll_sketch_agg("word", approx.HLL_LG_K).alias("sketch"))
+            overwrite_epoch(sketches, f"{run}/sketches", epoch_id)
+
+        return _each_batch_of_tokens(stream, run, write)
+
+    run = _run(spark, folder, "approx_distinct_words_per_window", sketch)
+    slid = windows.with_slides(read_parts(spark, f"{run}/sketches", "batch_id bigint, sketch binary"), window, _last_slide(spark, folder, window))
+    return slid.groupBy("slide_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("est_distinct"))
 
 
 def heavy_hitters_per_window(
-    spark: SparkSession, folder: str, share: float = 0.01, window: SlidingWindow = DEFAULT_WINDOW, drops: int = 2
+    spark: SparkSession, folder: str, share: float = 0.01, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Words holding at least ``share`` of a sliding window's tokens, with bounded state per batch.
 
@@ -403,30 +287,21 @@ def heavy_hitters_per_window(
     short by less than ``share / 2`` of the window. Returns slide_id, word, est_cnt.
     """
     half = share / 2
-    run = job_folder(spark, "heavy_hitters_per_window")
-    kept, totals_out = f"{run}/candidates", f"{run}/totals"
-
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        def write(df: DataFrame, epoch_id: int) -> None:
-            counts = df.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-            counts.persist()
-            try:
-                totals = counts.groupBy("batch_id").agg(F.sum("cnt").cast("bigint").alias("_n"))
-                candidates = counts.join(totals, "batch_id").where(F.col("cnt") >= F.lit(half) * F.col("_n"))
-                overwrite_epoch(candidates.select("batch_id", "word", "cnt"), kept, epoch_id)
-                overwrite_epoch(totals, totals_out, epoch_id)
-            finally:
-                counts.unpersist()
-
-        return _batch_tokens(stream).writeStream.foreachBatch(write)
-
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    if not path_exists(spark, totals_out):
-        return spark.createDataFrame([], "slide_id bigint, word string, est_cnt bigint")
-    last = windows.horizon(batched_lines(spark, folder, columns=("line_id", "arrived_at")), window)
-    candidates = spark.read.schema("batch_id bigint, word string, cnt bigint, epoch bigint").parquet(kept)
-    batch_tokens = spark.read.parquet(totals_out).groupBy("batch_id").agg(F.sum("_n").cast("bigint").alias("_n"))
-    estimates = windows.window_sum(candidates.select("batch_id", "word", "cnt"), ["word"], window=window, last=last)
+
+    def keep(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(tokens: DataFrame, epoch_id: int) -> None:
+            counts = tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+            totals = counts.groupBy("batch_id").agg(F.sum("cnt").cast("bigint").alias("_n"))
+            overwrite_epoch(totals, f"{run}/totals", epoch_id)
+            candidates = counts.join(totals, "batch_id").where(F.col("cnt") >= F.lit(half) * F.col("_n"))
+            overwrite_epoch(candidates.select("batch_id", "word", "cnt"), f"{run}/candidates", epoch_id)
+
+        return _each_batch_of_tokens(stream, run, write)
+
+    run = _run(spark, folder, "heavy_hitters_per_window", keep)
+    last = _last_slide(spark, folder, window)
+    estimates = windows.window_sum(read_parts(spark, f"{run}/candidates", live.BATCH_COUNTS), ["word"], window=window, last=last)
+    batch_tokens = summed_parts(spark, f"{run}/totals", "batch_id bigint, _n bigint", ["batch_id"])
     window_tokens = windows.window_sum(batch_tokens, [], "_n", window=window, last=last)
     return (
         estimates.join(window_tokens, "slide_id")
@@ -439,60 +314,37 @@ def heavy_hitters_per_window(
 
 
 def event_time_window_word_count(
-    spark: SparkSession,
-    folder: str,
-    delay_seconds: float = 600,
-    window_seconds: int = 12,
-    slide_seconds: int = 6,
-    drops: int = 1,
+    spark: SparkSession, folder: str, delay_seconds: float = 600, window_seconds: int = 12, slide_seconds: int = 6
 ) -> DataFrame:
     """Sliding-window word counts by send time with a watermark that advances every 3 s batch.
 
-    Each trigger stores the largest send time of every batch it read. A
-    batch's watermark is the largest send time of all earlier batches, from
-    this trigger and the stored ones, minus ``delay_seconds``; a line counts
-    in a window only if the window ends after that watermark, so late lines
-    are dropped from closed windows. Each trigger writes its partial window
-    counts and keeps no window state, so a closed window holds nothing.
-    Returns window_start, word, cnt.
+    A batch's watermark is the largest send time of all earlier batches minus
+    ``delay_seconds``; a line counts in a window only if the window ends after
+    that watermark. Each trigger stores the largest send time of every batch
+    it read, and its counts per batch and window; the watermark is applied
+    when they are read, so it does not depend on the order in which lines
+    reached the job. Returns window_start, word, cnt.
     """
-    run = job_folder(spark, "event_time_window_word_count")
-    maxima, counts_out = f"{run}/batch_max", f"{run}/counts"
     slide_us = slide_seconds * 1_000_000
     per_window = window_seconds // slide_seconds
-    delay_us = int(delay_seconds * 1_000_000)
 
-    def make_writer(stream: DataFrame) -> DataStreamWriter:
-        lines = distinct_lines(stream).where(F.col("sent_at").isNotNull()).withColumn(
-            "batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)
-        )
-
-        def write(df: DataFrame, epoch_id: int) -> None:
-            df.persist()
-            try:
-                here = df.groupBy("batch_id").agg(F.max(F.unix_micros("sent_at")).alias("max_sent"))
-                known = here
-                if path_exists(spark, maxima):
-                    stored = spark.read.schema("batch_id bigint, max_sent bigint, epoch bigint").parquet(maxima)
-                    known = stored.where(F.col("epoch") != epoch_id).select("batch_id", "max_sent").unionByName(here)
-                known = known.groupBy("batch_id").agg(F.max("max_sent").alias("max_sent"))
-                marks = running_agg(known, "batch_id", "max_sent", "seen", how="max", exclusive=True).select(
-                    "batch_id", (F.col("seen") - F.lit(delay_us)).alias("watermark")
-                )
-                first = floor_div(F.unix_micros("sent_at"), slide_us)
-                windowed = (
-                    df.join(marks, "batch_id", "left")
-                    .select("watermark", "line", F.explode(F.sequence(first - F.lit(per_window - 1), first)).alias("w"))
-                    .where(F.col("watermark").isNull() | ((F.col("w") + F.lit(per_window)) * F.lit(slide_us) > F.col("watermark")))
-                )
-                counts = split_words(windowed, keep=["w"], pos=None).groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt"))
-                overwrite_epoch(counts, counts_out, epoch_id)
-                overwrite_epoch(here, maxima, epoch_id)
-            finally:
-                df.unpersist()
-
-        return lines.writeStream.foreachBatch(write)
-
-    _run_in_drops(spark, folder, run, make_writer, drops)
-    summed = _summed(spark, counts_out, "w bigint, word string, cnt bigint", ["w", "word"], ["cnt"])
+    def count(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(lines: DataFrame, epoch_id: int) -> None:
+            sent = lines.where(F.col("sent_at").isNotNull()).withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
+            overwrite_epoch(sent.groupBy("batch_id").agg(F.max(F.unix_micros("sent_at")).alias("max_sent")), f"{run}/batch_max", epoch_id)
+            first = floor_div(F.unix_micros("sent_at"), slide_us)
+            windowed = sent.select("batch_id", "line", F.explode(F.sequence(first - F.lit(per_window - 1), first)).alias("w"))
+            counts = split_words(windowed, keep=["batch_id", "w"], pos=None).groupBy("batch_id", "w", "word").agg(F.count(F.lit(1)).alias("cnt"))
+            overwrite_epoch(counts, f"{run}/counts", epoch_id)
+
+        return each_line_once(stream, run, write)
+
+    run = _run(spark, folder, "event_time_window_word_count", count)
+    newest = read_parts(spark, f"{run}/batch_max", "batch_id bigint, max_sent bigint").groupBy("batch_id").agg(F.max("max_sent").alias("max_sent"))
+    marks = running_agg(newest, "batch_id", "max_sent", "seen", how="max", exclusive=True).select(
+        "batch_id", (F.col("seen") - F.lit(int(delay_seconds * 1_000_000))).alias("watermark")
+    )
+    counts = read_parts(spark, f"{run}/counts", "batch_id bigint, w bigint, word string, cnt bigint").join(marks, "batch_id", "left")
+    open_windows = F.col("watermark").isNull() | ((F.col("w") + F.lit(per_window)) * F.lit(slide_us) > F.col("watermark"))
+    summed = counts.where(open_windows).groupBy("w", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     return summed.select(F.timestamp_micros(F.col("w") * F.lit(slide_us)).alias("window_start"), "word", "cnt")

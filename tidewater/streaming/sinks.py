@@ -7,16 +7,18 @@ what that batch id wrote before) or says plainly that it does not.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.sources.streams import list_children, path_exists, remove
 
 # Partition column that records which micro-batch wrote a row.
 EPOCH = "epoch"
+# Partition column that records which query wrote a row.
+WRITER = "writer"
 # Folder prefix of one version of a snapshot table.
 VERSION_PREFIX = "v="
 
@@ -37,25 +39,34 @@ def overwrite_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: Seque
     )
 
 
-def read_epochs(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows all batches wrote with ``overwrite_epoch``, without the epoch column."""
-    return spark.read.parquet(path).select(*columns)
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all triggers wrote with ``overwrite_epoch``; no rows if none wrote any."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
-def fan_out(df: DataFrame, writers: Iterable[Callable[[DataFrame], None]]) -> None:
-    """Feed several outputs from one micro-batch, computing the batch once."""
-    df.persist()
-    try:
-        for write in writers:
-            write(df)
-    finally:
-        df.unpersist()
+def summed_parts(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Partial counts of all triggers added up per key; every other column of ``schema`` is summed."""
+    parts = read_parts(spark, path, schema)
+    return parts.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in parts.columns if c not in keys))
 
 
-def preview(df: DataFrame, epoch_id: int, rows: int = 10) -> None:
-    """Print the first rows of a micro-batch under a header, as a console preview."""
-    print(f"-------------------------------------------\nBatch: {epoch_id}\n-------------------------------------------")
-    df.show(rows, truncate=False)
+def preview(df: DataFrame, by: str, order: Sequence[Column], rows: int = 10) -> None:
+    """Print the first rows of every batch in ``df`` under a header, as a console preview.
+
+    ``by`` names the batch. Only the rows that are printed reach the driver,
+    one partition at a time.
+    """
+    ranked = df.withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("_place") <= rows)
+    shown = [c for c in df.columns if c != by]
+    current = None
+    for row in ranked.orderBy(by, "_place").toLocalIterator():
+        if row[by] != current:
+            current = row[by]
+            print(f"----- {by} {current}: {', '.join(shown)}")
+        print(*(row[c] for c in shown), sep=" | ")
 
 
 @dataclass
@@ -94,7 +105,10 @@ class SnapshotTable:
         return reader.parquet(f"{self.path}/{VERSION_PREFIX}{v}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write one version, then drop versions this table wrote earlier in this run beyond the newest ``keep``."""
+        """Write one version, then drop versions this table wrote earlier in this run beyond the newest ``keep``.
+
+        Versions from before a restart stay: this run did not make them.
+        """
         df.write.mode("overwrite").parquet(f"{self.path}/{VERSION_PREFIX}{version}")
         if version not in self._written:
             self._written.append(version)
@@ -144,9 +158,13 @@ class FileTarget:
         """Append every row, duplicates included. A retried batch appends again."""
         df.write.mode("append").parquet(self.path)
 
-    def append_once(self, df: DataFrame, epoch_id: int) -> None:
-        """Append a micro-batch so that a retry of the same batch id adds nothing twice."""
-        overwrite_epoch(df, self.path, epoch_id)
+    def append_once(self, df: DataFrame, writer: str, epoch_id: int) -> None:
+        """Append a micro-batch so that a retry of the same batch id by the same ``writer`` adds nothing twice.
+
+        Each writer, such as a query with a checkpoint of its own, has its own
+        partitions, so several may append to one table.
+        """
+        overwrite_epoch(df.withColumn(WRITER, F.lit(writer)), self.path, epoch_id, [WRITER])
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         return spark.read.parquet(self.path).select(*columns)
