@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import list_column, text_blocks
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 400_000
@@ -255,7 +255,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        whole_texts(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .mapInArrow(encode_batches, f"id {id_type}, token_ids array<int>, token_ends array<int>")
         .withColumnRenamed("id", id_col)
     )

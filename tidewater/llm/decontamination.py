@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import ALNUM_WORD, list_column, lower_ascii, ranges_to_mask, text_blocks, word_spans
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 
 WINDOW_WORDS = 10
 MAX_ITEM_BYTES = 64 << 20
@@ -121,7 +121,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     batch_item_type = pa.string() if item_type.simpleString() == "string" else pa.int64()
     kind = "string" if item_type.simpleString() == "string" else "bigint"
     schema = f"id {doc_type}, n_words bigint, n_hit bigint, item_ids array<{kind}>, span_starts array<int>, span_ends array<int>"
-    return docs.select(F.col(doc_id).alias("id"), F.col(text_col).alias("text")).mapInArrow(scan, schema).withColumnRenamed("id", doc_id)
+    return whole_texts(docs).select(F.col(doc_id).alias("id"), F.col(text_col).alias("text")).mapInArrow(scan, schema).withColumnRenamed("id", doc_id)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.arrays import SPACED_WORD, gram_hashes, list_column, lower_ascii, mix, prefix_hashes, range_hashes, text_blocks, word_spans
 from tidewater.llm.filters import KeySet
 from tidewater.llm.graph import connected_components
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
 SHINGLE_WORDS = 5
@@ -258,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "jaccard-join")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    docs = whole_texts(docs).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     summaries(docs).distinct().write.parquet(f"{folder}/summaries")
     known = spark.read.parquet(f"{folder}/summaries")
 

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import text_blocks
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 
 DIMENSIONS = 512
 UNKNOWN = "und"
 _SYMBOLS = 128
-_TEXTS_AT_ONCE = 512
-_TRIPLES_AT_ONCE = 8192
+_TEXTS_AT_ONCE = 256
+_TRIPLES_AT_ONCE = 4096
 
 _tables: dict[str, np.ndarray] = {}
 
@@ -116,7 +116,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tolist() for v in sums.values()])], ["lang", "vector"])
 
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    rows = whole_texts(docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     parts = rows.mapInArrow(bundle, "lang string, vector array<double>")
     summed = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     vectors: dict[str, np.ndarray] = {}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import SPACED_WORD, lower_ascii, prefix_hashes, range_hashes, text_blocks, word_spans
 from tidewater.llm.recurrent import END, Network, Trainer, log_probabilities, side_by_side
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
 SINGLE_WORDS = 31  # most frequent words with a class of their own
@@ -50,13 +50,25 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, ending, times) over the column ``text``, with the end of each text as a word."""
 
+    def added_up(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        words, endings, times = (np.concatenate(c) for c in zip(*held))
+        word, at, same = np.unique(words, return_index=True, return_inverse=True)
+        total = np.bincount(same, weights=times).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(endings[at]), pa.array(total)], ["word", "ending", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            parts = [(words, endings) for _, words, endings, _ in _words(batch.column(0))]
-            words, endings = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
-            word, at, times = np.unique(words, return_index=True, return_counts=True)
-            arrays = [np.append(word, np.uint64(END_WORD)).view(np.int64), np.append(endings[at], 0).astype(np.int32), np.append(times, batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["word", "ending", "times"])
+            for _, words, endings, border in _words(batch.column(0)):
+                texts = len(border) - 1
+                held.append((words, endings, np.full(len(words), 1)))
+                held.append((np.array([END_WORD], np.uint64), np.zeros(1, np.int32), np.array([texts])))
+                size += len(words)
+            if size >= STREAM_TOKENS:
+                yield added_up(held)
+                held, size = [], 0
+        if held:
+            yield added_up(held)
 
     counted = docs.select("text").mapInArrow(count, "word long, ending int, times long")
     return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("times").alias("times")).where("times > 0")
@@ -178,18 +190,18 @@ def _partial_scores(docs: DataFrame, table: WordTable, net: Network) -> DataFram
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = np.log10(np.maximum(table.class_tokens, 1))
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            held: list[tuple[np.ndarray, ...]] = []
-            size = 0
             for first, words, endings, border in _words(batch.column(1)):
                 held.append((ids[first : first + len(border) - 1], words, table.classes(words, endings), np.diff(border)))
                 size += len(words)
                 if size >= STREAM_TOKENS:
                     yield from _score_texts(held, table, net, share)
                     held, size = [], 0
-            if held:
-                yield from _score_texts(held, table, net, share)
+        if held:
+            yield from _score_texts(held, table, net, share)
 
     return docs.mapInArrow(score, SCORES)
 
@@ -243,7 +255,7 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", id_col: str = "
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "language-model")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    docs = whole_texts(docs).select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     known = docs.where(~F.col("held_out"))
     count_words(known).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")

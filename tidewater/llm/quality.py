@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import text_blocks
 from tidewater.llm.filters import sent_to_all
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
 ORDER = 3
@@ -133,7 +133,7 @@ def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     path = job_folder(spark, "perplexity")
     trusted = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = whole_texts(docs).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     model = kneser_ney(gram_counts(rows.join(sent_to_all(trusted, BROADCAST_ROWS), "id", "left_semi")))
     rows.select("id", "lang", perplexity("text", model).alias("perplexity")).write.parquet(path)
     scored = spark.read.parquet(path)

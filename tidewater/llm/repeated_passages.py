@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import prefix_hashes, range_hashes, ranges_to_mask, rolling_hashes, text_blocks, window_minima
 from tidewater.llm.filters import KeySet, sent_to_all
-from tidewater.llm.tables import read_corpus
+from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
 LENGTH = 100
 ANCHOR_BYTES = 16
 CHUNK_BYTES = 1 << 20
+STRETCHES_AT_ONCE = 200_000  # in which a task looks for equal ones before it sends them on
 GROUP_STRETCHES = 200_000  # stretches around one anchor, beyond which they are shared out
 CROWDED_ANCHORS = 1_000_000  # rows of such anchors that may be sent to every task
 
@@ -127,11 +128,18 @@ def _stretches(docs: DataFrame, originals: KeySet, repeated: KeySet, length: int
     the others are known to be repeated and have no text.
     """
 
+    def firsts_only(parts: list[tuple[np.ndarray, ...]], texts: list[bytes | None]) -> pa.RecordBatch:
+        anchor, doc, start, count, digest = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((start, doc, digest))
+        for k in order[1:][digest[order[1:]] == digest[order[:-1]]].tolist():
+            texts[k] = None
+        return _stretch_batch(anchor, doc, start, count, texts)
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, texts = [], []
         for batch in batches:
             batch = batch.filter(pa.array(originals.holds(batch.column(0).to_numpy(zero_copy_only=False))))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            parts, texts = [], []
             for first, _, data, offsets in text_blocks(batch.column(1)):
                 prefix = prefix_hashes(data)
                 start, count, anchor = anchored_stretches(data, offsets, prefix, length)
@@ -142,14 +150,11 @@ def _stretches(docs: DataFrame, originals: KeySet, repeated: KeySet, length: int
                 raw = data.tobytes()
                 texts += [raw[a:b] for a, b in zip(start.tolist(), stop.tolist())]
                 parts.append((anchor, ids[first + row], start - offsets[row], count, range_hashes(prefix, start, stop)))
-            if not texts:
-                continue
-            anchor, doc, start, count, digest = (np.concatenate(c) for c in zip(*parts))
-            order = np.lexsort((start, doc, digest))
-            again = order[1:][digest[order[1:]] == digest[order[:-1]]]
-            for k in again.tolist():
-                texts[k] = None
-            yield _stretch_batch(anchor, doc, start, count, texts)
+            if len(texts) >= STRETCHES_AT_ONCE:
+                yield firsts_only(parts, texts)
+                parts, texts = [], []
+        if texts:
+            yield firsts_only(parts, texts)
 
     return docs.mapInArrow(stretches, STRETCH)
 
@@ -200,7 +205,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "repeated-passages")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    docs = whole_texts(docs).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
 
     digests = docs.select("doc", F.octet_length("text").cast("long").alias("size"), F.md5(F.col("text").cast("binary")).alias("digest")).where(F.col("size") >= length)
     digests.write.parquet(f"{folder}/digests")
