@@ -61,7 +61,8 @@ def test_long_pieces(library, ranks, size):
 def test_rows_with_nulls_repeats_and_other_columns(spark, ranks, library):
     rows = [(1, "It's 10 o'clock,\n  isn't it?", 5), (2, None, 5), (None, "x", 5), (3, "", 5), (1, "It's 10 o'clock,\n  isn't it?", 5), (4, "né " * 5000, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
-    found = bpe.encode(docs, ranks).withColumn("decoded", bpe.decode("token_ids", ranks)).collect()
+    found = bpe.encode(docs, ranks, decoded=True).withColumn("again", bpe.decode("token_ids", ranks)).collect()
+    assert all(r.decoded == r.again for r in found)
     want = sorted((i is not None, i or 0, library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows)
     assert sorted((r.doc_id is not None, r.doc_id or 0, r.token_ids, bytes(r.decoded)) for r in found) == want
     for r in found:

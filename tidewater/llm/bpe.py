@@ -28,7 +28,7 @@ from tidewater.llm.arrays import list_column, text_blocks
 from tidewater.llm.tables import read_corpus, whole_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000  # twice, with those of the generation before
 CACHED_PIECE_BYTES = 48
 LONG_PIECE_BYTES = 400
 NO_PAIR = 1 << 40
@@ -158,16 +158,19 @@ class PieceMerger(dict):
     """Cache from a piece's bytes to its token ids, packed as 32-bit integers.
 
     A missing piece is merged pair by pair, lowest rank first and leftmost
-    among equals. The cache is emptied when full, which bounds its memory.
+    among equals. When the cache is full, its pieces become the older
+    generation, of which those that come up again are kept.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, piece: bytes) -> bytes:
-        packed = np.array(self.merge(piece), np.int32).tobytes()
+        packed = self.older.get(piece) or np.array(self.merge(piece), np.int32).tobytes()
         if len(piece) <= CACHED_PIECE_BYTES:
             if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -223,14 +226,19 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every text: (id, token_ids, token_ends), one row per input row.
 
+    With ``decoded``, the column of that name holds the bytes to which the ids
+    decode; this saves sending them to another Python worker.
+
     ``token_ends`` holds the byte position in the text at which each token
     ends, so any range of tokens can be traced back. A null or empty text has
     no tokens; rows with equal or null ids stay apart; other columns of
     ``docs`` are not read.
     """
+    names = ["id", "token_ids", "token_ends", "decoded"][: 3 + decoded]
+    tokens_of = {rank: token for token, rank in ranks.items()}
     lengths = np.zeros(max(ranks.values()) + 1, np.int32)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
@@ -248,28 +256,32 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 row_ends = tokens[np.searchsorted(starts, offsets)]
                 counts = np.diff(row_ends)
                 ends = np.cumsum(lengths[ids], dtype=np.int64) - np.repeat(offsets[:-1], counts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], list_column(ids, counts), list_column(ends.astype(np.int32), counts)],
-                    ["id", "token_ids", "token_ends"],
-                )
+                columns = [batch.column(0)[first:end], list_column(ids, counts), list_column(ends.astype(np.int32), counts)]
+                if decoded:
+                    columns.append(decoded_rows(columns[1], tokens_of))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (
         whole_texts(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(encode_batches, f"id {id_type}, token_ids array<int>, token_ends array<int>")
+        .mapInArrow(encode_batches, f"id {id_type}, token_ids array<int>, token_ends array<int>" + ", decoded binary" * decoded)
         .withColumnRenamed("id", id_col)
     )
 
 
+def decoded_rows(column: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes of each row of token ids, empty for null."""
+    ids, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    valid, token_of = column.is_valid().to_pylist(), tokens.__getitem__
+    return pa.array([b"".join(map(token_of, ids[a:b].tolist() if v else ())) for a, b, v in zip(offsets, offsets[1:], valid)], pa.binary())
+
+
 def decode(token_ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that a column of token ids stands for; no tokens, or null, give an empty value."""
     tokens = {rank: token for token, rank in ranks.items()}
 
     def decode_rows(column: pa.Array) -> pa.Array:
-        token_of = tokens.__getitem__
-        ids, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        valid = column.is_valid().to_pylist()
-        return pa.array([b"".join(map(token_of, ids[a:b].tolist() if v else ())) for a, b, v in zip(offsets, offsets[1:], valid)], pa.binary())
+        return decoded_rows(column, tokens)
 
     return F.arrow_udf(decode_rows, "binary")(token_ids)
 
@@ -280,7 +292,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     ``ids_sha256`` covers the decimal ids joined by blanks, ``decoded_sha256`` the decoded bytes.
     """
     ranks = load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = encode(read_corpus(spark, folder, "documents"), ranks).withColumn("decoded", decode("token_ids", ranks))
+    decoded = encode(read_corpus(spark, folder, "documents"), ranks, decoded=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
