@@ -50,9 +50,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and a digest of the text that they decode to."""
     ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
-    encoded = bpe.encode(docs, ranks)
-    digests = encoded.withColumn("decoded", F.sha2(bpe.decode("token_ids", ranks), 256))
-    return digests.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.col("decoded").alias("text_sha256"))
+    encoded = bpe.encode(docs, ranks, decoded=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
