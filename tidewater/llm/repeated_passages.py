@@ -131,7 +131,9 @@ def _stretches(docs: DataFrame, originals: KeySet, repeated: KeySet, length: int
     def firsts_only(parts: list[tuple[np.ndarray, ...]], texts: list[bytes | None]) -> pa.RecordBatch:
         anchor, doc, start, count, digest = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((start, doc, digest))
-        for k in order[1:][digest[order[1:]] == digest[order[:-1]]].tolist():
+        again = order[1:][digest[order[1:]] == digest[order[:-1]]]
+        anchor[again] = doc[again].view(np.uint64)  # nothing is left to compare, so these rows may go anywhere
+        for k in again.tolist():
             texts[k] = None
         return _stretch_batch(anchor, doc, start, count, texts)
 
