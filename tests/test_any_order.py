@@ -43,6 +43,7 @@ STORED = {
     "window_word_count": (runs.window_word_count, lines.window_word_count),
     "window_rows_word_count": (runs.window_rows_word_count, lines.window_word_count),
     "window_word_count_filtered": (runs.window_word_count_filtered, lines.window_word_count),
+    "window_incremental_stream": (runs.window_incremental_stream, lines.window_incremental),
     "kafka_window_word_count": (runs.kafka_window_word_count, messages.kafka_window_word_count),
     "queue_running_total": (runs.queue_running_total, queue.queue_running_total),
     "new_words_per_batch": (runs.new_words_per_batch, lines.new_words_per_batch),

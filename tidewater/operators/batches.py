@@ -32,10 +32,6 @@ def tumbling_batches(
     )
 
 
-# Steps of a series that one row is expanded into at a time.
-SERIES_BLOCK = 1 << 16
-
-
 def batch_range(df: DataFrame, batch: str = "batch_id", partition_by: Sequence[str] = ()) -> DataFrame:
     """Every batch number from the first to the last present, per ``partition_by``.
 
@@ -43,9 +39,7 @@ def batch_range(df: DataFrame, batch: str = "batch_id", partition_by: Sequence[s
     span covered, not on how many rows arrived.
     """
     bounds = df.groupBy(*partition_by).agg(F.min(batch).alias("_lo"), F.max(batch).alias("_hi"))
-    first = F.floor(F.col("_lo") / F.lit(SERIES_BLOCK)).cast("bigint")
-    last = F.floor(F.col("_hi") / F.lit(SERIES_BLOCK)).cast("bigint")
-    blocks = bounds.withColumn("_block", F.explode(F.sequence(first, last))).repartition("_block", *partition_by)
+    blocks = bounds.withColumn("_block", F.explode(F.sequence(floor_div("_lo", SERIES_BLOCK), floor_div("_hi", SERIES_BLOCK)))).repartition("_block", *partition_by)
     start = F.col("_block") * F.lit(SERIES_BLOCK)
     steps = F.sequence(F.greatest("_lo", start), F.least("_hi", start + F.lit(SERIES_BLOCK - 1)))
     return blocks.select(*partition_by, F.explode(steps).alias(batch))

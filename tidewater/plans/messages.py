@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import decode_utf8, is_valid_utf8, key_label, split_tokens
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
 from tidewater.operators import ordered, windows
+from tidewater.operators.batches import running_sum
 from tidewater.operators.words import count_words, split_words
 from tidewater.session import job_folder
 from tidewater.sources.tables import RECORD_KEY, distinct_records, read_records
@@ -336,6 +337,29 @@ def metrics_reading_anomalies(spark: SparkSession, folder: str, threshold: float
 
 
 
+def device_alert_episodes(spark: SparkSession, folder: str, limit: int = 70, least: int = 2) -> DataFrame:
+    """One alert per device and run of at least ``least`` readings that all reach ``limit``.
+
+    Readings of a device at the same instant count as one, the largest. A run
+    is named by the number of low readings before it, a running sum that is
+    computed in blocks, so a busy device is not one task's work. Returns
+    device, start_ms, last_ms, recovered_ms (NULL while there is no later
+    reading), readings and peak.
+    """
+    parsed = kafka_metrics_parse(spark, folder).where("parsed")
+    readings = parsed.groupBy("device", "event_ms").agg(F.max("reading").alias("reading"))
+    marked = readings.withColumn("_low", (F.col("reading") < F.lit(limit)).cast("bigint"))
+    runs = running_sum(marked, "event_ms", "_low", "_run", ["device"])
+    high = F.when(F.col("_low") == 0, F.col("event_ms"))
+    ends = runs.where("_low = 1").select("device", (F.col("_run") - 1).alias("_run"), F.col("event_ms").alias("recovered_ms"))
+    episodes = runs.groupBy("device", "_run").agg(
+        F.min(high).alias("start_ms"), F.max(high).alias("last_ms"), F.count(high).alias("readings"), F.max(F.when(F.col("_low") == 0, F.col("reading"))).alias("peak")
+    )
+    return episodes.where(F.col("readings") >= F.lit(least)).join(ends, ["device", "_run"], "left").select(
+        "device", "start_ms", "last_ms", "recovered_ms", "readings", "peak"
+    )
+
+
 def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and 3 s batch: partitions read, records, the busiest partition's records and its skew.
 

@@ -61,6 +61,32 @@ def empty_batches(spark: SparkSession, folder: str) -> DataFrame:
     return batches.empty_batches(read_lines(spark, folder), "arrived_at", LINE_BATCH_SECONDS)
 
 
+def batch_capacity_plan(spark: SparkSession, folder: str, capacity: int | None = None) -> DataFrame:
+    """Lines processed and left waiting after every 3 s batch, if a batch can process ``capacity`` lines at most.
+
+    The default capacity is a fifth above the mean number of lines. The
+    backlog after a batch is what arrived beyond capacity since it was last
+    empty, which is a running sum above its own running minimum, so no task
+    has to walk through the whole series. Returns batch_id, arrived,
+    processed, waiting and delay_batches.
+    """
+    lines = batched_lines(spark, folder, columns=("line_id", "arrived_at"))
+    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("arrived"))
+    if capacity is None:
+        total, low, high = counts.agg(F.sum("arrived"), F.min("batch_id"), F.max("batch_id")).first()
+        capacity = 1 if total is None else -(-6 * total // (5 * (high - low + 1)))
+    series = batches.batch_range(counts).join(counts, "batch_id", "left").select("batch_id", F.coalesce("arrived", F.lit(0)).alias("arrived"))
+    beyond = batches.running_sum(series.withColumn("_over", F.col("arrived") - F.lit(capacity)), "batch_id", "_over", "_sum")
+    lowest = running_agg(beyond.withColumn("_minus", -F.col("_sum")), "batch_id", "_minus", "_most", how="max")
+    waiting = F.col("_sum") + F.greatest(F.col("_most"), F.lit(0))
+    left = lowest.select("batch_id", "arrived", "_over", waiting.cast("bigint").alias("waiting"), (F.col("_sum") - F.col("_over")).alias("_before"), F.col("_most"), F.col("_minus"))
+    before = running_agg(left, "batch_id", "_minus", "_most_before", how="max", exclusive=True)
+    waited = F.when(F.col("_most_before").isNull(), F.lit(0)).otherwise(F.col("_before") + F.greatest(F.col("_most_before"), F.lit(0)))
+    return before.select(
+        "batch_id", "arrived", (waited + F.col("arrived") - F.col("waiting")).cast("bigint").alias("processed"), "waiting", F.ceil(F.col("waiting") / F.lit(capacity)).cast("bigint").alias("delay_batches")
+    )
+
+
 def late_line_report(spark: SparkSession, folder: str, allowed_delay_seconds: float = 30) -> DataFrame:
     """Per batch and source, lines whose delivery lag exceeded the allowed delay."""
     lines = batched_lines(spark, folder, columns=("line_id", "arrived_at", "sent_at", "source"))

@@ -95,11 +95,21 @@ def window_word_count_filtered(
     spark: SparkSession, folder: str, state_partitions: int = 2, window: SlidingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Window counts carried slide to slide with words not above zero evicted: slide_id, word, cnt."""
-    state = live.IncrementalWindow(job_folder(spark, "window_word_count_filtered"), window, -1, True, state_partitions, show=True)
+    run = job_folder(spark, "window_word_count_filtered")
+    return _carried(spark, folder, live.IncrementalWindow(run, window, -1, True, state_partitions, show=True))
+
+
+def window_incremental_stream(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Window counts carried slide to slide and corrected by late lines; words that left stay with 0: slide_id, word, cnt."""
+    return _carried(spark, folder, live.IncrementalWindow(job_folder(spark, "window_incremental_stream"), window))
+
+
+def _carried(spark: SparkSession, folder: str, state: live.IncrementalWindow) -> DataFrame:
+    """Run an incremental window over the whole line table, up to the slide of its last batch."""
     run_available(state.writer(read_stream(spark, folder, "line_feed")), f"{state.path}/checkpoint")
     last = batched_lines(spark, folder, columns=("line_id", "arrived_at")).agg(F.max("batch_id")).first()[0]
     if last is not None:
-        state.close_through(spark, last // window.slide_batches)
+        state.close_through(spark, last // state.window.slide_batches)
     return state.result(spark)
 
 
