@@ -145,7 +145,8 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
         names = [*profiles.languages, UNKNOWN]
         return pa.StructArray.from_arrays([pa.array(names).take(pa.array(np.where(some, best, len(names) - 1))), pa.array(score)], ["lang", "score"])
 
-    return F.arrow_udf(predict, "lang string, score double")(text)
+    # Called nondeterministic, it is not run again for a filter on its result.
+    return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(text)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

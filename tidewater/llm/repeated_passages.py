@@ -283,7 +283,8 @@ def without_ranges(text: Column | str, starts: Column | str, ends: Column | str,
             kept.append(raw)
         return pa.array(kept, pa.binary())
 
-    return F.arrow_udf(cut, "binary")(text, starts, ends)
+    # Called nondeterministic, it is not run again for a filter on its result.
+    return F.arrow_udf(cut, "binary").asNondeterministic()(text, starts, ends)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
