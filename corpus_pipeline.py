@@ -36,7 +36,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand in earlier documents; documents with nothing else in them go."""
     cut = docs.join(repeated_passages.repeated_ranges(docs), "doc_id", "left")
-    kept = F.when(F.col("starts").isNull(), F.col("text")).otherwise(repeated_passages.without_ranges("text", "starts", "ends", whole_characters=True).cast("string"))
+    kept = repeated_passages.without_ranges("text", "starts", "ends", whole_characters=True).cast("string")
     rest = cut.withColumn("text", kept).where(F.col("starts").isNull() | (F.trim("text") != ""))
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
