@@ -31,6 +31,18 @@ def test_ranges_equal_a_full_scan(spark, monkeypatch, shared_out):
     assert found == {i: runs for i, runs in repeated_runs(docs, 100).items() if runs}
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_repeated_rows_are_one_document(spark, partitions):
+    """Made-up texts, each in several rows: only what another place holds earlier is repeated."""
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(200)
+    docs = {1: some(500), 2: some(90) + passage, 3: passage + some(300), 4: "y" * 250}
+    table = spark.createDataFrame([row for row in docs.items() for _ in range(3)], "doc_id long, text string").repartition(partitions)
+    found = {r.doc_id: list(zip(r.starts, r.ends)) for r in repeated_ranges(table).collect()}
+    assert found == {i: runs for i, runs in repeated_runs(docs, 100).items() if runs}
+
+
 def test_no_documents(spark):
     assert repeated_ranges(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -125,17 +125,23 @@ def _stretches(docs: DataFrame, originals: KeySet, repeated: KeySet, length: int
     """The text around repeated anchors.
 
     Of equal stretches that a task reads together only the first is sent on;
-    the others are known to be repeated and have no text.
+    the others are known to be repeated and have no text. A stretch met again at
+    its own place comes from a repeated row and is dropped.
     """
 
     def firsts_only(parts: list[tuple[np.ndarray, ...]], texts: list[bytes | None]) -> pa.RecordBatch:
         anchor, doc, start, count, digest = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((start, doc, digest))
-        again = order[1:][digest[order[1:]] == digest[order[:-1]]]
+        before, after = order[:-1], order[1:]
+        equal = digest[after] == digest[before]
+        same_place = equal & (doc[after] == doc[before]) & (start[after] == start[before])
+        again = after[equal & ~same_place]
         anchor[again] = doc[again].view(np.uint64)  # nothing is left to compare, so these rows may go anywhere
         for k in again.tolist():
             texts[k] = None
-        return _stretch_batch(anchor, doc, start, count, texts)
+        kept = np.ones(len(doc), bool)
+        kept[after[same_place]] = False
+        return _stretch_batch(anchor, doc, start, count, texts).filter(pa.array(kept))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, texts = [], []
@@ -173,7 +179,8 @@ def _repeats_among(batch: pa.Table, length: int) -> pa.RecordBatch:
     _, _, data, offsets = next(text_blocks(batch.column("stretch"), 1 << 40))
     prefix = prefix_hashes(data)
     _, first, same = np.unique(range_hashes(prefix, offsets[:-1], offsets[1:]) + share.astype(np.uint64), return_index=True, return_inverse=True)
-    copy = first[same] != np.arange(len(doc))
+    earlier = first[same]
+    copy = (doc[earlier] != doc) | (start[earlier] != start)  # at the same place it is the same row, read twice
     ranges.append((doc[copy], start[copy], start[copy] + count[copy] + length - 1))
 
     _, which, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
