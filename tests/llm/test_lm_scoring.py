@@ -69,6 +69,21 @@ def test_scores(spark, monkeypatch):
         assert r.score < 0
 
 
+def test_every_document_is_learned_from_once(spark):
+    docs = spark.createDataFrame([(k if k < 390 else None, "one made-up text in many copies" if k % 2 else f"text {k}") for k in range(400)], "doc long, text string")
+    shares = [share.collect() for share in lm_scoring.training_shares(docs)]
+    assert sorted(map(str, sum(shares, []))) == sorted(map(str, docs.collect()))
+    assert max(map(len, shares)) < 100
+
+
+def test_any_text_adjusts_the_network(spark):
+    for text in ("a b c", "some words", "more of them"):
+        docs = spark.createDataFrame([(1, text)], "doc long, text string")
+        table = lm_scoring.summarise(lm_scoring.count_words(docs))
+        untrained = recurrent.Network.new((table.class_tokens + 0.5) / (table.class_tokens + 0.5).sum())
+        assert not np.array_equal(lm_scoring.train(docs, table).flat(), untrained.flat())
+
+
 def test_held_out_documents_are_likelier_than_single_words(spark, small):
     found = [r for r in lm_scoring.document_likelihoods(spark, small).collect() if r.held_out]
     assert len(found) > 10 and sum(r.score for r in found) > sum(r.base_score for r in found)

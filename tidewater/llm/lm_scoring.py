@@ -32,8 +32,7 @@ ENDINGS = 95  # most frequent word endings with a class
 CLASSES = 1 + SINGLE_WORDS + ENDINGS + 1  # END first, all other words last
 FREQUENT_WORDS = 1 << 19
 SLOTS = 1 << 22
-TRAINING_ROUNDS = 2
-TRAINED_SHARE = 8  # one in so many training documents adjusts the network in a round
+TRAINING_ROUNDS = 8  # each with its own share of the training documents
 END_WORD = 1  # stands for the end of a text among the word hashes
 STREAM_TOKENS = 1 << 21
 
@@ -152,14 +151,22 @@ def _streams(batches: Iterator[pa.RecordBatch], table: WordTable, column: int) -
         yield joined()
 
 
+def training_shares(docs: DataFrame) -> list[DataFrame]:
+    """The documents of each round: every one is in a single share, and copies of a text are spread over all.
+
+    Documents without an id are dealt by their text.
+    """
+    dealt = F.pmod(F.xxhash64("doc", F.when(F.col("doc").isNull(), F.col("text"))), F.lit(TRAINING_ROUNDS))
+    return [docs.where(dealt == turn) for turn in range(TRAINING_ROUNDS)]
+
+
 def train(docs: DataFrame, table: WordTable) -> Network:
     """Adjust one network on all partitions at once and average the weights, round by round.
 
-    Each round takes other documents: one in TRAINED_SHARE, by a digest of the
-    text, so training grows with the corpus.
+    Over all rounds the network learns from every document once.
     """
     net = Network.new((table.class_tokens + 0.5) / (table.class_tokens + 0.5).sum())
-    for turn in range(TRAINING_ROUNDS):
+    for share in training_shares(docs):
         start = net
 
         def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +178,7 @@ def train(docs: DataFrame, table: WordTable) -> Network:
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([trainer.net.flat().astype(np.float64).tolist()])], ["tokens", "weights"])
 
-        chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(TRAINED_SHARE)) == turn).select("text")
-        parts = chosen.mapInArrow(adjust, "tokens long, weights array<double>").select("tokens", F.posexplode("weights"))
+        parts = share.select("text").mapInArrow(adjust, "tokens long, weights array<double>").select("tokens", F.posexplode("weights"))
         means = parts.groupBy("pos").agg((F.sum(F.col("col") * F.col("tokens")) / F.sum("tokens")).alias("weight")).collect()  # one row per weight
         if means:
             flat = np.zeros(len(means))
