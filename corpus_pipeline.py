@@ -17,12 +17,34 @@ from tidewater.llm.tables import read_corpus
 from tidewater.session import job_folder
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give each document without an id one of its own: above all others or, without room there, below.
+
+    Later stages name the documents to drop or cut by id, so none may lack it.
+    """
+    row = F.monotonically_increasing_id()
+    place, part = row.bitwiseAND((1 << 33) - 1), F.shiftright(row, 33)
+    known = docs.select("doc_id", place.alias("place"), part.alias("part"))
+    missing, low, high, places, parts = known.agg(F.count_if(F.col("doc_id").isNull()), F.min("doc_id"), F.max("doc_id"), F.max("place"), F.max("part")).first()
+    if not missing:
+        return docs
+    low, high, room = low or 0, high or 0, (places + 1) * (parts + 1)
+    number = place * (parts + 1) + part
+    if high + room < 1 << 63:
+        own = F.lit(high + 1).cast("long") + number
+    elif low - room >= -1 << 63:
+        own = F.lit(low - 1).cast("long") - number
+    else:
+        raise ValueError(f"no {room} free ids above {high} or below {low} for documents without one")
+    return docs.withColumn("doc_id", F.coalesce("doc_id", own))
+
+
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in some language; a missing ``lang`` is filled in.
+    """Keep documents written in some language; a missing ``lang`` or ``doc_id`` is filled in.
 
     Documents without text or without any letter go.
     """
-    found = docs.withColumn("found", language_id.identify("text", language_id.learn_profiles(docs)))
+    found = with_ids(docs).withColumn("found", language_id.identify("text", language_id.learn_profiles(docs)))
     named = found.where(F.col("found.lang") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "found.lang"))
     return named.select(docs.columns)
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,6 +27,27 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert passage in cut[70] and passage[5:-5] not in cut[71] and all(cut[k] == rows[k] for k in [*range(40), 60])
 
 
+def test_documents_without_an_id_are_filtered_too(spark, tmp_path):
+    """Made-up texts: a benchmark passage, two copies and a clean text, all without ids."""
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choices("abcdeginorst", k=rng.randrange(2, 8))) for _ in range(n))
+    item, copied, clean = text(20), text(120), text(100)
+    texts = [f"{text(40)} {item} {text(40)}", copied, copied, clean]
+    rows = [(None, t, "xx") for t in texts] + [(k, text(100), "xx") for k in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("n_chars", F.length("text").cast("long"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / str(number)))
+        docs = spark.read.parquet(str(tmp_path / str(number)))
+    assert sorted(r.text for r in docs.collect()) == sorted([copied, clean, *(t for _, t, _ in rows[4:])])
+
+
+def test_new_ids_are_free(spark):
+    for ids in ([None, None, None], [None, 5, None, -3], [None, (1 << 63) - 1, None, 0]):
+        found = [r.doc_id for r in corpus_pipeline.with_ids(spark.createDataFrame([(k,) for k in ids], "doc_id long")).collect()]
+        assert None not in found and len(set(found)) == len(ids) and set(ids) - {None} <= set(found)
+
+
 def test_whole_table(spark, small, odd):
     for folder in (small, odd):
         found = corpus_pipeline.run(spark, folder)
