@@ -32,7 +32,7 @@ from tidewater.sources.streams import drop_filters, land_drop, read_stream, time
 from tidewater.sources.tables import read_lines, read_sensor
 from tidewater.streaming.control import run_available, run_until_marker
 from tidewater.streaming.once import each_line_once, each_record_once
-from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, overwrite_epoch, preview, read_parts, summed_parts
+from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
 
 # Micro-batch interval of the line jobs, in seconds.
 LINE_BATCH_SECONDS = 3
@@ -180,8 +180,8 @@ def upsert_word_state(stream: DataFrame, run: str) -> DataStreamWriter:
         counts = tokens.groupBy("word", "batch_id").agg(F.count(F.lit(1)).alias("cnt"))
         counts = counts.withColumn("block", floor_div("batch_id", BATCH_BLOCK))
         blocks = [row[0] for row in counts.select("block").distinct().collect()]
-        known = read_parts(lines.sparkSession, pairs, f"word string, batch_id bigint, block bigint, {EPOCH} bigint")
-        known = known.where(F.col("block").isin(blocks) & (F.col(EPOCH) != epoch_id)).select("word", "batch_id").distinct()
+        known = read_partitions(lines.sparkSession, pairs, f"word string, batch_id bigint, {EPOCH} bigint", "block", blocks)
+        known = known.where(F.col(EPOCH) != epoch_id).select("word", "batch_id").distinct()
         marked = counts.join(known.withColumn("known", F.lit(True)), ["word", "batch_id"], "left").withColumn("new", F.col("known").isNull())
         snapshot.merge(batch_word_state(marked), epoch_id, merge_word_state)
         overwrite_epoch(counts.select("word", "batch_id", "block"), pairs, epoch_id, ["block"])
@@ -260,9 +260,9 @@ def word_pairs(stream: DataFrame, run: str) -> DataStreamWriter:
 
     def write(lines: DataFrame, epoch_id: int) -> None:
         lines = lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))
-        overwrite_epoch(pair_with_one(split_words(lines, keep=["line_id", "batch_id"])), f"{run}/pairs", epoch_id)
-        stored = read_parts(lines.sparkSession, f"{run}/pairs", f"{WORD_PAIRS}, batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-        preview(stored.select("batch_id", "word", "cnt", "line_id", "pos"), "batch_id", [F.col("line_id"), F.col("pos")])
+        pairs = pair_with_one(split_words(lines, keep=["line_id", "batch_id"]))
+        overwrite_epoch(pairs, f"{run}/pairs", epoch_id)
+        preview(pairs.select("batch_id", "word", "cnt", "line_id", "pos"), "batch_id", [F.col("line_id"), F.col("pos")])
 
     return each_line_once(stream, run, write)
 

@@ -26,7 +26,7 @@ from tidewater.plans.queue import QUEUE_BATCH_SECONDS
 from tidewater.sources.streams import list_children, touch
 from tidewater.streaming.jobs import BATCH_BLOCK, LINE_BATCH_SECONDS
 from tidewater.streaming.once import each_line_once, each_record_once
-from tidewater.streaming.sinks import EPOCH, overwrite_epoch, preview, read_parts, summed_parts
+from tidewater.streaming.sinks import computed_once, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
 
 BATCH_COUNTS = "batch_id bigint, word string, cnt bigint"
 SLIDE_COUNTS = "slide_id bigint, word string, cnt bigint"
@@ -85,9 +85,9 @@ def transform_batches(
     """
 
     def write(lines: DataFrame, epoch_id: int) -> None:
-        store_batches(fn(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)), ["batch_id"]), f"{run}/counts", epoch_id)
-        stored = read_parts(lines.sparkSession, f"{run}/counts", f"{BATCH_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-        preview(stored.drop(EPOCH), "batch_id", _frequent_first())
+        with computed_once(fn(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)), ["batch_id"])) as counts:
+            store_batches(counts, f"{run}/counts", epoch_id)
+            preview(counts, "batch_id", _frequent_first())
 
     return each_line_once(stream, run, write)
 
@@ -118,9 +118,8 @@ def store_batches(counts: DataFrame, path: str, epoch_id: int) -> None:
 
 def batches_between(spark: SparkSession, path: str, low: int, high: int) -> DataFrame:
     """The stored counts of batches ``low`` to ``high``, read from the partitions that hold them only."""
-    stored = read_parts(spark, path, f"{BATCH_COUNTS}, block bigint")
-    near = F.col("block").between(low // BATCH_BLOCK, high // BATCH_BLOCK) & F.col("batch_id").between(low, high)
-    return stored.where(near).drop("block")
+    blocks = range(low // BATCH_BLOCK, high // BATCH_BLOCK + 1)
+    return read_partitions(spark, path, BATCH_COUNTS, "block", blocks).where(F.col("batch_id").between(low, high))
 
 
 def read_batch_word_counts(spark: SparkSession, run: str) -> DataFrame:
@@ -128,9 +127,15 @@ def read_batch_word_counts(spark: SparkSession, run: str) -> DataFrame:
     return summed_parts(spark, f"{run}/counts", BATCH_COUNTS, ["batch_id", "word"])
 
 
-def _print_slides(spark: SparkSession, path: str, epoch_id: int, window: SlidingWindow) -> None:
-    """Print the windows that this trigger's batches changed, with what all triggers brought for them."""
-    own = read_parts(spark, path, f"batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id).select("batch_id").distinct()
+def _store_and_print_slides(counts: DataFrame, path: str, epoch_id: int, window: SlidingWindow) -> None:
+    """Store a trigger's batch counts and print the windows that they change, with what all triggers brought for them."""
+    with computed_once(counts):
+        store_batches(counts, path, epoch_id)
+        _print_slides(counts.select("batch_id").distinct(), path, window)
+
+
+def _print_slides(own: DataFrame, path: str, window: SlidingWindow) -> None:
+    spark = own.sparkSession
     low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
     if low is None:
         return
@@ -144,8 +149,8 @@ def window_word_counts(stream: DataFrame, run: str, window: SlidingWindow = DEFA
     """Keep per-batch word counts, of which windows are sums, and print every window that changes."""
 
     def write(lines: DataFrame, epoch_id: int) -> None:
-        store_batches(word_count(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS))), f"{run}/counts", epoch_id)
-        _print_slides(lines.sparkSession, f"{run}/counts", epoch_id, window)
+        counts = word_count(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)))
+        _store_and_print_slides(counts, f"{run}/counts", epoch_id, window)
 
     return each_line_once(stream, run, write)
 
@@ -155,8 +160,7 @@ def record_window_counts(stream: DataFrame, run: str, topics: Iterable[str], win
 
     def write(recs: DataFrame, epoch_id: int) -> None:
         tokens = value_tokens(recs.withColumn("batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)), ["batch_id"])
-        store_batches(count_words(tokens, ["batch_id"]), f"{run}/counts", epoch_id)
-        _print_slides(recs.sparkSession, f"{run}/counts", epoch_id, window)
+        _store_and_print_slides(count_words(tokens, ["batch_id"]), f"{run}/counts", epoch_id, window)
 
     return each_record_once(stream.where(F.col("topic").isin(list(topics))), run, write)
 
@@ -166,9 +170,9 @@ def window_rows_counts(stream: DataFrame, run: str, window: SlidingWindow = DEFA
 
     def write(lines: DataFrame, epoch_id: int) -> None:
         rows = windows.with_slides(lines.withColumn("batch_id", batch_id("arrived_at", LINE_BATCH_SECONDS)), window, None)
-        overwrite_epoch(word_count(rows, keys=("slide_id",)), f"{run}/slides", epoch_id)
-        stored = read_parts(lines.sparkSession, f"{run}/slides", f"{SLIDE_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-        preview(stored.drop(EPOCH), "slide_id", _frequent_first())
+        with computed_once(word_count(rows, keys=("slide_id",))) as counts:
+            overwrite_epoch(counts, f"{run}/slides", epoch_id)
+            preview(counts, "slide_id", _frequent_first())
 
     return each_line_once(stream, run, write)
 
@@ -185,10 +189,10 @@ def labels_and_word_counts(stream: DataFrame, run: str, topics: Iterable[str]) -
 
     def write(recs: DataFrame, epoch_id: int) -> None:
         counts = labels_and_words(recs.withColumn("batch_id", batch_id("timestamp", RECORD_BATCH_SECONDS)), ["batch_id"])
-        overwrite_epoch(counts, f"{run}/counts", epoch_id)
-        stored = read_parts(recs.sparkSession, f"{run}/counts", f"{LABEL_COUNTS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-        for branch in ("label", "word"):
-            preview(stored.where(F.col("branch") == branch).drop(EPOCH), "batch_id", _frequent_first("item"))
+        with computed_once(counts):
+            overwrite_epoch(counts, f"{run}/counts", epoch_id)
+            for branch in ("label", "word"):
+                preview(counts.where(F.col("branch") == branch), "batch_id", _frequent_first("item"))
 
     return each_record_once(stream.where(F.col("topic").isin(list(topics))), run, write)
 
@@ -271,8 +275,7 @@ class IncrementalWindow:
         for turn, first, end in ranges:
             if first <= slide < end:
                 place = "state" if (slide + 1, turn) == (end, ranges[-1][0]) else "slides"
-                stored = read_parts(spark, f"{self.path}/{place}", STORED_SLIDES)
-                return stored.where((F.col("turn") == turn) & (F.col("slide_id") == slide)).select("slide_id", "word", "cnt")
+                return read_partitions(spark, f"{self.path}/{place}", SLIDE_COUNTS, "turn", [turn]).where(F.col("slide_id") == slide)
         return None
 
     def close_through(self, spark: SparkSession, last: int, turn: int | None = None, changed: int | None = None) -> None:
@@ -305,7 +308,7 @@ class IncrementalWindow:
         keep = F.col("cnt") > 0 if self.evict else None
         closed = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") >= first)
         self._write(closed.select("word", "cnt", "slide_id"), "slides", turn)
-        written = read_parts(spark, f"{self.path}/slides", STORED_SLIDES).where(F.col("turn") == turn).drop("turn")
+        written = read_partitions(spark, f"{self.path}/slides", SLIDE_COUNTS, "turn", [turn])
         self._write(written.where(F.col("slide_id") == last).repartition(self.state_partitions, "word"), "state", turn)
         if self.show:
             preview(written, "slide_id", _frequent_first())
@@ -320,9 +323,9 @@ class IncrementalWindow:
 
         def write(lines: DataFrame, epoch_id: int) -> None:
             spark, counts = lines.sparkSession, f"{self.path}/counts"
-            store_batches(word_count(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds))), counts, epoch_id)
-            own = read_parts(spark, counts, f"batch_id bigint, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-            low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
+            with computed_once(word_count(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)))) as own:
+                store_batches(own, counts, epoch_id)
+                low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
             if low is not None:
                 s = self.window.slide_batches
                 self.close_through(spark, high // s - 1, epoch_id, low // s)

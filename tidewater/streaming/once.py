@@ -2,26 +2,27 @@
 
 A watermark would forget old keys and drop rows that are late, first copies
 included. Here the keys seen so far are a table in shared storage,
-partitioned by the hour of the row's own time. A trigger reads only the hours
-that its rows fall in, so its cost follows its rows, not the stream's age.
+partitioned by the hour of the row's own time. A trigger opens only the hours
+that its rows fall in, and the parts that triggers add to an hour are merged as
+they pile up, so its cost follows its rows, not the stream's age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.sources.tables import RECORD_KEY
-from tidewater.streaming.sinks import EPOCH, overwrite_epoch, read_parts
+from tidewater.streaming.parts import PartFolder, read_folders, trigger_part, write_part
 
 HOUR = "seen_hour"
 
 
-@dataclass(frozen=True)
+@dataclass
 class SeenKeys:
     """The keys of all rows that a job has taken, by hour of the column ``at``.
 
@@ -31,30 +32,46 @@ class SeenKeys:
     path: str
     keys: tuple[str, ...]
     at: str
+    _hours: dict[str, PartFolder] = field(default_factory=dict, repr=False)
 
     def take_new(self, rows: DataFrame, epoch_id: int) -> DataFrame:
         """The rows whose key no other trigger has taken, one per key; they count as taken from now on.
 
         A retried trigger ignores what it took before, so it gets the same
-        rows again.
+        rows again. The result is kept by the executors, as callers write it
+        to several places; ``unpersist`` it after use.
         """
-        rows = rows.withColumn(HOUR, F.coalesce(F.date_format(self.at, "yyyy-MM-dd-HH"), F.lit("none")))
-        hours = [row[0] for row in rows.select(HOUR).distinct().collect()]
-        types = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in self.keys)
-        seen = read_parts(rows.sparkSession, self.path, f"{types}, {HOUR} string, {EPOCH} bigint")
-        seen = seen.where(F.col(HOUR).isin(hours) & (F.col(EPOCH) != epoch_id)).select(*self.keys)
-        new = rows.dropDuplicates(list(self.keys)).join(seen, list(self.keys), "left_anti")
-        overwrite_epoch(new.select(*self.keys, HOUR), self.path, epoch_id, [HOUR])
-        return new.drop(HOUR)
+        spark = rows.sparkSession
+        own_hour = F.coalesce(F.date_format(self.at, "yyyy-MM-dd-HH"), F.lit("none")).alias(HOUR)
+        schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in self.keys)
+        folders, touched = [], []
+        for (hour,) in rows.select(own_hour).distinct().collect():
+            touched.append(self._hours.setdefault(hour, PartFolder(f"{self.path}/{HOUR}={hour}")))
+            touched[-1].merge_old(spark, epoch_id, schema, lambda keys: keys)
+            folders += touched[-1].folders(touched[-1].current(spark, epoch_id))
+        new = rows.dropDuplicates(list(self.keys)).join(read_folders(spark, folders, schema), list(self.keys), "left_anti").persist()
+        write_part(new.select(*self.keys, own_hour), self.path, trigger_part(epoch_id), [HOUR])
+        for hour in touched:
+            hour.wrote(trigger_part(epoch_id))
+        return new
+
+
+def _each_once(stream: DataFrame, seen: SeenKeys, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    def take(rows: DataFrame, epoch_id: int) -> None:
+        new = seen.take_new(rows, epoch_id)
+        try:
+            handle(new, epoch_id)
+        finally:
+            new.unpersist()
+
+    return stream.writeStream.foreachBatch(take)
 
 
 def each_line_once(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Give ``handle`` the lines of every trigger that no earlier trigger held, with the trigger's number."""
-    seen = SeenKeys(f"{run}/seen", ("line_id",), "arrived_at")
-    return stream.writeStream.foreachBatch(lambda rows, epoch_id: handle(seen.take_new(rows, epoch_id), epoch_id))
+    return _each_once(stream, SeenKeys(f"{run}/seen", ("line_id",), "arrived_at"), handle)
 
 
 def each_record_once(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """As ``each_line_once``, for message records."""
-    seen = SeenKeys(f"{run}/seen", tuple(RECORD_KEY), "timestamp")
-    return stream.writeStream.foreachBatch(lambda rows, epoch_id: handle(seen.take_new(rows, epoch_id), epoch_id))
+    return _each_once(stream, SeenKeys(f"{run}/seen", tuple(RECORD_KEY), "timestamp"), handle)

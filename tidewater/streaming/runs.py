@@ -29,7 +29,7 @@ from tidewater.streaming import jobs, live
 from tidewater.streaming.control import run_available
 from tidewater.streaming.jobs import LINE_BATCH_SECONDS
 from tidewater.streaming.once import each_line_once
-from tidewater.streaming.sinks import EPOCH, SnapshotTable, overwrite_epoch, preview, read_parts, summed_parts
+from tidewater.streaming.sinks import SnapshotTable, computed_once, overwrite_epoch, preview, read_parts, summed_parts
 
 
 def _run(spark: SparkSession, folder: str, job: str, make_writer: Callable[[DataFrame, str], DataStreamWriter], table: str = "line_feed") -> str:
@@ -134,9 +134,9 @@ def _queue_sums(stream: DataFrame, run: str) -> DataStreamWriter:
         sums = df.groupBy(batch_id("enqueued_at", QUEUE_BATCH_SECONDS).alias("batch_id")).agg(
             F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
         )
-        overwrite_epoch(sums, f"{run}/sums", epoch_id)
-        stored = read_parts(df.sparkSession, f"{run}/sums", f"{QUEUE_SUMS}, {EPOCH} bigint").where(F.col(EPOCH) == epoch_id)
-        preview(stored.drop(EPOCH), "batch_id", [F.col("total")])
+        with computed_once(sums):
+            overwrite_epoch(sums, f"{run}/sums", epoch_id)
+            preview(sums, "batch_id", [F.col("total")])
 
     return stream.writeStream.foreachBatch(write)
 

@@ -7,7 +7,8 @@ what that batch id wrote before) or says plainly that it does not.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +48,16 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*names)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Iterable[object]) -> DataFrame:
+    """As ``read_parts``, of some partitions of the outermost partition column only; no other folder is opened."""
+    there = set(list_children(spark, path))
+    folders = [f"{path}/{column}={value}" for value in values if f"{column}={value}" in there]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*names)
+
+
 def summed_parts(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Partial counts of all triggers added up per key; every other column of ``schema`` is summed."""
     parts = read_parts(spark, path, schema)
@@ -69,6 +80,16 @@ def preview(df: DataFrame, by: str, order: Sequence[Column], rows: int = 10) ->
         print(*(row[c] for c in shown), sep=" | ")
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a trigger's result on the executors while it is written and shown."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @dataclass
 class SnapshotTable:
     """A keyed table kept as one complete version per micro-batch.
