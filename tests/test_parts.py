@@ -36,11 +36,12 @@ def test_a_trigger_opens_only_its_own_hours(spark, monkeypatch):
     monkeypatch.setattr(parts, "FAN_IN", 3)
     seen = SeenKeys(job_folder(spark, "test-hours") + "/seen", ("line_id",), "arrived_at")
     opened, read = [], parts.read_folders
-    monkeypatch.setattr("tidewater.streaming.once.read_folders", lambda spark, folders, schema: read(spark, opened.append(folders) or folders, schema))
+    monkeypatch.setattr(parts, "read_folders", lambda spark, folders, schema: read(spark, opened.append(folders) or folders, schema))
     line = lambda i, hour: (i, dt.datetime(2026, 3, 2, hour))
     take = lambda epoch, *lines: sorted(r[0] for r in seen.take_new(spark.createDataFrame(list(lines), "line_id bigint, arrived_at timestamp"), epoch).collect())
     for epoch in range(9):
         assert take(epoch, line(epoch, 8), line(epoch, 8), line(100 + epoch, 9)) == [epoch, 100 + epoch]
     assert take(9, line(3, 8), line(50, 8)) == [50]
-    assert opened[-1] and all("seen_hour=2026-03-02-08/" in folder for folder in opened[-1])
+    opened = [folders for folders in opened if folders]
+    assert all("seen_hour=2026-03-02-08/" in folder for folder in opened[-1])
     assert len(opened[-1]) <= 5 and len(list_children(spark, f"{seen.path}/seen_hour=2026-03-02-08")) <= 9

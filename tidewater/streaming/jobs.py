@@ -16,7 +16,7 @@ therefore does not grow with the age of the stream.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.functions.text import decode_utf8, is_valid_utf8
 from tidewater.functions.time import batch_id, floor_div
 from tidewater.operators.words import pair_with_one, split_words
-from tidewater.plans.messages import DEFAULT_TOPICS, landed_records
+from tidewater.plans.messages import DEFAULT_TOPICS, METRICS_TOPIC, landed_records, metrics_quarantine, parse_metrics
 from tidewater.plans.sensor import EXPORTER_READING, EXPORTER_TS
 from tidewater.session import job_folder
 from tidewater.sources.streams import drop_filters, land_drop, read_stream, time_cuts
-from tidewater.sources.tables import read_lines, read_sensor
+from tidewater.sources.tables import RECORD_KEY, read_lines, read_sensor
 from tidewater.streaming.control import run_available, run_until_marker
+from tidewater.streaming.delivery import PartitionWriter, TableFiles, deliver_once
 from tidewater.streaming.once import each_line_once, each_record_once
-from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
+from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, computed_once, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
 
 # Micro-batch interval of the line jobs, in seconds.
 LINE_BATCH_SECONDS = 3
@@ -249,6 +250,55 @@ def sensor_idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
     return read_parts(spark, target.path, SENSOR_ROWS)
 
 
+# ---------------------------------------------------------------- device readings
+
+
+READINGS = "partition int, offset bigint, device string, event_ms bigint, reading int, parsed boolean"
+
+
+def parsed_readings(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Give ``handle`` the parsed records of every trigger; values that do not parse also go to ``run/quarantine``, raw."""
+
+    def parse(records: DataFrame, epoch_id: int) -> None:
+        with computed_once(parse_metrics(records)) as parsed:
+            overwrite_epoch(metrics_quarantine(parsed), f"{run}/quarantine", epoch_id)
+            handle(parsed, epoch_id)
+
+    return each_record_once(stream.where(F.col("topic") == METRICS_TOPIC), run, parse)
+
+
+def kafka_metrics_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Device readings parsed from the metrics topic: partition, offset, device, event_ms, reading, parsed."""
+    run = job_folder(spark, "kafka_metrics_parse")
+    columns = [field.split()[0] for field in READINGS.split(", ")]
+    keep = lambda parsed, epoch_id: overwrite_epoch(parsed.select(*columns), f"{run}/readings", epoch_id)
+    run_available(parsed_readings(read_stream(spark, folder, "topic_records"), run, keep), f"{run}/checkpoint")
+    return read_parts(spark, f"{run}/readings", READINGS)
+
+
+def export_readings(stream: DataFrame, run: str, make_writer: Callable[[], PartitionWriter]) -> DataStreamWriter:
+    """Deliver every reading that parses, as (id, ts, reading), through writers that the caller supplies.
+
+    What was delivered is recorded below ``run/delivered``, so a trigger that
+    failed half-way adds nothing twice when it runs again.
+    """
+
+    def deliver(parsed: DataFrame, epoch_id: int) -> None:
+        rows = parsed.where("parsed").select(*RECORD_KEY, F.col("device").alias("id"), F.col("event_ms").alias("ts"), "reading")
+        deliver_once(rows, RECORD_KEY, ["id", "ts", "reading"], make_writer, f"{run}/delivered", epoch_id)
+
+    return parsed_readings(stream, run, deliver)
+
+
+def device_readings_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor table after every device reading of the metrics topic was delivered to it: id, ts, reading."""
+    run = job_folder(spark, "device_readings_export")
+    target = f"{run}/sensor"
+    read_sensor(spark, folder).write.parquet(target)
+    run_available(export_readings(read_stream(spark, folder, "topic_records"), run, lambda: TableFiles(target)), f"{run}/checkpoint")
+    return spark.read.schema(SENSOR_ROWS).parquet(target)
+
+
 # ---------------------------------------------------------------- graceful stop
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.sources.tables import RECORD_KEY
-from tidewater.streaming.parts import PartFolder, read_folders, trigger_part, write_part
+from tidewater.streaming.parts import SlotTable
+from tidewater.streaming.sinks import computed_once
 
 HOUR = "seen_hour"
 
@@ -32,39 +33,29 @@ class SeenKeys:
     path: str
     keys: tuple[str, ...]
     at: str
-    _hours: dict[str, PartFolder] = field(default_factory=dict, repr=False)
+    _table: SlotTable | None = field(default=None, repr=False)
 
-    def take_new(self, rows: DataFrame, epoch_id: int) -> DataFrame:
+    def take_new(self, rows: DataFrame, epoch_id: int, handle: Callable[[DataFrame], None] = lambda new: None) -> DataFrame:
         """The rows whose key no other trigger has taken, one per key; they count as taken from now on.
 
         A retried trigger ignores what it took before, so it gets the same
-        rows again. The result is kept by the executors, as callers write it
-        to several places; ``unpersist`` it after use.
+        rows again. ``handle`` gets them while the executors keep them, so it
+        may use them several times. Their keys are written last, as Spark
+        forgets kept rows once a table that they were computed from changes.
         """
-        spark = rows.sparkSession
         own_hour = F.coalesce(F.date_format(self.at, "yyyy-MM-dd-HH"), F.lit("none")).alias(HOUR)
-        schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in self.keys)
-        folders, touched = [], []
-        for (hour,) in rows.select(own_hour).distinct().collect():
-            touched.append(self._hours.setdefault(hour, PartFolder(f"{self.path}/{HOUR}={hour}")))
-            touched[-1].merge_old(spark, epoch_id, schema, lambda keys: keys)
-            folders += touched[-1].folders(touched[-1].current(spark, epoch_id))
-        new = rows.dropDuplicates(list(self.keys)).join(read_folders(spark, folders, schema), list(self.keys), "left_anti").persist()
-        write_part(new.select(*self.keys, own_hour), self.path, trigger_part(epoch_id), [HOUR])
-        for hour in touched:
-            hour.wrote(trigger_part(epoch_id))
+        if self._table is None:
+            self._table = SlotTable(self.path, HOUR, ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in self.keys))
+        hours = [row[0] for row in rows.select(own_hour).distinct().collect()]
+        seen = self._table.read(rows.sparkSession, hours, epoch_id)
+        with computed_once(rows.dropDuplicates(list(self.keys)).join(seen, list(self.keys), "left_anti")) as new:
+            handle(new)
+            self._table.add(new.select("*", own_hour), hours, epoch_id)
         return new
 
 
 def _each_once(stream: DataFrame, seen: SeenKeys, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    def take(rows: DataFrame, epoch_id: int) -> None:
-        new = seen.take_new(rows, epoch_id)
-        try:
-            handle(new, epoch_id)
-        finally:
-            new.unpersist()
-
-    return stream.writeStream.foreachBatch(take)
+    return stream.writeStream.foreachBatch(lambda rows, epoch_id: seen.take_new(rows, epoch_id, lambda new: handle(new, epoch_id)))
 
 
 def each_line_once(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

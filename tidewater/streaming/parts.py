@@ -45,7 +45,7 @@ class PartFolder:
 
     path: str
     _own: set[str] = field(default_factory=set, repr=False)
-    _replaced: list[str] = field(default_factory=list, repr=False)
+    _replaced: dict[str, int] = field(default_factory=dict, repr=False)  # by the trigger that merged them
 
     def current(self, spark: SparkSession, before: int | None = None) -> list[str]:
         """Names of the parts that together hold every trigger (before one) once, oldest first."""
@@ -65,20 +65,49 @@ class PartFolder:
     def merge_old(self, spark: SparkSession, before: int, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the parts of every tier that has gathered enough, as of the triggers before ``before``.
 
-        Parts that a merge replaces are removed with the next merge, so that
-        readers can finish, and only if this run wrote them.
+        Parts that a merge replaces are removed by a later trigger, as what was
+        read from them may still be computed again, and only if this run wrote
+        them.
         """
+        for old in [part for part, at in self._replaced.items() if at < before]:
+            remove(spark, f"{self.path}/{PART}={old}")
+            del self._replaced[old]
         tier = 0
         while len(parts := [p for p in self.current(spark, before) if int(p.split("_")[0]) == tier]) >= FAN_IN:
             name = f"{tier + 1}_{parts[0].split('_')[1]}_{parts[-1].split('_')[2]}"
             write_part(combine(read_folders(spark, self.folders(parts), schema)), self.path, name)
-            for old in self._replaced:
-                remove(spark, f"{self.path}/{PART}={old}")
-            self._replaced = [p for p in parts if p in self._own]
+            self._replaced |= {part: before for part in parts if part in self._own}
             self._own = self._own.difference(parts) | {name}
             tier += 1
 
 
+@dataclass
+class SlotTable:
+    """Rows by slots of time; a trigger opens only the slots that it asks for."""
+
+    path: str
+    slot: str
+    schema: str
+    _slots: dict[object, PartFolder] = field(default_factory=dict, repr=False)
+
+    def _folder(self, slot: object) -> PartFolder:
+        return self._slots.setdefault(slot, PartFolder(f"{self.path}/{self.slot}={slot}"))
+
+    def read(self, spark: SparkSession, slots: Iterable[object], before: int | None = None) -> DataFrame:
+        """What triggers (before one) added to these slots."""
+        there = set(list_children(spark, self.path))
+        found = [self._folder(s) for s in slots if f"{self.slot}={s}" in there]
+        return read_folders(spark, [path for f in found for path in f.folders(f.current(spark, before))], self.schema)
+
+    def add(self, rows: DataFrame, slots: Iterable[object], epoch_id: int) -> None:
+        """Add a trigger's rows, which carry their slot in a column and lie in ``slots``."""
+        names = [f.split()[0] for f in self.schema.split(", ")]
+        write_part(rows.select(*names, self.slot), self.path, trigger_part(epoch_id), [self.slot])
+        for folder in map(self._folder, slots):
+            folder.wrote(trigger_part(epoch_id))
+            folder.merge_old(rows.sparkSession, epoch_id, self.schema, lambda old: old)
+
+
 @dataclass
 class KeyedState:
     """State per key that a caller's function folds, kept as parts.
