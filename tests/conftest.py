@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tidewater.session import configure
 
-TABLES = ["line_feed", "topic_records", "receiver_chunks", "queue_datasets", "sensor", "job_controls"]
+TABLES = ["line_feed", "line_drops", "topic_records", "receiver_chunks", "queue_datasets", "sensor", "job_controls"]
 
 
 def data_root() -> str:

@@ -77,7 +77,13 @@ JOB_CONTROL_SCHEMA = T.StructType(
     ]
 )
 
+# Spool files, with the lines that landed in each.
+LINE_DROP_SCHEMA = T.StructType(
+    [T.StructField("drop_id", T.LongType()), T.StructField("line_id", T.LongType()), T.StructField("landed_at", T.TimestampType())]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "line_drops": LINE_DROP_SCHEMA,
     "line_feed": LINE_FEED_SCHEMA,
     "topic_records": TOPIC_RECORD_SCHEMA,
     "receiver_chunks": RECEIVER_CHUNK_SCHEMA,

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.text import decode_utf8, split_tokens
-from tidewater.functions.time import MICROS_PER_SECOND, floor_div
+from tidewater.functions.time import MICROS_PER_SECOND, batch_id, floor_div
+from tidewater.operators.batches import running_agg
 from tidewater.operators.intervals import merge_intervals, nearest_before
-from tidewater.plans.messages import DEFAULT_TOPICS
+from tidewater.plans.messages import DEFAULT_TOPICS, RECORD_BATCH_SECONDS
 from tidewater.session import job_folder
 from tidewater.sources.streams import read_stream
+from tidewater.sources.tables import RECORD_KEY
 from tidewater.streaming.control import run_available
 from tidewater.streaming.once import each_record_once
 from tidewater.streaming.parts import KeyedState, SlotTable
+from tidewater.streaming.sinks import overwrite_epoch, read_parts
 
 
 def fold_records(stream: DataFrame, run: str, state: KeyedState, rows_of: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
@@ -84,6 +87,38 @@ def kafka_key_sessions(spark: SparkSession, folder: str, topics: Iterable[str] =
     return state.read(spark)
 
 
+# ---------------------------------------------------------------- blocklist
+
+KEY_BATCHES = "key_text string, batch_id bigint, records bigint"
+ROUTED = "topic string, partition int, offset bigint, batch_id bigint, key_text string"
+
+
+def kafka_key_blocklist(spark: SparkSession, folder: str, topics: Iterable[str] = DEFAULT_TOPICS, limit: int = 100) -> DataFrame:
+    """Every record, and whether its key had sent more than ``limit`` records in earlier batches.
+
+    The state holds each key's records per 3 s batch, so a record that is read
+    late also counts in the decisions on later batches. Blocked records go to a
+    folder of their own, ``routed/blocked=true`` below the run's. Returns topic,
+    partition, offset, batch_id, key_text, seen and blocked; records without a
+    key are never blocked.
+    """
+    run = job_folder(spark, "kafka_key_blocklist")
+    counts = KeyedState(f"{run}/counts", KEY_BATCHES, lambda rows: rows.groupBy("key_text", "batch_id").agg(F.sum("records").cast("bigint").alias("records")))
+
+    def count(records: DataFrame, epoch_id: int) -> None:
+        named = records.select(*RECORD_KEY, batch_id("timestamp", RECORD_BATCH_SECONDS).alias("batch_id"), decode_utf8("key").alias("key_text"))
+        overwrite_epoch(named, f"{run}/records", epoch_id)
+        counts.add(named.where("key_text is not null").select("key_text", "batch_id", F.lit(1).cast("bigint").alias("records")), epoch_id)
+
+    run_available(each_record_once(_subscribed(spark, folder, topics), run, count), f"{run}/checkpoint")
+    before = running_agg(counts.read(spark), "batch_id", "records", "seen", ["key_text"], exclusive=True)
+    seen = before.select("key_text", "batch_id", F.coalesce("seen", F.lit(0)).cast("bigint").alias("seen"))
+    decided = read_parts(spark, f"{run}/records", ROUTED).join(seen, ["key_text", "batch_id"], "left")
+    decided = decided.select(*RECORD_KEY, "batch_id", "key_text", "seen", F.coalesce(F.col("seen") > limit, F.lit(False)).alias("blocked"))
+    decided.write.partitionBy("blocked").parquet(f"{run}/routed")
+    return spark.read.schema(f"{ROUTED}, seen bigint, blocked boolean").parquet(f"{run}/routed")
+
+
 # ---------------------------------------------------------------- matches between topics
 
 SIDES = "original boolean, key binary, partition int, offset bigint, timestamp timestamp"

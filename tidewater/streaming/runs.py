@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.time import DEFAULT_WINDOW, SlidingWindow, batch_id, floor_div
 from tidewater.operators import windows
-from tidewater.operators.batches import running_agg
+from tidewater.operators.batches import batch_range, running_agg
 from tidewater.operators.words import split_words
 from tidewater.plans import approx
 from tidewater.plans.lines import batched_lines, count_tokens_of_lines
@@ -99,6 +99,40 @@ def window_word_count_filtered(
     return _carried(spark, folder, live.IncrementalWindow(run, window, -1, True, state_partitions, show=True))
 
 
+def window_busy_words(
+    spark: SparkSession, folder: str, condition: Callable[[F.Column, F.Column], F.Column] = lambda word, cnt: cnt > 2, window: SlidingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Window counts of words that meet a caller's condition; others are forgotten and start anew: slide_id, word, cnt."""
+    counts = live.read_batch_word_counts(spark, _run(spark, folder, "window_busy_words", live.batch_word_counts))
+    return windows.window_kept(counts, condition, _last_slide(spark, folder, window), window=window)
+
+
+SOURCE_LINES = "source string, batch_id bigint, lines bigint"
+
+
+def source_peak_load(spark: SparkSession, folder: str, width: int = 200) -> DataFrame:
+    """After every 3 s batch, each source's load, and its highest and lowest of the last ``width`` batches.
+
+    A source has a load, if only 0, from its first batch to the last one of
+    all. Returns source, batch_id, lines, peak, low and peak_batch, the latest
+    batch with the peak.
+    """
+
+    def count(stream: DataFrame, run: str) -> DataStreamWriter:
+        def write(lines: DataFrame, epoch_id: int) -> None:
+            load = lines.groupBy("source", batch_id("arrived_at", LINE_BATCH_SECONDS).alias("batch_id")).agg(F.count(F.lit(1)).alias("lines"))
+            overwrite_epoch(load, f"{run}/load", epoch_id)
+
+        return each_line_once(stream, run, write)
+
+    load = summed_parts(spark, f"{_run(spark, folder, 'source_peak_load', count)}/load", SOURCE_LINES, ["source", "batch_id"])
+    edges = load.select("source", "batch_id").unionByName(load.select("source").distinct().withColumn("batch_id", load.agg(F.max("batch_id")).scalar()))
+    series = batch_range(edges, partition_by=["source"]).join(load, ["source", "batch_id"], "left").withColumn("lines", F.coalesce("lines", F.lit(0)).cast("bigint"))
+    latest = F.struct(F.col("lines").alias("peak"), F.col("batch_id").alias("peak_batch"))
+    found = windows.trailing_reduce(series, ["source"], "batch_id", width, {"top": (latest, windows.LARGEST), "low": (F.col("lines"), windows.SMALLEST)})
+    return found.select("source", "batch_id", "lines", "top.peak", "low", "top.peak_batch")
+
+
 def window_incremental_stream(spark: SparkSession, folder: str, window: SlidingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Window counts carried slide to slide and corrected by late lines; words that left stay with 0: slide_id, word, cnt."""
     return _carried(spark, folder, live.IncrementalWindow(job_folder(spark, "window_incremental_stream"), window))
