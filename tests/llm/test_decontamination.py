@@ -22,7 +22,9 @@ def expected(text, items):
     return len(words), len(hit), sorted(found)
 
 
-def test_hits_equal_a_plain_search(spark):
+@pytest.mark.parametrize("pattern_bytes", [decontamination.PATTERN_BYTES, 3000])
+def test_hits_equal_a_plain_search(spark, monkeypatch, pattern_bytes):
+    monkeypatch.setattr(decontamination, "PATTERN_BYTES", pattern_bytes)  # the smaller bound takes several turns
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcé1", k=2))
     items = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate([3, 9, 10, 11, 30, 40])] + [(7, None), (8, "?!"), (None, "null has no name here"), (4, "ab ab ab")]
@@ -45,8 +47,12 @@ def test_no_items_and_no_documents(spark):
     assert decontamination.find_items(docs.where("false"), items).collect() == []
 
 
-def test_large_item_sets_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 10)
-    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    with pytest.raises(ValueError, match="bytes of text"):
-        decontamination.find_items(docs, spark.createDataFrame([(1, "more than ten bytes")], "item_id long, text string"))
+def test_turns_give_the_same_spans(spark, monkeypatch):
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen".split()
+    docs = spark.createDataFrame([(1, "x " + ", ".join(words) + " y"), (1, "x " + ", ".join(words) + " y"), (None, "Five six"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(words)), ("b", "five six"), ("b", "y")], "item_id string, text string")
+    found = []
+    for pattern_bytes in (decontamination.PATTERN_BYTES, 100):
+        monkeypatch.setattr(decontamination, "PATTERN_BYTES", pattern_bytes)
+        found.append(sorted(decontamination.find_items(docs, items).collect(), key=str))
+    assert found[0] == found[1] and found[0][0].item_ids == ["a", "b"] and len(found[0]) == 4
