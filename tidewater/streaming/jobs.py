@@ -33,6 +33,7 @@ from tidewater.sources.tables import RECORD_KEY, read_lines, read_sensor
 from tidewater.streaming.control import run_available, run_until_marker
 from tidewater.streaming.delivery import PartitionWriter, TableFiles, deliver_once
 from tidewater.streaming.once import each_line_once, each_record_once
+from tidewater.streaming.parts import KeyedState
 from tidewater.streaming.sinks import EPOCH, FileTarget, SnapshotTable, computed_once, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
 
 # Micro-batch interval of the line jobs, in seconds.
@@ -98,21 +99,33 @@ def land_topic_records(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- running totals
 
 
+def word_totals(run: str, keys: Sequence[str] = ()) -> KeyedState:
+    """Word totals since the start, per ``keys`` (text columns) if any."""
+    schema = ", ".join([*(f"{key} string" for key in keys), "word string", "cnt bigint"])
+    return KeyedState(f"{run}/counts", schema, lambda rows: rows.groupBy(*keys, "word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+
+
 def running_counts(stream: DataFrame, run: str, keys: Sequence[str] = ()) -> DataStreamWriter:
-    """Count each trigger's words, per ``keys`` if any; the total since the start is the sum of all triggers."""
+    """Add each trigger's words to the totals, then emit every known word's total to the snapshot ``run/totals``."""
+    totals, emitted = word_totals(run, keys), SnapshotTable(f"{run}/totals")
 
     def write(lines: DataFrame, epoch_id: int) -> None:
-        tokens = split_words(lines, keep=list(keys), pos=None)
-        overwrite_epoch(tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt")), f"{run}/counts", epoch_id)
+        totals.add(pair_with_one(split_words(lines, keep=list(keys), pos=None)), epoch_id)
+        emitted.write(totals.read(lines.sparkSession), epoch_id)
 
     return each_line_once(stream, run, write)
 
 
+def emitted_totals(spark: SparkSession, run: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The totals that the latest trigger emitted."""
+    return _snapshot_or_empty(spark, SnapshotTable(f"{run}/totals"), word_totals(run, keys).schema)
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals over the whole line stream: word, cnt."""
     run = job_folder(spark, "running_word_count")
     run_available(running_counts(read_stream(spark, folder, "line_feed"), run), f"{run}/checkpoint")
-    return summed_parts(spark, f"{run}/counts", "word string, cnt bigint", ["word"])
+    return emitted_totals(spark, run)
 
 
 def _micros(at: dt.datetime) -> int:
@@ -136,7 +149,7 @@ def running_word_count_restart(spark: SparkSession, folder: str, cut: dt.datetim
     for arrived in drop_filters("arrived_at", cuts):
         land_drop(lines.where(arrived), landing)
         run_available(running_counts(read_stream(spark, landing, "line_feed"), run), checkpoint)
-    return summed_parts(spark, f"{run}/counts", "word string, cnt bigint", ["word"])
+    return emitted_totals(spark, run)
 
 
 WORD_STATE_SCHEMA = "word string, cnt bigint, first_batch bigint, last_batch bigint, batches bigint"

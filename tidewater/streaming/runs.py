@@ -153,7 +153,7 @@ def _carried(spark: SparkSession, folder: str, state: live.IncrementalWindow) ->
 def running_word_count_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals per source since the start: source, word, cnt."""
     run = _run(spark, folder, "running_word_count_by_source", lambda stream, run: jobs.running_counts(stream, run, ["source"]))
-    return summed_parts(spark, f"{run}/counts", "source string, word string, cnt bigint", ["source", "word"])
+    return jobs.emitted_totals(spark, run, ["source"])
 
 
 # ---------------------------------------------------------------- queue
