@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.brute import SPACED, lowered
 from tidewater.llm import lm_scoring, recurrent
@@ -30,13 +31,38 @@ def test_gradients():
 
 def test_training_learns_an_order():
     stream = np.array([0] + [1, 2, 3, 0] * 3000)
-    ends = np.flatnonzero(stream == 0)[1:]
     trainer = recurrent.Trainer(recurrent.Network.new(np.full(4, 0.25)))
     for _ in range(40):
-        trainer.learn(stream, ends)
+        trainer.learn(stream)
     assert recurrent.log_probabilities(trainer.net, stream[:400, None]).mean() > -0.2
 
 
+def test_scores_equal_a_walk_through_the_text():
+    rng = np.random.default_rng(4)
+    net = recurrent.Network.new(rng.random(30))
+    for name, weight in vars(net).items():
+        setattr(net, name, rng.normal(0, 0.5, weight.shape))
+    text, state, want = [0, *rng.integers(1, 30, 70).tolist(), 0], np.zeros(recurrent.HIDDEN), []
+    sigmoid, softmax = lambda x: 1 / (1 + np.exp(-x)), lambda x: np.exp(x) / np.exp(x).sum()
+    for read, target in zip(text, text[1:]):
+        keep_in, reset_in, new_in = np.split(net.inputs[read], 3)
+        keep_own, reset_own, new_own = np.split(state @ net.recurrent, 3)
+        keep = sigmoid(keep_in + keep_own)
+        state = keep * state + (1 - keep) * np.tanh(new_in + sigmoid(reset_in + reset_own) * new_own)
+        group, size = divmod(target, recurrent.GROUP)[0], recurrent.GROUP
+        own = softmax((state @ net.outputs + net.bias)[group * size : (group + 1) * size])
+        want.append(np.log(softmax(state @ net.group_outputs + net.group_bias)[group] * own[target - group * size]))
+    assert np.allclose(recurrent.log_probabilities(net, np.array(text)[:, None]).ravel(), want, atol=1e-4)
+
+
+@pytest.mark.parametrize("n", [1, 2, 63, 64, 65, 1000])
+def test_every_token_is_in_one_column(n):
+    stream = np.arange(n + 1).astype(np.int16)
+    columns = recurrent.cut_evenly(stream, min(64, n))
+    follows = [(int(a), int(b)) for a, b in zip(columns[:-1].ravel(), columns[1:].ravel()) if b]
+    assert sorted(follows) == [(k, k + 1) for k in range(n)]
+
+
 def test_texts_side_by_side_are_scored_alone():
     rng = np.random.default_rng(2)
     net = recurrent.Network.new(np.full(6, 1 / 6))

@@ -132,23 +132,18 @@ def summarise(counts: DataFrame) -> WordTable:
     )
 
 
-def _streams(batches: Iterator[pa.RecordBatch], table: WordTable, column: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Class streams of many texts each, and the places where texts end in them."""
+def _streams(batches: Iterator[pa.RecordBatch], table: WordTable, column: int) -> Iterator[np.ndarray]:
+    """Class streams of many texts each."""
     parts, size = [], 0
-
-    def joined() -> tuple[np.ndarray, np.ndarray]:
-        stream = np.concatenate([np.zeros(1, np.int16), *parts])
-        return stream, np.flatnonzero(stream == END)[1:]
-
     for batch in batches:
         for _, words, endings, border in _words(batch.column(column)):
             parts.append(np.insert(table.classes(words, endings), border[1:], END))
             size += len(parts[-1])
             if size >= STREAM_TOKENS:
-                yield joined()
+                yield np.concatenate([np.zeros(1, np.int16), *parts])
                 parts, size = [], 0
     if parts:
-        yield joined()
+        yield np.concatenate([np.zeros(1, np.int16), *parts])
 
 
 def training_shares(docs: DataFrame) -> list[DataFrame]:
@@ -172,8 +167,8 @@ def train(docs: DataFrame, table: WordTable) -> Network:
         def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(start.with_weights(start.flat()))
             tokens = 0
-            for stream, ends in _streams(batches, table, 0):
-                trainer.learn(stream, ends)
+            for stream in _streams(batches, table, 0):
+                trainer.learn(stream)
                 tokens += len(stream)
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([trainer.net.flat().astype(np.float64).tolist()])], ["tokens", "weights"])
