@@ -81,17 +81,18 @@ def running_agg(
     partition_by: Sequence[str] = (),
     how: str = "sum",
     exclusive: bool = False,
+    block: int | None = None,
 ) -> DataFrame:
     """Running sum or max of ``value`` along ``order`` within ``partition_by``.
 
     With ``exclusive`` a row sees only the rows before it (NULL for the first).
-    The series is cut into blocks of consecutive ``order`` values; each block
-    runs its own window and is combined with the total of the blocks before
+    The series is cut into blocks of ``block`` consecutive ``order`` values
+    (``SERIES_BLOCK`` by default); each block runs its own window and is combined with the total of the blocks before
     it, so no single task has to hold a whole long series.
     """
     fn = {"sum": F.sum, "max": F.max}[how]
     upto = -1 if exclusive else Window.currentRow
-    with_block = series.withColumn("_block", floor_div(F.col(order), SERIES_BLOCK))
+    with_block = series.withColumn("_block", floor_div(F.col(order), block or SERIES_BLOCK))
     in_block = Window.partitionBy(*partition_by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
     local = with_block.withColumn("_local", fn(value).over(in_block))
     block_totals = with_block.groupBy(*partition_by, "_block").agg(fn(value).alias("_bt"))
@@ -108,10 +109,10 @@ def running_agg(
 
 
 def running_sum(
-    series: DataFrame, order: str, value: str, name: str, partition_by: Sequence[str] = ()
+    series: DataFrame, order: str, value: str, name: str, partition_by: Sequence[str] = (), block: int | None = None
 ) -> DataFrame:
     """Running sum of ``value`` along ``order`` within ``partition_by``, as BIGINT."""
-    out = running_agg(series, order, value, name, partition_by, "sum")
+    out = running_agg(series, order, value, name, partition_by, "sum", block=block)
     return out.withColumn(name, F.col(name).cast("bigint"))
 
 

@@ -337,6 +337,10 @@ def metrics_reading_anomalies(spark: SparkSession, folder: str, threshold: float
 
 
 
+# Milliseconds of a device's readings that are ordered in one piece: many readings, and few pieces to a long history.
+EPISODE_BLOCK_MS = 3_600_000
+
+
 def device_alert_episodes(spark: SparkSession, folder: str, limit: int = 70, least: int = 2) -> DataFrame:
     """One alert per device and run of at least ``least`` readings that all reach ``limit``.
 
@@ -349,7 +353,7 @@ def device_alert_episodes(spark: SparkSession, folder: str, limit: int = 70, lea
     parsed = kafka_metrics_parse(spark, folder).where("parsed")
     readings = parsed.groupBy("device", "event_ms").agg(F.max("reading").alias("reading"))
     marked = readings.withColumn("_low", (F.col("reading") < F.lit(limit)).cast("bigint"))
-    runs = running_sum(marked, "event_ms", "_low", "_run", ["device"])
+    runs = running_sum(marked, "event_ms", "_low", "_run", ["device"], EPISODE_BLOCK_MS)
     high = F.when(F.col("_low") == 0, F.col("event_ms"))
     ends = runs.where("_low = 1").select("device", (F.col("_run") - 1).alias("_run"), F.col("event_ms").alias("recovered_ms"))
     episodes = runs.groupBy("device", "_run").agg(
