@@ -90,6 +90,23 @@ def test_late_line_corrects_closed_slides(spark):
     assert [(s - first, c) for s, w, c in rows(window.result(spark)) if w == "w"] == [(0, 1), (1, 2), (2, 1)]
 
 
+def test_late_line_writes_only_what_it_changes(spark):
+    first = int(START.replace(tzinfo=dt.timezone.utc).timestamp()) // 6
+    window = live.IncrementalWindow(job_folder(spark, "test-late-slides"))
+    on_time = [line(1, 1, "old"), line(2, 901, "young"), line(3, 1800, "old")]
+    feed(spark, window.path, [on_time, [line(4, 601, "old young new")]], window.writer)
+    window.close_through(spark, first + 300)
+    added = live.read_parts(spark, f"{window.path}/added", live.SLIDE_COUNTS)
+    at = lambda word: sorted((r.slide_id - first, r.cnt) for r in added.where(F.col("word") == word).collect() if r.cnt or word == "old")
+    assert at("old") == at("young") == at("new") == [(100, 1), (101, 1)]
+    # Zeros only where a word was not known before: until it was first seen, or to the last closed slide.
+    zeros = {r.word: r["count"] for r in added.where("cnt = 0").groupBy("word").count().collect()}
+    assert zeros == {"young": 50, "new": 200}
+    got = {(s - first, w): c for s, w, c in rows(window.result(spark))}
+    assert len(got) == 301 + 201 + 201
+    assert [got[s, "young"] for s in (100, 101, 102, 149, 150, 151, 152)] == [1, 1, 0, 0, 1, 1, 0]
+
+
 def test_function_is_called_once_per_batch(spark):
     run, seen = job_folder(spark, "test-each"), []
 

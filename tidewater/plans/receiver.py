@@ -116,6 +116,28 @@ def receiver_lines_of(chunks: DataFrame) -> DataFrame:
     )
 
 
+def take_inner_lines(chunks: DataFrame) -> DataFrame:
+    """Cut out of every chunk the lines that lie whole inside it: ``inner``, decoded, next to the rest in ``payload``.
+
+    The rest begins and ends like the chunk and keeps one whole line in
+    between, so ``receiver_lines_of`` finds in it exactly the lines that were
+    not taken. A chunk can thus be used before its neighbours are there, and
+    only about three lines of it need to be kept for them.
+    """
+    cut = chunks.withColumn("_t", _bytes_text("payload")).withColumn("_p", F.split("_t", TERMINATOR)).withColumn("_n", F.size("_p"))
+    many = F.col("_n") > 3
+    inner = F.when(many, F.slice("_p", 2, F.greatest(F.col("_n") - 3, F.lit(0)))).otherwise(F.array().cast("array<string>"))
+    # Only an opening \n and a closing \r may belong to a terminator that spans two chunks.
+    opening = F.when(F.col("_t").startswith("\n"), "\n").otherwise("\r\n")
+    closing = F.when(F.col("_t").endswith("\r"), "\r").otherwise("\n")
+    rest = F.concat(F.element_at("_p", 1), opening, F.element_at("_p", -2), closing, F.element_at("_p", -1))
+    return cut.select(
+        *(c for c in chunks.columns if c != "payload"),
+        F.when(many, F.encode(rest, BYTE_CHARSET)).otherwise(F.col("payload")).alias("payload"),
+        F.transform(inner, lambda p: F.make_valid_utf8(F.encode(p, BYTE_CHARSET).cast("string"))).alias("inner"),
+    )
+
+
 def receiver_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines reassembled from each connection's raw bytes."""
     return receiver_lines_of(read_chunks(spark, folder))

@@ -23,7 +23,7 @@ from tidewater.operators.batches import fill_series, running_sum
 from tidewater.operators.words import count_words, word_count
 from tidewater.plans.messages import RECORD_BATCH_SECONDS, labels_and_words, value_tokens
 from tidewater.plans.queue import QUEUE_BATCH_SECONDS
-from tidewater.sources.streams import list_children, touch
+from tidewater.sources.streams import list_children, path_exists, touch
 from tidewater.streaming.jobs import BATCH_BLOCK, LINE_BATCH_SECONDS
 from tidewater.streaming.once import each_line_once, each_record_once
 from tidewater.streaming.sinks import computed_once, overwrite_epoch, preview, read_partitions, read_parts, summed_parts
@@ -229,7 +229,9 @@ def trigger_word_counts(stream: DataFrame, out: str) -> DataStreamWriter:
     )
 
 
-STORED_SLIDES = "word string, cnt bigint, slide_id bigint, turn bigint"
+CLOSED_STATE = "word string, cnt bigint, since bigint"
+# Turns that a trigger's number leaves free for closing slides by hand before the next trigger.
+TURNS_PER_TRIGGER = 1000
 
 
 @dataclass
@@ -244,12 +246,14 @@ class IncrementalWindow:
     words that left stay at 0 unless ``evict`` drops words not above zero;
     ``+1`` adds leaving counts again.
 
-    Late lines reopen the slides they belong to: the range then starts at the
-    first of them and replaces what earlier triggers wrote from there on.
-    Every range is written under its trigger's number and committed by an
-    empty file that names the range, so a retried trigger replaces its own.
-    The last slide of a range, the state that the next one starts from, is
-    kept in ``state_partitions`` partitions.
+    Late lines do not reopen slides. What they add to closed ones is stored
+    beside them and summed when read: with a true inverse, the counts of the
+    windows that hold a late batch, and zeros for a word that is now known
+    earlier than before.
+    Every turn is written under its own number and committed by an empty file
+    that names its last slide, so a retried trigger replaces its own. The last
+    closed slide, the state that the next turn starts from, is kept in
+    ``state_partitions`` partitions, with the slide since which each word is known.
     """
 
     path: str
@@ -259,81 +263,102 @@ class IncrementalWindow:
     state_partitions: int = 2
     show: bool = False
 
-    def ranges(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int, int]]:
-        """(trigger, first slide, end): committed ranges, each up to where a later one replaces it."""
-        named = sorted(tuple(map(int, name.split("_"))) for name in list_children(spark, f"{self.path}/closed") if name[0].isdigit())
-        kept, replaced = [], None
-        for turn, first, last in reversed([r for r in named if before is None or r[0] < before]):
-            end = last + 1 if replaced is None else min(last + 1, replaced)
-            if first < end:
-                kept.append((turn, first, end))
-            replaced = first if replaced is None else min(first, replaced)
-        return kept[::-1]
-
-    def _seed(self, spark: SparkSession, ranges: list[tuple[int, int, int]], slide: int) -> DataFrame | None:
-        """The counts of one committed slide."""
-        for turn, first, end in ranges:
-            if first <= slide < end:
-                place = "state" if (slide + 1, turn) == (end, ranges[-1][0]) else "slides"
-                return read_partitions(spark, f"{self.path}/{place}", SLIDE_COUNTS, "turn", [turn]).where(F.col("slide_id") == slide)
-        return None
-
-    def close_through(self, spark: SparkSession, last: int, turn: int | None = None, changed: int | None = None) -> None:
-        """Close all slides up to ``last`` that are open, or not before slide ``changed`` of late lines."""
-        w, s = self.window.window_batches, self.window.slide_batches
-        ranges = self.ranges(spark, turn)
-        turn = turn if turn is not None else max([r[0] for r in ranges], default=-1) + 1
-        first = ranges[-1][2] if ranges else None
-        if first is not None and changed is not None:
-            first, last = min(first, changed), max(last, first - 1)
-        if first is None:
-            first = read_parts(spark, f"{self.path}/counts", BATCH_COUNTS).agg(F.min("batch_id")).first()[0]
-            if first is None:
+    def commits(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int]]:
+        """(turn, last closed slide) of every committed turn (before one), oldest first."""
+        named = [tuple(map(int, name.split("_"))) for name in list_children(spark, f"{self.path}/closed") if name[0].isdigit()]
+        return sorted(c for c in named if before is None or c[0] < before)
+
+    def close_through(self, spark: SparkSession, last: int, turn: int | None = None, own: DataFrame | None = None) -> None:
+        """Close all open slides up to ``last``, and add to closed ones what a trigger's ``own`` batch counts bring for them."""
+        done = self.commits(spark, turn)
+        if turn is None:
+            turn = done[-1][0] + 1 if done else 0
+        if not done:
+            lowest = read_parts(spark, f"{self.path}/counts", BATCH_COUNTS).agg(F.min("batch_id")).first()[0]
+            if lowest is None or lowest // self.window.slide_batches > last:
                 return
-            first //= s
-        if first > last:
+            closed, seed, late = lowest // self.window.slide_batches - 1, spark.createDataFrame([], CLOSED_STATE), None
+        else:
+            closed = done[-1][1]
+            seed = read_partitions(spark, f"{self.path}/state", CLOSED_STATE, "turn", [done[-1][0]])
+            late = None if own is None else own.where(self.window.pane("batch_id") <= closed)
+            if late is not None and late.isEmpty():
+                late = None
+        if late is None and last <= closed:
             return
-        # Batches that enter at slides first..last, or leave at them.
-        per_batch = batches_between(spark, f"{self.path}/counts", first * s - w, last * s + s - 1)
+        if late is not None:
+            seed = self._add_late(late, seed, closed, turn)
+        if last > closed:
+            seed = self._close(seed, closed, last, turn)
+        self._write(seed.repartition(self.state_partitions, "word"), "state", turn)
+        touch(spark, f"{self.path}/closed/{turn}_{max(last, closed)}")
+
+    def _add_late(self, late: DataFrame, seed: DataFrame, closed: int, turn: int) -> DataFrame:
+        """Store what late batches add to the slides up to ``closed``; returns the state after it."""
+        spark, end = late.sparkSession, F.lit(closed).cast("bigint")
+        known = late.groupBy("word").agg(F.min(self.window.pane("batch_id")).alias("start"))
+        if self.leaving_sign != -1:
+            added = windows.window_incremental(late, ["word"], end, window=self.window, leaving_sign=self.leaving_sign)
+        else:
+            added = windows.window_sum(late, ["word"], window=self.window, last=end)
+            if not self.evict:
+                until = F.coalesce(F.col("since") - 1, end)
+                # A row becomes many, so the few rows are spread over the session's partition count first.
+                spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                earlier = known.join(seed, "word", "left").where(F.col("start") <= until).repartition(spread, "word")
+                zeros = earlier.select(F.explode(F.sequence("start", until)).alias("slide_id"), "word", F.lit(0).cast("bigint").alias("cnt"))
+                added = added.unionByName(zeros)
+        self._write(added, "added", turn)
+        written = read_partitions(spark, f"{self.path}/added", SLIDE_COUNTS, "turn", [turn])
+        if self.show:
+            preview(written.withColumnRenamed("cnt", "added"), "slide_id", [F.desc("added"), F.col("word")])
+        at_end = written.where(F.col("slide_id") == end).select("word", "cnt", F.lit(None).cast("bigint").alias("since"))
+        first_known = known.select("word", F.lit(0).cast("bigint").alias("cnt"), F.col("start").alias("since"))
+        state = seed.unionByName(at_end).unionByName(first_known).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"), F.min("since").alias("since"))
+        return state.where(F.col("cnt") > 0) if self.evict else state
+
+    def _close(self, seed: DataFrame, closed: int, last: int, turn: int) -> DataFrame:
+        """Write the slides after ``closed`` up to ``last``; returns the state at ``last``."""
+        spark, w, s = seed.sparkSession, self.window.window_batches, self.window.slide_batches
+        # Batches that enter at one of these slides, or leave at it.
+        per_batch = batches_between(spark, f"{self.path}/counts", (closed + 1) * s - w, last * s + s - 1)
         enter = per_batch.select(self.window.pane("batch_id").alias("slide_id"), "word", F.col("cnt").alias("delta"))
         leave = per_batch.select(
             self.window.leaving_slide("batch_id").alias("slide_id"), "word", (F.lit(self.leaving_sign) * F.col("cnt")).alias("delta")
         )
-        deltas = enter.unionByName(leave).where(F.col("slide_id").between(first, last))
-        seed = self._seed(spark, ranges, first - 1)
-        if seed is not None:
-            deltas = deltas.unionByName(seed.withColumnRenamed("cnt", "delta"))
-        summed = deltas.groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"))
-        totals = running_sum(summed, "slide_id", "delta", "cnt", ["word"])
+        moved = enter.unionByName(leave).where(F.col("slide_id").between(closed + 1, last)).withColumn("since", F.col("slide_id"))
+        before = seed.select(F.lit(closed).cast("bigint").alias("slide_id"), "word", F.col("cnt").alias("delta"), "since")
+        summed = moved.unionByName(before).groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"), F.min("since").alias("since"))
+        totals = running_sum(summed.drop("since"), "slide_id", "delta", "cnt", ["word"])
         keep = F.col("cnt") > 0 if self.evict else None
-        closed = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") >= first)
-        self._write(closed.select("word", "cnt", "slide_id"), "slides", turn)
+        slides = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") > closed)
+        self._write(slides.select("word", "cnt", "slide_id"), "slides", turn)
         written = read_partitions(spark, f"{self.path}/slides", SLIDE_COUNTS, "turn", [turn])
-        self._write(written.where(F.col("slide_id") == last).repartition(self.state_partitions, "word"), "state", turn)
         if self.show:
             preview(written, "slide_id", _frequent_first())
-        touch(spark, f"{self.path}/closed/{turn}_{first}_{last}")
+        since = summed.groupBy("word").agg(F.min("since").alias("since"))
+        return written.where(F.col("slide_id") == last).select("word", "cnt").join(since, "word")
 
     def _write(self, rows: DataFrame, place: str, turn: int) -> None:
         writer = rows.withColumn("turn", F.lit(turn).cast("bigint")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(f"{self.path}/{place}")
 
     def writer(self, stream: DataFrame, interval_seconds: float = LINE_BATCH_SECONDS) -> DataStreamWriter:
-        """Store each trigger's counts and close the slides whose last batch has passed, or that it changes."""
+        """Store each trigger's counts, close the slides whose last batch has passed, and correct those that it changes."""
 
         def write(lines: DataFrame, epoch_id: int) -> None:
-            spark, counts = lines.sparkSession, f"{self.path}/counts"
             with computed_once(word_count(lines.withColumn("batch_id", batch_id("arrived_at", interval_seconds)))) as own:
-                store_batches(own, counts, epoch_id)
-                low, high = own.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if low is not None:
-                s = self.window.slide_batches
-                self.close_through(spark, high // s - 1, epoch_id, low // s)
+                store_batches(own, f"{self.path}/counts", epoch_id)
+                newest = own.agg(F.max("batch_id")).first()[0]
+                if newest is not None:
+                    self.close_through(lines.sparkSession, newest // self.window.slide_batches - 1, epoch_id * TURNS_PER_TRIGGER, own)
 
         return each_line_once(stream, self.path, write)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """Every committed slide as the latest trigger wrote it: slide_id, word, cnt."""
-        valid = spark.createDataFrame(self.ranges(spark), "turn bigint, first bigint, end bigint")
-        stored = read_parts(spark, f"{self.path}/slides", STORED_SLIDES)
-        return stored.join(valid, "turn").where((F.col("slide_id") >= F.col("first")) & (F.col("slide_id") < F.col("end"))).select("slide_id", "word", "cnt")
+        """Every closed slide with what late lines added to it: slide_id, word, cnt."""
+        turns = spark.createDataFrame([(turn,) for turn, _ in self.commits(spark)], "turn bigint")
+        stored = lambda place: read_parts(spark, f"{self.path}/{place}", f"{SLIDE_COUNTS}, turn bigint").join(turns, "turn", "left_semi").drop("turn")
+        if not path_exists(spark, f"{self.path}/added"):
+            return stored("slides")
+        return stored("slides").unionByName(stored("added")).groupBy("slide_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))

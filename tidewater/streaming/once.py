@@ -54,15 +54,17 @@ class SeenKeys:
         return new
 
 
-def _each_once(stream: DataFrame, seen: SeenKeys, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_once(stream: DataFrame, run: str, keys: tuple[str, ...], at: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Give ``handle`` the rows of every trigger whose key no earlier trigger held, with the trigger's number."""
+    seen = SeenKeys(f"{run}/seen", keys, at)
     return stream.writeStream.foreachBatch(lambda rows, epoch_id: seen.take_new(rows, epoch_id, lambda new: handle(new, epoch_id)))
 
 
 def each_line_once(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Give ``handle`` the lines of every trigger that no earlier trigger held, with the trigger's number."""
-    return _each_once(stream, SeenKeys(f"{run}/seen", ("line_id",), "arrived_at"), handle)
+    """As ``each_once``, for lines."""
+    return each_once(stream, run, ("line_id",), "arrived_at", handle)
 
 
 def each_record_once(stream: DataFrame, run: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """As ``each_line_once``, for message records."""
-    return _each_once(stream, SeenKeys(f"{run}/seen", tuple(RECORD_KEY), "timestamp"), handle)
+    """As ``each_once``, for message records."""
+    return each_once(stream, run, tuple(RECORD_KEY), "timestamp", handle)
