@@ -38,6 +38,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, common, block):
     assert len(found) == len(docs)
 
 
+def test_long_words_that_differ_are_not_linked(spark):
+    """Made-up words in which every half is the other one with its letters swapped."""
+    word = "".join("ab"[k.bit_count() & 1] for k in range(2048))
+    swapped = word.translate(str.maketrans("ab", "ba"))
+    docs = {1: word, 2: swapped, 3: f"{word} one two three four {swapped} one two three four", 4: swapped.upper()}
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicates(docs)
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

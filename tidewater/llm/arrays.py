@@ -10,11 +10,13 @@ block size and its longest document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+LONG_WORD = 256  # bytes
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -121,6 +123,18 @@ def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words of any length, given as byte ranges of a block.
+
+    Sums modulo 2**64 are equal for some different strings of 1,024 bytes and
+    more, whatever the base, so long words have a digest instead.
+    """
+    hashes = range_hashes(prefix_hashes(data), starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        hashes[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+    return hashes
+
+
 def rolling_hashes(prefix: np.ndarray, width: int) -> np.ndarray:
     """Hashes of the ``width`` bytes from every position on: cheaper than ``range_hashes``, and not equal to them."""
     n = len(prefix) - width

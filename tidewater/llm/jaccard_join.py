@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import SPACED_WORD, gram_hashes, list_column, lower_ascii, mix, prefix_hashes, range_hashes, text_blocks, word_spans
+from tidewater.llm.arrays import SPACED_WORD, gram_hashes, list_column, lower_ascii, mix, text_blocks, word_hashes, word_spans
 from tidewater.llm.filters import KeySet
 from tidewater.llm.graph import connected_components
 from tidewater.llm.tables import read_corpus, whole_texts
@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[tuple[
     for first, _, data, offsets in text_blocks(texts):
         data = lower_ascii(data)
         starts, ends, border = word_spans(data, offsets, SPACED_WORD)
-        hashes = range_hashes(prefix_hashes(data), starts, ends)
+        hashes = word_hashes(data, starts, ends)
         grams = gram_hashes(hashes, words)
         rows, sizes = [], np.zeros(len(border), np.int64)
         for k, (a, b) in enumerate(zip(border, border[1:])):
@@ -196,7 +196,7 @@ def linked_in_blocks(one: list[np.ndarray], other: list[np.ndarray]) -> tuple[np
         dense[row[a:b], column[a:b] - k] = 1
         overlap += dense[: len(one)] @ dense[len(one) :].T
     union = sizes[: len(one), None] + sizes[None, len(one) :] - overlap
-    return np.nonzero(100 * overlap >= PERCENT * union)
+    return np.nonzero(100 * overlap.astype(np.float64) >= PERCENT * union)
 
 
 def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:

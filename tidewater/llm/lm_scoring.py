@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import SPACED_WORD, lower_ascii, prefix_hashes, range_hashes, text_blocks, word_spans
+from tidewater.llm.arrays import SPACED_WORD, lower_ascii, text_blocks, word_hashes, word_spans
 from tidewater.llm.recurrent import END, Network, Trainer, log_probabilities, side_by_side
 from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
@@ -43,7 +43,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         data = lower_ascii(data)
         starts, ends, border = word_spans(data, offsets, SPACED_WORD)
         before = np.where(ends - starts > 1, data[ends - 2], 0) if len(ends) else ends
-        yield first, range_hashes(prefix_hashes(data), starts, ends), before.astype(np.int32) * 256 + data[ends - 1], border
+        yield first, word_hashes(data, starts, ends), before.astype(np.int32) * 256 + data[ends - 1], border
 
 
 def count_words(docs: DataFrame) -> DataFrame:

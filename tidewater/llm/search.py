@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import ALNUM_WORD, list_column, lower_ascii, prefix_hashes, range_hashes, text_blocks, word_spans
+from tidewater.llm.arrays import ALNUM_WORD, list_column, lower_ascii, text_blocks, word_hashes, word_spans
 from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
@@ -57,7 +57,7 @@ def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """64-bit hashes of the terms in a block of texts, and each text's range among them."""
     data = lower_ascii(data)
     starts, ends, range_of = word_spans(data, offsets, ALNUM_WORD)
-    return range_hashes(prefix_hashes(data), starts, ends), range_of
+    return word_hashes(data, starts, ends), range_of
 
 
 def query_term_counts(docs: DataFrame, queries: Queries) -> DataFrame:
