@@ -47,6 +47,17 @@ def test_long_words_that_differ_are_not_linked(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicates(docs)
 
 
+def test_copies_of_unrelated_texts_are_not_indexed(spark, monkeypatch):
+    """Made-up texts without a common shingle, each in every partition."""
+    rng, indexed, pairs = random.Random(5), [], jaccard_join._pairs_by_position
+    monkeypatch.setattr(jaccard_join, "_pairs_by_position", lambda index: indexed.append(index.count()) or pairs(index))
+    texts = [" ".join("".join(rng.choices("abcdeghinorst", k=6)) for _ in range(200)) for _ in range(5)]
+    rows = [(k, texts[k % 5]) for k in range(30)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 5 for k in range(30)}
+    assert indexed == [0]
+
+
 def test_no_documents(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

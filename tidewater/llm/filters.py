@@ -1,4 +1,4 @@
-"""Small data that every task gets: bit sets of fixed size, and tables whose size was checked.
+"""Small data that every task gets: bit sets of limited size, and tables whose size was checked.
 
 Bit sets hold 64-bit keys and are built by Spark. A key that was added is
 always found; another key may be found by chance, the more often the fuller
@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 26  # 8 MB
+MOST_BITS = 1 << 29  # 64 MB
 _BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 
 
+def bits_for(keys: int) -> int:
+    """Bits of a set that so many keys fill to an eighth at most, within the limits of a set's size."""
+    return min(max(BITS, 1 << (8 * keys - 1).bit_length()), MOST_BITS) if keys else BITS
+
+
 class KeySet:
     def __init__(self, keys: DataFrame, column: str, bits: int = BITS) -> None:
         at = F.col(column).bitwiseAND(bits - 1)

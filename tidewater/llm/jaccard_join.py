@@ -1,9 +1,10 @@
 """Exact similarity join of documents on the Jaccard index of their word shingles.
 
 A document is the set of its distinct five-word shingles, as 64-bit hashes in
-one fixed order: rare ones first. Two sets that are similar enough must share
-one of the first shingles of both, so only those are indexed, with their
-position.
+one fixed order: those of no other set first, then rare ones. Two sets that are
+similar enough must share one of the first shingles of both, so only those are
+indexed. A set with enough shingles of its own is similar to no other and is
+not indexed at all.
 
 * Index lists are skipped by position: how many of their first shingles two
   sets share bounds their overlap, and most pairs are dropped by that count
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import SPACED_WORD, gram_hashes, list_column, lower_ascii, mix, text_blocks, word_hashes, word_spans
-from tidewater.llm.filters import KeySet
+from tidewater.llm.filters import KeySet, bits_for
 from tidewater.llm.graph import connected_components
 from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
@@ -80,13 +81,22 @@ def summaries(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(summarise, "doc long, size long, key long")
 
 
-def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
-    """Each distinct set of a task once, with its key."""
+def _originals(known: DataFrame) -> KeySet:
+    """The first document of every distinct set, by a mark made of the set's key and the document's id."""
+    firsts = known.where("size > 0").groupBy("key").agg(F.min("doc").alias("doc"))
+    marks = firsts.select(F.col("key").bitwiseXOR(F.col("doc")).bitwiseXOR(F.shiftrightunsigned("doc", 26)).alias("mark"))
+    return KeySet(marks, "mark", bits_for(known.count()))
+
+
+def _new_sets(batches: Iterator[pa.RecordBatch], originals: KeySet) -> Iterator[tuple[np.ndarray, int]]:
+    """Each distinct set once, with its key: at its first document, so that copies in other tasks do not count again."""
     seen = {0}
     for batch in batches:
-        for _, grams, border in shingle_sets(batch.column(1)):
-            for k, key in enumerate(_set_keys(grams, border).tolist()):
-                if key not in seen:
+        docs = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+        for first, grams, border in shingle_sets(batch.column(1)):
+            keys, here = _set_keys(grams, border), docs[first : first + len(border) - 1]
+            for k in np.flatnonzero(originals.holds(keys ^ here ^ (here >> np.uint64(26)))).tolist():
+                if (key := int(keys[k])) not in seen:
                     seen.add(key)
                     yield grams[border[k] : border[k + 1]], key
 
@@ -104,18 +114,18 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str], rows: i
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
 
-def _shared_shingles(docs: DataFrame) -> DataFrame:
+def _shared_shingles(docs: DataFrame, originals: KeySet) -> DataFrame:
     """(shingle, sets) of the counted shingles in more than one set."""
 
     def low_half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((grams[: np.searchsorted(grams, COUNTED)].view(np.int64),) for grams, _ in _new_sets(batches))
+        parts = ((grams[: np.searchsorted(grams, COUNTED)].view(np.int64),) for grams, _ in _new_sets(batches, originals))
         yield from _gathered(parts, ["shingle"])
 
     counted = docs.mapInArrow(low_half, "shingle long").groupBy("shingle").agg(F.count("*").alias("sets"))
     return counted.where("sets > 1")
 
 
-def _first_shingles(docs: DataFrame, shared: KeySet, common: KeySet) -> DataFrame:
+def _first_shingles(docs: DataFrame, originals: KeySet, shared: KeySet, common: KeySet) -> DataFrame:
     """The index: (shingle, key, size, late) of the first shingles of every set that other sets may have.
 
     ``late`` marks shingles that are common or not counted, which come last in the order.
@@ -123,14 +133,17 @@ def _first_shingles(docs: DataFrame, shared: KeySet, common: KeySet) -> DataFram
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[np.ndarray, ...]]:
-            for grams, key in _new_sets(batches):
+            for grams, key in _new_sets(batches, originals):
                 n = len(grams)
-                length = n - -(-PERCENT * n // 100) + 1
-                low = grams[: np.searchsorted(grams, COUNTED)]
+                counted = np.searchsorted(grams, COUNTED)
+                low = grams[:counted]
+                low = low[shared.holds(low)]
+                length = n - -(-PERCENT * n // 100) + 1 - (counted - len(low))  # its own shingles take the first places
+                if length <= 0:
+                    continue
                 late = common.holds(low)
                 early = low[~late][:length]
-                rest = np.concatenate((low[late], grams[len(low) :]))[: length - len(early)]
-                early = early[shared.holds(early)]
+                rest = np.concatenate((low[late], grams[counted:]))[: length - len(early)]
                 found = np.concatenate((early, rest)).view(np.int64)
                 yield found, np.full(len(found), key, np.uint64).view(np.int64), np.full(len(found), n), np.arange(len(found)) >= len(early)
 
@@ -262,9 +275,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     summaries(docs).distinct().write.parquet(f"{folder}/summaries")
     known = spark.read.parquet(f"{folder}/summaries")
 
-    _shared_shingles(docs).write.parquet(f"{folder}/shared")
+    originals = _originals(known)
+    _shared_shingles(docs, originals).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    _first_shingles(docs, KeySet(shared, "shingle"), KeySet(shared.where(F.col("sets") >= COMMON), "shingle")).distinct().write.parquet(f"{folder}/index")
+    common = shared.where(F.col("sets") >= COMMON)
+    filters = [KeySet(keys, "shingle", bits_for(keys.count())) for keys in (shared, common)]
+    _first_shingles(docs, originals, *filters).distinct().write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
 
     _pairs_by_position(index).write.parquet(f"{folder}/pairs")
