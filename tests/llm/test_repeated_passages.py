@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.brute import repeated_runs
 from tidewater.llm import repeated_passages
+from tidewater.llm.filters import BITS, MOST_BITS, KeySet
 from tidewater.llm.repeated_passages import beginnings_ranked, previous_smaller, repeated_ranges, repeated_starts, without_ranges
 
 
@@ -69,3 +70,18 @@ def test_whole_characters_stay(spark):
     row = spark.createDataFrame([("aéb€c", [2, 6], [4, 7]), (None, None, None), ("ab", None, None)], "text string, starts array<long>, ends array<long>")
     cut, none, all_of_it = (bytes(r[0]) for r in row.select(without_ranges("text", "starts", "ends", whole_characters=True)).collect())
     assert (cut.decode(), none, all_of_it) == ("aé€c", b"", b"ab")
+
+
+def test_the_filter_of_anchors_grows_with_them(spark, monkeypatch):
+    """Ten million anchors would fill a filter of the least size to a seventh."""
+    sizes = []
+
+    class Watched(KeySet):
+        def __init__(self, keys, column, bits=BITS):
+            sizes.append(bits)
+            super().__init__(keys, column)
+
+    monkeypatch.setattr(repeated_passages, "KeySet", Watched)
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.count", lambda table: 10_000_000)
+    repeated_ranges(spark.createDataFrame([(1, "a" * 300)], "doc_id long, text string"))
+    assert sizes == [1 << 27, 1 << 27] and 1 << 27 <= MOST_BITS

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import prefix_hashes, range_hashes, ranges_to_mask, rolling_hashes, text_blocks, window_minima
-from tidewater.llm.filters import KeySet, sent_to_all
+from tidewater.llm.filters import KeySet, bits_for, sent_to_all
 from tidewater.llm.tables import read_corpus, whole_texts
 from tidewater.session import job_folder
 
@@ -220,12 +220,12 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     digests.write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    originals = KeySet(firsts.select("first"), "first")
+    originals = KeySet(firsts.select("first"), "first", bits_for(digests.count()))
     copies = digests.join(firsts.where("first < last"), "digest").where("doc > first").select("doc", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
 
     _anchors(docs, originals, length).write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
-    stretches = _stretches(docs, originals, KeySet(anchors, "anchor"), length)
+    stretches = _stretches(docs, originals, KeySet(anchors, "anchor", bits_for(anchors.count())), length)
     crowded = anchors.where(F.col("times") > GROUP_STRETCHES).select("anchor", F.ceil(F.col("times") / F.lit(GROUP_STRETCHES)).alias("parts"))
     parts = F.when(F.col("stretch").isNotNull(), F.col("parts"))
     shared = stretches.join(sent_to_all(crowded, CROWDED_ANCHORS), "anchor", "left").withColumn("shares", F.coalesce(parts, F.lit(1)).cast("long")).drop("parts")
