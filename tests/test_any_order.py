@@ -107,6 +107,13 @@ def test_late_line_writes_only_what_it_changes(spark):
     assert [got[s, "young"] for s in (100, 101, 102, 149, 150, 151, 152)] == [1, 1, 0, 0, 1, 1, 0]
 
 
+def test_rows_of_one_turn_are_read_by_several_tasks(spark):
+    window = live.IncrementalWindow(job_folder(spark, "test-spread"))
+    feed(spark, window.path, [[line(n, 6 * n, f"w{n}") for n in range(40)]], window.writer)
+    assert len(window.commits(spark)) == 1
+    assert window.result(spark).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_function_is_called_once_per_batch(spark):
     run, seen = job_folder(spark, "test-each"), []
 

@@ -357,8 +357,9 @@ class IncrementalWindow:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Every closed slide with what late lines added to it: slide_id, word, cnt."""
-        turns = spark.createDataFrame([(turn,) for turn, _ in self.commits(spark)], "turn bigint")
-        stored = lambda place: read_parts(spark, f"{self.path}/{place}", f"{SLIDE_COUNTS}, turn bigint").join(turns, "turn", "left_semi").drop("turn")
+        # Whole folders are chosen, not rows: a join on the turn would send all rows of a turn to one task.
+        turns = [turn for turn, _ in self.commits(spark)]
+        stored = lambda place: read_partitions(spark, f"{self.path}/{place}", SLIDE_COUNTS, "turn", turns)
         if not path_exists(spark, f"{self.path}/added"):
             return stored("slides")
         return stored("slides").unionByName(stored("added")).groupBy("slide_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
