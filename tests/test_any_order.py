@@ -114,6 +114,19 @@ def test_rows_of_one_turn_are_read_by_several_tasks(spark):
     assert window.result(spark).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_closing_slides_reads_the_stored_batches_once(spark, monkeypatch):
+    read, seen = live.batches_between, spark.sparkContext.accumulator(0)
+
+    def noted(word):
+        seen.add(1)
+        return word
+
+    monkeypatch.setattr(live, "batches_between", lambda *where: read(*where).withColumn("word", F.udf(noted)("word")))
+    window = live.IncrementalWindow(job_folder(spark, "test-once"))
+    feed(spark, window.path, [[line(n, 6 * n, f"w{n}") for n in range(40)]], window.writer)
+    assert 40 < seen.value <= 80  # each word enters a window and leaves it
+
+
 def test_function_is_called_once_per_batch(spark):
     run, seen = job_folder(spark, "test-each"), []
 

@@ -289,8 +289,9 @@ class IncrementalWindow:
         if late is not None:
             seed = self._add_late(late, seed, closed, turn)
         if last > closed:
-            seed = self._close(seed, closed, last, turn)
-        self._write(seed.repartition(self.state_partitions, "word"), "state", turn)
+            self._close(seed, closed, last, turn)
+        else:
+            self._keep(seed, turn)
         touch(spark, f"{self.path}/closed/{turn}_{max(last, closed)}")
 
     def _add_late(self, late: DataFrame, seed: DataFrame, closed: int, turn: int) -> DataFrame:
@@ -317,8 +318,11 @@ class IncrementalWindow:
         state = seed.unionByName(at_end).unionByName(first_known).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"), F.min("since").alias("since"))
         return state.where(F.col("cnt") > 0) if self.evict else state
 
-    def _close(self, seed: DataFrame, closed: int, last: int, turn: int) -> DataFrame:
-        """Write the slides after ``closed`` up to ``last``; returns the state at ``last``."""
+    def _keep(self, state: DataFrame, turn: int) -> None:
+        self._write(state.repartition(self.state_partitions, "word"), "state", turn)
+
+    def _close(self, seed: DataFrame, closed: int, last: int, turn: int) -> None:
+        """Write the slides after ``closed`` up to ``last``, and the state at ``last``."""
         spark, w, s = seed.sparkSession, self.window.window_batches, self.window.slide_batches
         # Batches that enter at one of these slides, or leave at it.
         per_batch = batches_between(spark, f"{self.path}/counts", (closed + 1) * s - w, last * s + s - 1)
@@ -329,15 +333,16 @@ class IncrementalWindow:
         moved = enter.unionByName(leave).where(F.col("slide_id").between(closed + 1, last)).withColumn("since", F.col("slide_id"))
         before = seed.select(F.lit(closed).cast("bigint").alias("slide_id"), "word", F.col("cnt").alias("delta"), "since")
         summed = moved.unionByName(before).groupBy("slide_id", "word").agg(F.sum("delta").cast("bigint").alias("delta"), F.min("since").alias("since"))
-        totals = running_sum(summed.drop("since"), "slide_id", "delta", "cnt", ["word"])
         keep = F.col("cnt") > 0 if self.evict else None
-        slides = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") > closed)
-        self._write(slides.select("word", "cnt", "slide_id"), "slides", turn)
-        written = read_partitions(spark, f"{self.path}/slides", SLIDE_COUNTS, "turn", [turn])
+        # Each is read several times below, and would be counted anew from the stored batches every time.
+        with computed_once(summed), computed_once(running_sum(summed, "slide_id", "delta", "cnt", ["word"])) as totals:
+            slides = fill_series(totals, ["word"], "slide_id", "cnt", F.lit(last), keep).where(F.col("slide_id") > closed)
+            self._write(slides.select("word", "cnt", "slide_id"), "slides", turn)
+            written = read_partitions(spark, f"{self.path}/slides", SLIDE_COUNTS, "turn", [turn])
+            since = totals.groupBy("word").agg(F.min("since").alias("since"))
+            self._keep(written.where(F.col("slide_id") == last).select("word", "cnt").join(since, "word"), turn)
         if self.show:
             preview(written, "slide_id", _frequent_first())
-        since = summed.groupBy("word").agg(F.min("since").alias("since"))
-        return written.where(F.col("slide_id") == last).select("word", "cnt").join(since, "word")
 
     def _write(self, rows: DataFrame, place: str, turn: int) -> None:
         writer = rows.withColumn("turn", F.lit(turn).cast("bigint")).write.mode("overwrite")
