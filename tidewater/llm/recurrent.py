@@ -82,23 +82,34 @@ def cut_evenly(stream: np.ndarray, streams: int) -> np.ndarray:
     return np.concatenate((padded[:-1].reshape(streams, length).T, padded[length::length][None]))
 
 
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """Weights of the three gates one after the other, so that each gate's numbers lie together in memory."""
+    return np.ascontiguousarray(weights.reshape(len(weights), 3, HIDDEN).transpose(1, 0, 2))
+
+
 def _step(gates: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:
-    from_state = state @ recurrent
-    both = gates[:, : 2 * HIDDEN] + from_state[:, : 2 * HIDDEN]
+    """The next state and what led to it; ``gates`` and ``recurrent`` are by gate."""
+    from_state = np.matmul(state, recurrent)
+    both = gates[:2] + from_state[:2]
     both *= 0.5
     np.tanh(both, out=both)
     both += 1
     both *= 0.5
-    keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-    new = np.tanh(gates[:, 2 * HIDDEN :] + reset * from_state[:, 2 * HIDDEN :])
-    return new + keep * (state - new), keep, reset, new, from_state[:, 2 * HIDDEN :]
+    keep, reset = both
+    new = reset * from_state[2]
+    new += gates[2]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= keep
+    after += new
+    return after, keep, reset, new, from_state[2]
 
 
 def _softmax_errors(hidden: np.ndarray, outputs: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probabilities of the targets, and the softmax less 1 at each target."""
     logits = hidden @ outputs
     logits += bias
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]  # many times faster than along short rows
     at = np.arange(len(target)) * logits.shape[1] + target
     found = logits.ravel()[at]
     np.exp(logits, out=logits)
@@ -120,14 +131,15 @@ def log_probabilities(net: Network, classes: np.ndarray) -> np.ndarray:
     """Natural log probability of each class after those above it in its column."""
     steps, width = len(classes) - 1, classes.shape[1]
     state, found = np.zeros((width, HIDDEN), np.float32), np.empty((steps, width), np.float32)
+    inputs, recurrent = _by_gate(net.inputs), _by_gate(net.recurrent)
     for low in range(0, steps, WINDOW):
         read, target = classes[low : min(low + WINDOW, steps)], classes[low + 1 : low + WINDOW + 1].ravel()
-        gates, states = net.inputs[read], np.empty((len(read), width, HIDDEN), np.float32)
+        gates, states = inputs.take(read, axis=1), np.empty((len(read), width, HIDDEN), np.float32)
         fresh = read == END
         for k in range(len(read)):
             if fresh[k].any():
                 state[fresh[k]] = 0
-            state = states[k] = _step(gates[k], state, net.recurrent)[0]
+            state = states[k] = _step(gates[:, k], state, recurrent)[0]
         hidden = states.reshape(-1, HIDDEN)
         likely = _softmax_errors(hidden, net.group_outputs, net.group_bias, target // GROUP)[0]
         order, groups = _by_group(target)
@@ -142,11 +154,12 @@ def log_probabilities(net: Network, classes: np.ndarray) -> np.ndarray:
 def _gradients(net: Network, classes: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Gradients of the mean loss over one window, back to its first step only, and the state after it."""
     read, target = classes[:-1], classes[1:].ravel()
-    gates, past, states = net.inputs[read], [], []
+    recurrent = _by_gate(net.recurrent)
+    gates, past, states = _by_gate(net.inputs).take(read, axis=1), [], []
     for k in range(len(read)):
         going_on = (read[k] != END)[:, None].astype(np.float32)
         before = state * going_on
-        state, keep, reset, new, from_state = _step(gates[k], before, net.recurrent)
+        state, keep, reset, new, from_state = _step(gates[:, k], before, recurrent)
         past.append((going_on, before, keep, reset, new, from_state))
         states.append(state)
     hidden, scale = np.concatenate(states), np.float32(1 / len(target))
@@ -162,7 +175,8 @@ def _gradients(net: Network, classes: np.ndarray, state: np.ndarray) -> tuple[li
         to_outputs[:, own], to_bias[own] = sorted_hidden[a:b].T @ error, error.sum(axis=0)
     to_hidden[order] += down_to
     to_hidden = to_hidden.reshape(len(read), -1, HIDDEN)
-    to_gates, to_state, later = np.empty_like(gates), np.empty_like(gates), 0
+    to_gates, to_state, later = np.empty((*read.shape, 3 * HIDDEN), np.float32), np.empty((*read.shape, 3 * HIDDEN), np.float32), 0
+    back = np.ascontiguousarray(net.recurrent.T)
     for k in reversed(range(len(read))):
         going_on, before, keep, reset, new, from_state = past[k]
         down = to_hidden[k] + later
@@ -177,7 +191,7 @@ def _gradients(net: Network, classes: np.ndarray, state: np.ndarray) -> tuple[li
         d_reset *= 1 - reset
         to_gates[k, :, :HIDDEN], to_gates[k, :, HIDDEN : 2 * HIDDEN], to_gates[k, :, 2 * HIDDEN :] = d_keep, d_reset, d_new
         to_state[k, :, : 2 * HIDDEN] = to_gates[k, :, : 2 * HIDDEN]
-        later = to_state[k] @ net.recurrent.T
+        later = to_state[k] @ back
         later += down * keep
         later *= going_on
     to_recurrent = np.concatenate([p[1] for p in past]).T @ to_state.reshape(len(target), -1)
